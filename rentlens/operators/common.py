@@ -47,19 +47,27 @@ def open_copies(rental: DataFrame) -> DataFrame:
     return rental.where(F.col("return_date").isNull()).select("inventory_id").distinct()
 
 
+def payments_by_rental(payment: DataFrame) -> DataFrame:
+    """Distinct payments, hash-partitioned by ``rental_id``.
+
+    Copies share their ``payment_id`` (and so their ``rental_id``); removing
+    them under a ``rental_id`` partitioning lets the join to rentals reuse
+    the same shuffle instead of shuffling payments twice.
+    """
+    return payment.repartition("rental_id").dropDuplicates(["rental_id", "payment_id"])
+
+
 def payments_per_copy(payment: DataFrame, rental: DataFrame) -> DataFrame:
-    """Payment totals per (inventory_id, month) of payment.
+    """Payment totals and counts per (inventory_id, month of payment).
 
-    Payments are summed per rental before the join and per copy after it, so
-    what reaches the dimension joins is one row per copy and month.
+    Only this per-copy aggregate reaches the dimension joins, so the fan-out
+    to film categories multiplies copies, not payments.
     """
-    per_rental = (distinct_payments(payment)
-                  .groupBy("rental_id", F.trunc(F.to_date("payment_date"), "MM").alias("month"))
-                  .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments")))
     rentals = distinct_rentals(rental).select("rental_id", "inventory_id")
-    return (per_rental.join(rentals, "rental_id")
-            .groupBy("inventory_id", "month")
-            .agg(F.sum("total").alias("total"), F.sum("payments").alias("payments")))
+    return (payments_by_rental(payment)
+            .join(rentals, "rental_id")
+            .groupBy("inventory_id", F.trunc(F.to_date("payment_date"), "MM").alias("month"))
+            .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments")))
 
 
 def top_k(df: DataFrame, k: int, *order) -> DataFrame:
