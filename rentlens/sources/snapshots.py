@@ -1,0 +1,117 @@
+"""Tables kept as committed versions in a folder.
+
+Each write goes to a fresh data folder and becomes visible only when its
+commit record is written, so a write that stops midway leaves the previous
+content readable and nothing is ever deleted. A ``replace`` starts a new
+snapshot; an ``append`` adds a batch to the current one and is skipped when
+that batch id was already committed, which makes retried batches and
+restarted streams exactly-once.
+
+Commit records are tiny JSON files written by Spark itself, so the layout
+works on any file system Spark can write to.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_COMMIT_SCHEMA = "seq string, kind string, batch_id string, path string, committed_at timestamp_ntz"
+
+
+class VersionedTable:
+    """A table folder with atomic replace and idempotent batch append."""
+
+    def __init__(self, spark: SparkSession, path: str,
+                 partition_by: tuple[str, ...] = (), schema: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = tuple(partition_by)
+        self.schema = schema
+
+    # -- commit log ---------------------------------------------------------
+    def _commits(self) -> list:
+        try:
+            log = (self.spark.read.schema(_COMMIT_SCHEMA)
+                   .option("recursiveFileLookup", "true").json(f"{self.path}/commits"))
+            return sorted(log.collect(), key=lambda r: r.seq)
+        except Exception as exc:  # no commit yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+
+    def _commit(self, kind: str, batch_id: str | None, data_path: str, seq: str) -> None:
+        record = self.spark.createDataFrame(
+            [(seq, kind, batch_id, data_path, dt.datetime.now())], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{seq}")
+
+    def live_paths(self) -> list[str]:
+        """Data folders of the current content, oldest first."""
+        paths: list[str] = []
+        seen: set[str] = set()
+        for c in self._commits():
+            if c.kind == "replace":
+                paths, seen = [c.path], set()
+            elif c.batch_id not in seen:
+                seen.add(c.batch_id)
+                paths.append(c.path)
+        return paths
+
+    def committed_batches(self) -> set[str]:
+        out: set[str] = set()
+        for c in self._commits():
+            if c.kind == "replace":
+                out = set()
+            elif c.batch_id is not None:
+                out.add(c.batch_id)
+        return out
+
+    # -- writes -------------------------------------------------------------
+    def _write_data(self, df: DataFrame) -> tuple[str, str]:
+        seq = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        data_path = f"{self.path}/data/{seq}"
+        writer = df.write.mode("errorifexists").format("parquet")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.save(data_path)
+        return seq, data_path
+
+    def replace(self, df: DataFrame) -> str:
+        """Make ``df`` the table's whole content."""
+        seq, data_path = self._write_data(df)
+        self._commit("replace", None, data_path, seq)
+        return seq
+
+    def append(self, df: DataFrame, batch_id: str) -> bool:
+        """Add one batch; returns False (writing nothing) if already committed."""
+        if str(batch_id) in self.committed_batches():
+            return False
+        seq, data_path = self._write_data(df)
+        self._commit("append", str(batch_id), data_path, seq)
+        return True
+
+    # -- reads --------------------------------------------------------------
+    def exists(self) -> bool:
+        return bool(self.live_paths())
+
+    def read(self) -> DataFrame:
+        paths = self.live_paths()
+        reader = self.spark.read.format("parquet")
+        if self.schema:
+            reader = reader.schema(self.schema)
+        if not paths:
+            if not self.schema:
+                raise FileNotFoundError(f"no committed data in {self.path}")
+            return self.spark.createDataFrame([], self.schema)
+        return reader.load(paths)
+
+
+def require_unique(df: DataFrame, key: list[str], what: str) -> None:
+    """Raise if any key value occurs twice (checked before a write)."""
+    dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
+    if dup:
+        raise ValueError(f"{what}: key {key} is not unique, e.g. {dup[0].asDict()}")
