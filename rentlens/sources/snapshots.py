@@ -27,14 +27,25 @@ class VersionedTable:
     """A table folder with atomic replace and idempotent batch append."""
 
     def __init__(self, spark: SparkSession, path: str,
-                 partition_by: tuple[str, ...] = (), schema: str | None = None):
+                 partition_by: tuple[str, ...] = (), schema: str | None = None,
+                 fmt: str = "parquet", options: dict[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
         self.schema = schema
+        self.fmt = fmt
+        self.options = dict(options or {})
+        self._log: list | None = None
 
     # -- commit log ---------------------------------------------------------
     def _commits(self) -> list:
+        # This object is the table's only writer, so the log read once stays
+        # current as long as every commit goes through it.
+        if self._log is None:
+            self._log = self._read_log()
+        return self._log
+
+    def _read_log(self) -> list:
         try:
             log = (self.spark.read.schema(_COMMIT_SCHEMA)
                    .option("recursiveFileLookup", "true").json(f"{self.path}/commits"))
@@ -48,42 +59,44 @@ class VersionedTable:
         record = self.spark.createDataFrame(
             [(seq, kind, batch_id, data_path, dt.datetime.now())], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{seq}")
+        if self._log is not None:
+            self._log = sorted(self._log + [record.first()], key=lambda r: r.seq)
 
-    def live_paths(self) -> list[str]:
-        """Data folders of the current content, oldest first."""
-        paths: list[str] = []
+    def live_versions(self) -> list[str]:
+        """Versions making up the current content, oldest first."""
+        versions: list[str] = []
         seen: set[str] = set()
         for c in self._commits():
             if c.kind == "replace":
-                paths, seen = [c.path], set()
+                versions, seen = [c.seq], set()
             elif c.batch_id not in seen:
                 seen.add(c.batch_id)
-                paths.append(c.path)
-        return paths
+                versions.append(c.seq)
+        return versions
 
     def committed_batches(self) -> set[str]:
-        out: set[str] = set()
-        for c in self._commits():
-            if c.kind == "replace":
-                out = set()
-            elif c.batch_id is not None:
-                out.add(c.batch_id)
-        return out
+        """Every batch id ever committed, by replace or append."""
+        return {c.batch_id for c in self._commits() if c.batch_id is not None}
 
     # -- writes -------------------------------------------------------------
     def _write_data(self, df: DataFrame) -> tuple[str, str]:
-        seq = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        data_path = f"{self.path}/data/{seq}"
-        writer = df.write.mode("errorifexists").format("parquet")
+        # Versions are partition folders v=<seq> of one root, so readers pick
+        # the live ones with a partition filter that Spark prunes on.
+        seq = f"s{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        data_path = f"{self.path}/data/v={seq}"
+        writer = df.write.mode("errorifexists").format(self.fmt).options(**self.options)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.save(data_path)
         return seq, data_path
 
-    def replace(self, df: DataFrame) -> str:
-        """Make ``df`` the table's whole content."""
+    def replace(self, df: DataFrame, batch_id: str | None = None) -> str | None:
+        """Make ``df`` the table's whole content. With a ``batch_id`` that
+        was already committed, nothing is written and None is returned."""
+        if batch_id is not None and str(batch_id) in self.committed_batches():
+            return None
         seq, data_path = self._write_data(df)
-        self._commit("replace", None, data_path, seq)
+        self._commit("replace", None if batch_id is None else str(batch_id), data_path, seq)
         return seq
 
     def append(self, df: DataFrame, batch_id: str) -> bool:
@@ -96,18 +109,18 @@ class VersionedTable:
 
     # -- reads --------------------------------------------------------------
     def exists(self) -> bool:
-        return bool(self.live_paths())
+        return bool(self.live_versions())
 
     def read(self) -> DataFrame:
-        paths = self.live_paths()
-        reader = self.spark.read.format("parquet")
-        if self.schema:
-            reader = reader.schema(self.schema)
-        if not paths:
+        versions = self.live_versions()
+        if not versions:
             if not self.schema:
                 raise FileNotFoundError(f"no committed data in {self.path}")
             return self.spark.createDataFrame([], self.schema)
-        return reader.load(paths)
+        reader = self.spark.read.format(self.fmt)
+        if self.schema:
+            reader = reader.schema(f"{self.schema}, v string")
+        return reader.load(f"{self.path}/data").where(F.col("v").isin(*versions)).drop("v")
 
 
 def require_unique(df: DataFrame, key: list[str], what: str) -> None:
