@@ -17,7 +17,7 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "seq string, kind string, batch_id string, path string, committed_at timestamp_ntz"
@@ -56,11 +56,12 @@ class VersionedTable:
             raise
 
     def _commit(self, kind: str, batch_id: str | None, data_path: str, seq: str) -> None:
-        record = self.spark.createDataFrame(
-            [(seq, kind, batch_id, data_path, dt.datetime.now())], _COMMIT_SCHEMA)
+        row = Row(seq=seq, kind=kind, batch_id=batch_id, path=data_path,
+                  committed_at=dt.datetime.now())
+        record = self.spark.createDataFrame([tuple(row)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{seq}")
         if self._log is not None:
-            self._log = sorted(self._log + [record.first()], key=lambda r: r.seq)
+            self._log = sorted(self._log + [row], key=lambda r: r.seq)
 
     def live_versions(self) -> list[str]:
         """Versions making up the current content, oldest first."""
