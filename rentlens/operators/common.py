@@ -57,16 +57,19 @@ def payments_by_rental(payment: DataFrame) -> DataFrame:
     return payment.repartition("rental_id").dropDuplicates(["rental_id", "payment_id"])
 
 
-def payments_per_copy(payment: DataFrame, rental: DataFrame) -> DataFrame:
-    """Payment totals and counts per (inventory_id, month of payment).
+def payments_per_copy(payment: DataFrame, rental: DataFrame, by_month: bool = True) -> DataFrame:
+    """Payment totals and counts per inventory_id (and month of payment).
 
     Only this per-copy aggregate reaches the dimension joins, so the fan-out
     to film categories multiplies copies, not payments.
     """
     rentals = distinct_rentals(rental).select("rental_id", "inventory_id")
+    keys = [F.col("inventory_id")]
+    if by_month:
+        keys.append(F.trunc(F.to_date("payment_date"), "MM").alias("month"))
     return (payments_by_rental(payment)
             .join(rentals, "rental_id")
-            .groupBy("inventory_id", F.trunc(F.to_date("payment_date"), "MM").alias("month"))
+            .groupBy(*keys)
             .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments")))
 
 

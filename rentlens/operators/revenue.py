@@ -34,7 +34,9 @@ def category_revenue_by_month(t: Mapping[str, DataFrame]) -> DataFrame:
 def sales_by_film_category(t: Mapping[str, DataFrame]) -> DataFrame:
     """Total payments per category name, largest first.
     Columns: category, total_sales."""
-    per_film = (_per_film_month(t).groupBy("film_id").agg(F.sum("total").alias("total")))
+    per_copy = (payments_per_copy(t["payment"], t["rental"], by_month=False))
+    per_film = (per_copy.join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
+                .groupBy("film_id").agg(F.sum("total").alias("total")))
     return (per_film.join(film_categories(t["film_category"]), "film_id")
             .groupBy(F.col("category_name").alias("category"))
             .agg(F.sum("total").cast("decimal(15,2)").alias("total_sales"))
@@ -68,7 +70,9 @@ def sales_by_store(t: Mapping[str, DataFrame]) -> DataFrame:
     """Payments per store owning the copy, labelled ``city,country`` and by
     the manager's name; grouped by store id, ordered by country then city.
     Columns: store, manager, total_sales."""
-    per_store = _per_store_month(t).groupBy("store_id").agg(F.sum("total").alias("total"))
+    per_copy = payments_per_copy(t["payment"], t["rental"], by_month=False)
+    per_store = (per_copy.join(t["inventory"].select("inventory_id", "store_id"), "inventory_id")
+                 .groupBy("store_id").agg(F.sum("total").alias("total")))
     stores = t["store"].select("store_id", "manager_staff_id",
                                F.col("address.city").alias("city"),
                                F.col("address.country").alias("country"))

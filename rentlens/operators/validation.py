@@ -49,17 +49,29 @@ def duplicate_key_report(t: Mapping[str, DataFrame], keys: Iterable[Key] = KEYS)
     return _union_all(parts)
 
 
+def unknown_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Distinct non-NULL values of ``child.column`` that no parent row holds.
+
+    The child is first reduced to its distinct values (a map-side
+    aggregate, so a value held by a third of the rows costs one row per
+    task), and only that set meets the parent. Column: value.
+    """
+    values = (child.where(F.col(column).isNotNull())
+              .select(F.col(column).cast("bigint").alias("value")).distinct())
+    parents = parent.select(F.col(parent_column).cast("bigint").alias("value"))
+    return values.join(parents, "value", "left_anti")
+
+
 def orphan_reference_report(t: Mapping[str, DataFrame],
                             references: Iterable[Reference] = REFERENCES) -> DataFrame:
     """Child rows whose non-NULL reference names no parent row.
     Columns: tbl, col, row_id, value."""
     parts = []
     for ref in references:
-        child = (t[ref.table].where(F.col(ref.column).isNotNull())
-                 .select(F.col(first_column(ref.table)).cast("bigint").alias("row_id"),
-                         F.col(ref.column).cast("bigint").alias("value")))
-        parents = t[ref.parent].select(F.col(ref.parent_column).cast("bigint").alias("value"))
-        parts.append(child.join(parents, "value", "left_anti")
+        unknown = unknown_values(t[ref.table], ref.column, t[ref.parent], ref.parent_column)
+        child = t[ref.table].select(F.col(first_column(ref.table)).cast("bigint").alias("row_id"),
+                                    F.col(ref.column).cast("bigint").alias("value"))
+        parts.append(child.join(unknown, "value", "left_semi")
                      .select(F.lit(ref.table).alias("tbl"), F.lit(ref.column).alias("col"),
                              "row_id", "value"))
     return _union_all(parts).distinct()
@@ -133,8 +145,12 @@ def judge(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable[Rule
     A key is broken when another distinct row holds the same values; a
     reference when its non-NULL value names no row of the given parent.
     """
-    first = first_column(table)
-    d = rows.repartition(first).dropDuplicates()
+    keys = list(keys)
+    primary = next((k for k in keys if k.primary), None)
+    # Partition once on the whole primary key (never on one skewed part of
+    # it); de-duplication and that key's count reuse this partitioning.
+    spread = list(primary.columns) if primary else [first_column(table)]
+    d = rows.repartition(*spread).dropDuplicates()
     checks: list[Column] = []
     for key in keys:
         cols = list(key.columns)
@@ -154,10 +170,10 @@ def judge(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable[Rule
         if ref.parent not in parents:
             continue
         marker = f"_p_{i}"
-        known = parents[ref.parent].select(F.col(ref.parent_column).alias(marker)).distinct()
-        d = d.join(known, d[ref.column] == known[marker], "left")
-        checks.append(F.when(F.col(ref.column).isNotNull() & F.col(marker).isNull(),
-                             F.lit(f"unknown {ref.column}")))
+        unknown = (unknown_values(rows, ref.column, parents[ref.parent], ref.parent_column)
+                   .select(F.col("value").alias(marker)))
+        d = d.join(unknown, d[ref.column].cast("bigint") == unknown[marker], "left")
+        checks.append(F.when(F.col(marker).isNotNull(), F.lit(f"unknown {ref.column}")))
     extra = [c for c in d.columns if c.startswith("_k_") or c.startswith("_p_")]
     return (d.withColumn("reasons", F.array_compact(F.array(*checks)).cast("array<string>"))
             .drop(*extra))
