@@ -20,6 +20,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value) -> Column:
+    """A ``timestamp_ntz`` literal for a datetime, date or ISO text.
+
+    Built from text, so the session and machine time zones never shift it.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def parse_birthday(text) -> Column:
     """Birthday text to ``timestamp_ntz``; NULL unless it is a real date.
 
@@ -29,16 +45,14 @@ def parse_birthday(text) -> Column:
     t = F.trim(_col(text))
     date_part = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
     clock = F.substring(t, 12, 64)
-    hh_mm_ss = F.when(F.length(clock) == 5, F.concat(clock, F.lit(":00"))).otherwise(
-        F.substring(clock, 1, 8))
-    fraction = F.rpad(F.substring(clock, 10, 6), 6, "0")
-    with_time = F.try_to_timestamp(
-        F.concat(F.substring(t, 1, 10), F.lit(" "), hh_mm_ss, F.lit("."), fraction),
-        F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    seconds = F.when(F.length(clock) == 5, F.lit("0")).otherwise(F.substring(clock, 7, 16))
+    with_time = F.try_make_timestamp_ntz(
+        F.substring(t, 1, 4).cast("int"), F.substring(t, 6, 2).cast("int"),
+        F.substring(t, 9, 2).cast("int"), F.substring(clock, 1, 2).cast("int"),
+        F.substring(clock, 4, 2).cast("int"), seconds.cast("decimal(16,6)"))
     return (F.when(t.rlike(_DATE_ONLY) & date_part.isNotNull(),
                    date_part.cast("timestamp_ntz"))
-            .when(t.rlike(_DATE_TIME) & date_part.isNotNull(),
-                  with_time.cast("timestamp_ntz")))
+            .when(t.rlike(_DATE_TIME) & date_part.isNotNull(), with_time))
 
 
 def birthday_is_bad(text) -> Column:
@@ -63,9 +77,23 @@ def month_end(ts) -> Column:
     return F.last_day(F.to_date(_col(ts)))
 
 
+def elapsed_micros(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` by wall-clock time.
+
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval
+    without consulting any time zone; its fields carry the sign.
+    """
+    iv = _col(end) - _col(start)
+
+    def field(name: str) -> Column:
+        return F.extract(F.lit(name), iv)
+    whole_minutes = (field("DAY").cast("bigint") * 24 + field("HOUR")) * 60 + field("MINUTE")
+    return whole_minutes * F.lit(60000000) + (field("SECOND") * F.lit(1000000)).cast("bigint")
+
+
 def elapsed_hours(start, end) -> Column:
     """Whole hours from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("HOUR", _col(start), _col(end))
+    return (elapsed_micros(start, end) / F.lit(3600000000)).cast("bigint")
 
 
 def hour_field(start, end) -> Column:
@@ -76,13 +104,13 @@ def hour_field(start, end) -> Column:
 
 def kept_hours(start, end) -> Column:
     """Fractional hours from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(3600000000.0)
+    return elapsed_micros(start, end) / F.lit(3600000000.0)
 
 
 def days_late(start, end, allowed_days) -> Column:
     """Whole days by which ``end - start`` exceeds ``allowed_days`` days,
     rounded down and never negative; NULL when ``end`` is NULL."""
-    excess_us = (F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    excess_us = (elapsed_micros(start, end)
                  - _col(allowed_days).cast("bigint") * F.lit(86400000000))
-    return F.when(excess_us > 0, F.floor(excess_us / F.lit(86400000000))).otherwise(
-        F.lit(0)).cast("bigint")
+    return (F.when(excess_us > 0, F.floor(excess_us / F.lit(86400000000)))
+            .when(excess_us.isNotNull(), F.lit(0)).cast("bigint"))

@@ -14,14 +14,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.functions.dates import days_late, month_end
+from rentlens.functions.dates import days_late, month_end, ntz
 from rentlens.operators.common import distinct_payments, distinct_rentals
 
 MONEY = "decimal(18,2)"
 
 
 def _ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def _rental_charges(t: Mapping[str, DataFrame], rentals: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlens.functions.dates import ntz
 from rentlens.sources.snapshots import require_unique
 
 
 def _default_value(text: str, type_name: str, now: dt.datetime) -> Column:
     if text == "now":
-        return F.lit(now).cast(type_name)
+        return ntz(now).cast(type_name)
     if text == "today":
         return F.lit(now.date()).cast(type_name)
     return F.lit(text).cast(type_name)
@@ -78,7 +79,7 @@ def apply_updates(df: DataFrame, changes: DataFrame, key: str, now: dt.datetime,
         if c in changed_cols:
             out.append(F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         elif c == stamp:
-            out.append(F.when(F.col("_matched"), F.lit(now).cast("timestamp_ntz"))
+            out.append(F.when(F.col("_matched"), ntz(now))
                        .otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
@@ -97,7 +98,7 @@ def remap_keys(df: DataFrame, column: str, key_map: DataFrame, now: dt.datetime,
         if c == column:
             out.append(F.coalesce(F.col("_new"), F.col(c)).alias(c))
         elif stamp is not None and c == stamp:
-            out.append(F.when(F.col("_new").isNotNull(), F.lit(now).cast("timestamp_ntz"))
+            out.append(F.when(F.col("_new").isNotNull(), ntz(now))
                        .otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.dates import days_late
+from rentlens.functions.dates import days_late, elapsed_micros, ntz
 from rentlens.operators.common import distinct_rentals, open_copies
 
 
@@ -77,13 +77,13 @@ def film_stock_by_store(t: Mapping[str, DataFrame]) -> DataFrame:
 def overdue_open_rentals(t: Mapping[str, DataFrame], as_of) -> DataFrame:
     """Open rentals whose film's rental duration has run out at ``as_of``.
     Columns: rental_id, inventory_id, customer_id, days_overdue."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz(as_of)
     open_rentals = (distinct_rentals(t["rental"])
                     .where(F.col("return_date").isNull() & (F.col("rental_date") <= at))
                     .select("rental_id", "inventory_id", "customer_id", "rental_date"))
     durations = (t["inventory"].select("inventory_id", "film_id")
                  .join(t["film"].select("film_id", "rental_duration"), "film_id"))
-    excess_us = (F.timestamp_diff("MICROSECOND", F.col("rental_date"), at)
+    excess_us = (elapsed_micros("rental_date", at)
                  - F.col("rental_duration").cast("bigint") * F.lit(86400000000))
     return (open_rentals.join(durations, "inventory_id")
             .where(excess_us > 0)

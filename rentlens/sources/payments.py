@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.functions.dates import ntz
 from rentlens.sources.snapshots import VersionedTable
 
 PAYMENT_COLUMNS = ("payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date")
@@ -24,8 +25,7 @@ STOP_MONTH = dt.date(2022, 8, 1)
 
 def _in_range(first: dt.date, stop: dt.date) -> Column:
     ts = F.col("payment_date")
-    return ((ts >= F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz"))
-            & (ts < F.lit(dt.datetime.combine(stop, dt.time())).cast("timestamp_ntz")))
+    return (ts >= ntz(first)) & (ts < ntz(stop))
 
 
 def route_by_month(payments: DataFrame, first: dt.date = FIRST_MONTH,
