@@ -48,13 +48,13 @@ def open_copies(rental: DataFrame) -> DataFrame:
 
 
 def payments_by_rental(payment: DataFrame) -> DataFrame:
-    """Distinct payments, hash-partitioned by ``rental_id``.
+    """Distinct payments, ready to join to rentals.
 
-    Copies share their ``payment_id`` (and so their ``rental_id``); removing
-    them under a ``rental_id`` partitioning lets the join to rentals reuse
-    the same shuffle instead of shuffling payments twice.
+    De-duplication runs first, as a map-side aggregate: however many copies
+    a payment row has, each task forwards one, so no shuffle ever carries a
+    whole group of copies to a single task.
     """
-    return payment.repartition("rental_id").dropDuplicates(["rental_id", "payment_id"])
+    return distinct_payments(payment)
 
 
 def payments_per_copy(payment: DataFrame, rental: DataFrame, by_month: bool = True) -> DataFrame:

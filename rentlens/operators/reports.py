@@ -87,19 +87,25 @@ def top_category_by_rental_hours(t: Mapping[str, DataFrame],
     rentals = distinct_rentals(t["rental"]).select(
         "inventory_id", "customer_id",
         measure("rental_date", "return_date").alias("hours"))
+    categories = (copy_films(t["inventory"], t["film"])
+                  .join(film_categories(t["film_category"]), "film_id")
+                  .select("inventory_id", "category_name"))
+    # Sum per customer and category before the customer's city is attached:
+    # a customer holding a third of all rentals shrinks map-side to one row
+    # per category and task.
+    per_customer = (rentals.join(categories, "inventory_id")
+                    .groupBy("customer_id", "category_name")
+                    .agg(F.sum("hours").alias("h"), F.count(F.lit(1)).alias("n")))
     city = F.col("address.city")
     customers = t["patron"].select(
         "customer_id",
         *[F.coalesce(city.contains(p), F.lit(False)).alias(f"m{i}") for i, p in enumerate(patterns)])
-    categories = (copy_films(t["inventory"], t["film"])
-                  .join(film_categories(t["film_category"]), "film_id")
-                  .select("inventory_id", "category_name"))
     # One pass computes every pattern's sum and match count per category.
-    per_category = (rentals.join(customers, "customer_id").join(categories, "inventory_id")
+    per_category = (per_customer.join(customers, "customer_id")
                     .groupBy("category_name")
                     .agg(*[agg for i in range(len(patterns)) for agg in (
-                        F.sum(F.when(F.col(f"m{i}"), F.col("hours"))).alias(f"s{i}"),
-                        F.count(F.when(F.col(f"m{i}"), F.lit(1))).alias(f"n{i}"))]))
+                        F.sum(F.when(F.col(f"m{i}"), F.col("h"))).alias(f"s{i}"),
+                        F.sum(F.when(F.col(f"m{i}"), F.col("n"))).alias(f"n{i}"))]))
     winners = None
     for i in range(len(patterns)):
         w = top_k(per_category.where(F.col(f"n{i}") > 0), 1,

@@ -2,9 +2,10 @@
 loads that admit good rows and quarantine the rest with reasons.
 
 A database refuses a bad write; here whole tables are checked at once and
-the violations come back as rows. Repeated rows are removed under a hash
-partitioning on the table's first key column, which the key checks' windows
-then reuse, so a table is shuffled once for de-duplication and key counts.
+the violations come back as rows. Repeated rows are removed by a map-side
+aggregate before any key is counted, and references are checked through the
+small set of distinct unknown values, so hot keys and large groups of copies
+never pile up in one task.
 """
 
 from __future__ import annotations
@@ -130,7 +131,7 @@ def conflicting_key_versions(t: Mapping[str, DataFrame],
     """Ids held by two or more distinct rows. Columns: tbl, id, versions."""
     parts = []
     for table, col in ids:
-        d = t[table].repartition(col).dropDuplicates()
+        d = t[table].dropDuplicates()
         parts.append(d.groupBy(col).agg(F.count(F.lit(1)).alias("versions"))
                      .where(F.col("versions") > 1)
                      .select(F.lit(table).alias("tbl"), F.col(col).cast("bigint").alias("id"),
@@ -146,11 +147,9 @@ def judge(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable[Rule
     reference when its non-NULL value names no row of the given parent.
     """
     keys = list(keys)
-    primary = next((k for k in keys if k.primary), None)
-    # Partition once on the whole primary key (never on one skewed part of
-    # it); de-duplication and that key's count reuse this partitioning.
-    spread = list(primary.columns) if primary else [first_column(table)]
-    d = rows.repartition(*spread).dropDuplicates()
+    # Copies collapse map-side before any shuffle, so a row repeated a
+    # billion times costs one row per task.
+    d = rows.dropDuplicates()
     checks: list[Column] = []
     for key in keys:
         cols = list(key.columns)
