@@ -22,33 +22,48 @@ from rentlens.sources import records
 from rentlens.sources.snapshots import VersionedTable
 from rentlens.sources.tables import load_tables, table_path
 
-DECISION_SCHEMA = "tbl string, id bigint, accepted boolean, reasons array<string>"
-
-
 class RejectedRows(ValueError):
     """Raised when rows are rejected and quarantine is off."""
 
 
 def _store(spark: SparkSession, out_dir: str, judged: Judged, quarantine: bool,
-           partition_by: tuple[str, ...] = (), admitted_df: DataFrame | None = None) -> DataFrame:
-    """Stage judged rows once, write admitted and rejected rows, and return
-    the admitted table read back."""
-    stage = VersionedTable(spark, f"{out_dir}/_judged/{judged.table}")
-    stage.replace(judged.rows)
-    staged = Judged(judged.table, stage.read())
-    if not quarantine and staged.rejected.limit(1).count() > 0:
+           partition_by: tuple[str, ...] = (), prepare=None) -> DataFrame:
+    """Write judged rows once, partitioned by ``accepted``: admitted rows and
+    the quarantine (with reasons) are separate partition folders of one
+    write. Returns the admitted rows read back.
+
+    With ``quarantine`` off, any rejected row fails the load before anything
+    is written.
+    """
+    if not quarantine and judged.rejected.limit(1).count() > 0:
         raise RejectedRows(f"{judged.table}: rows rejected and quarantine is off")
-    admitted = staged.admitted if admitted_df is None else admitted_df(staged.admitted)
-    table = VersionedTable(spark, f"{out_dir}/{judged.table}", partition_by=partition_by)
-    table.replace(admitted)
-    VersionedTable(spark, f"{out_dir}/quarantine/{judged.table}").replace(staged.rejected)
-    VersionedTable(spark, f"{out_dir}/decisions/{judged.table}").replace(staged.decisions)
-    return table.read()
+    rows = judged.rows.withColumn("accepted", F.size("reasons") == 0)
+    if prepare is not None:
+        rows = prepare(rows)
+    table = VersionedTable(spark, f"{out_dir}/{judged.table}", partition_by=("accepted",) + partition_by)
+    table.replace(rows)
+    return admitted_rows(spark, out_dir, judged.table)
+
+
+def stored_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """All judged rows of a stored table, with ``accepted`` and ``reasons``."""
+    stored = VersionedTable(spark, f"{out_dir}/{table}").read()
+    # Partition values read back as text; the flag is a boolean.
+    return stored.withColumn("accepted", F.col("accepted").cast("boolean"))
+
+
+def admitted_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The stored table: admitted rows only (their partition folders)."""
+    return stored_rows(spark, out_dir, table).where(F.col("accepted")).drop("accepted", "reasons")
+
+
+def quarantined_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Rejected rows with their reasons."""
+    return stored_rows(spark, out_dir, table).where(~F.col("accepted")).drop("accepted")
 
 
 def _decisions(spark: SparkSession, out_dir: str, tables: list[str]) -> DataFrame:
-    frames = [VersionedTable(spark, f"{out_dir}/decisions/{t}", schema=DECISION_SCHEMA).read()
-              for t in tables]
+    frames = [validation.decisions(stored_rows(spark, out_dir, t).drop("accepted"), t) for t in tables]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -98,8 +113,7 @@ def load_rental_catalog(spark: SparkSession, sources: Mapping[str, str], out_dir
                                _with_month if table == "payment" else None)
         if table == "payment":
             stored[table] = stored[table].drop("month")
-        decisions = VersionedTable(spark, f"{out_dir}/decisions/{table}").read()
-        judged_counts = decisions.groupBy(F.lit(table).alias("tbl")).agg(
+        judged_counts = stored_rows(spark, out_dir, table).groupBy(F.lit(table).alias("tbl")).agg(
             F.count(F.when(F.col("accepted"), 1)).alias("rows_written"),
             F.count(F.when(~F.col("accepted"), 1)).alias("rows_rejected"))
         read_counts = raw.groupBy(F.lit(table).alias("tbl")).agg(F.count(F.lit(1)).alias("rows_read"))
@@ -153,8 +167,8 @@ def run_housing_pipeline(spark: SparkSession, students_docs: str, rooms_docs: st
     students = students_raw.select(F.col("id").try_cast("bigint").alias("id"), "birthday", "name",
                                    F.col("room").try_cast("bigint").alias("room"), "sex")
     load_housing(spark, students, rooms, out_dir)
-    stored_rooms = VersionedTable(spark, f"{out_dir}/rooms").read()
-    stored_students = VersionedTable(spark, f"{out_dir}/students").read()
+    stored_rooms = admitted_rows(spark, out_dir, "rooms")
+    stored_students = admitted_rows(spark, out_dir, "students")
     typed_students = stored_students.withColumn("birthday", records.parse_birthday("birthday"))
     null_id, null_amount = F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
     reports = {
