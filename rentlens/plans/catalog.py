@@ -3,7 +3,8 @@
 After :func:`register_catalog`, ``spark.sql`` can name every rental table,
 every view (``actor_info``, ``film_list``, ``sales_by_store``, ...) and call
 ``film_in_stock(film, store)``, ``film_not_in_stock(film, store)`` and
-``inventory_in_stock(copy)`` like the functions of a database schema. The
+``inventory_in_stock(copy)``, ``inventory_held_by_customer(copy)`` and
+``customer_balance(customer, date)`` like the functions of a database schema. The
 functions are SQL functions, so Catalyst inlines them into the caller's
 plan instead of calling out per row.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.operators import reports, revenue, views
-from rentlens.sources.tables import RENTAL_TABLES, load_tables
+from rentlens.sources.tables import HOUSING_TABLES, RENTAL_TABLES, load_tables
 
 VIEWS = {
     "actor_info": views.actor_info,
@@ -53,6 +54,47 @@ FUNCTIONS = (
               WHERE p_inventory_id IS NULL OR i.inventory_id = p_inventory_id""",
     """CREATE OR REPLACE TEMPORARY FUNCTION month_end(ts TIMESTAMP_NTZ)
        RETURNS DATE RETURN last_day(to_date(ts))""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION inventory_held_by_customer(p_inventory_id BIGINT)
+       RETURNS TABLE (inventory_id BIGINT, customer_id BIGINT)
+       RETURN SELECT i.inventory_id, h.customer_id
+              FROM inventory i
+              LEFT JOIN (SELECT inventory_id,
+                                max_by(customer_id, struct(rental_date, rental_id)) AS customer_id
+                         FROM rental WHERE return_date IS NULL GROUP BY inventory_id) h
+                ON h.inventory_id = i.inventory_id
+              WHERE p_inventory_id IS NULL OR i.inventory_id = p_inventory_id""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION customer_balance(p_customer_id BIGINT,
+                                                            p_effective_date TIMESTAMP_NTZ)
+       RETURNS TABLE (customer_id BIGINT, balance DECIMAL(18,2))
+       RETURN WITH r AS (
+                SELECT DISTINCT rental_id, rental_date, inventory_id, customer_id, return_date
+                FROM rental
+                WHERE rental_date <= p_effective_date
+                  AND (p_customer_id IS NULL OR customer_id = p_customer_id)),
+              charged AS (
+                SELECT r.customer_id, sum(f.rental_rate) AS fees,
+                       sum(CASE WHEN r.return_date IS NULL THEN 0 ELSE greatest(0, floor(
+                             ((extract(DAY FROM r.return_date - r.rental_date) * 24
+                               + extract(HOUR FROM r.return_date - r.rental_date)) * 60
+                               + extract(MINUTE FROM r.return_date - r.rental_date)) / 1440.0
+                             + extract(SECOND FROM r.return_date - r.rental_date) / 86400.0
+                             - f.rental_duration)) END) AS late
+                FROM r JOIN inventory i ON i.inventory_id = r.inventory_id
+                JOIN film f ON f.film_id = i.film_id
+                GROUP BY r.customer_id),
+              paid AS (
+                SELECT customer_id, sum(amount) AS paid
+                FROM (SELECT DISTINCT * FROM payment)
+                WHERE payment_date <= p_effective_date
+                  AND (p_customer_id IS NULL OR customer_id = p_customer_id)
+                GROUP BY customer_id)
+              SELECT p.customer_id,
+                     CAST(coalesce(c.fees, 0) + coalesce(c.late, 0) - coalesce(pd.paid, 0)
+                          AS DECIMAL(18,2)) AS balance
+              FROM patron p
+              LEFT JOIN charged c ON c.customer_id = p.customer_id
+              LEFT JOIN paid pd ON pd.customer_id = p.customer_id
+              WHERE p_customer_id IS NULL OR p.customer_id = p_customer_id""",
 )
 
 
@@ -60,7 +102,7 @@ def register_catalog(spark: SparkSession, tables_dir: str) -> list[str]:
     """Register tables, views and functions; returns the registered names."""
     t = load_tables(spark, tables_dir)
     names = []
-    for name in RENTAL_TABLES:
+    for name in RENTAL_TABLES + HOUSING_TABLES:
         t[name].createOrReplaceTempView(name)
         names.append(name)
     for name, build in VIEWS.items():
@@ -68,7 +110,8 @@ def register_catalog(spark: SparkSession, tables_dir: str) -> list[str]:
         names.append(name)
     for statement in FUNCTIONS:
         spark.sql(statement)
-    names += ["film_in_stock", "film_not_in_stock", "inventory_in_stock", "month_end"]
+    names += ["film_in_stock", "film_not_in_stock", "inventory_in_stock", "month_end",
+              "inventory_held_by_customer", "customer_balance"]
     return names
 
 

@@ -54,3 +54,19 @@ def test_sql_catalog_functions(spark, sf_small):
     n_sql = spark.sql(f"SELECT count(*) FROM film_not_in_stock({one.film_id}, {one.store_id})").first()[0]
     assert n_sql == stock.film_not_in_stock(t, one.film_id, one.store_id).count()
     assert spark.sql("SELECT month_end(timestamp_ntz'2024-02-03 10:00:00')").first()[0].isoformat() == "2024-02-29"
+
+
+def test_sql_functions_equal_the_operators(spark, sf_mid):
+    import datetime as dt
+    from rentlens.operators import billing
+    catalog.register_catalog(spark, sf_mid)
+    t = load_tables(spark, sf_mid)
+    held = spark.sql("SELECT * FROM inventory_held_by_customer(NULL)")
+    assert sorted(map(tuple, held.collect()), key=str) == \
+        sorted(map(tuple, stock.inventory_held_by_customer(t).collect()), key=str)
+    when = dt.datetime(2022, 5, 15, 12)
+    via_sql = spark.sql("SELECT * FROM customer_balance(NULL, timestamp_ntz'2022-05-15 12:00:00')")
+    assert sorted(map(tuple, via_sql.collect())) == \
+        sorted(map(tuple, billing.customer_balance(t, when).collect()))
+    one = spark.sql("SELECT * FROM customer_balance(1, timestamp_ntz'2022-05-15 12:00:00')").collect()
+    assert [tuple(r) for r in one] == [tuple(r) for r in billing.customer_balance(t, when, 1).collect()]
