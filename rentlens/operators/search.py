@@ -54,18 +54,23 @@ def text_search(df: DataFrame, id_col: str, text_cols: Iterable[str], terms: Ite
     if mode not in ("all", "any"):
         raise ValueError(f"unknown search mode: {mode}")
     spark = SparkSession.getActiveSession() or df.sparkSession
-    wanted = (spark.createDataFrame([(t,) for t in terms], "term string")
-              .select(F.lower("term").alias("word")).distinct())
-    n_terms = wanted.count()
-    if n_terms == 0:
+    terms = list(terms)
+    if not terms:
         return df.select(id_col).limit(0).withColumn("matched", F.lit(0).cast("bigint"))
+    # The terms, lower-cased by the same function as the words, as a small
+    # frame that also carries how many distinct terms there are.
+    term_array = F.array_distinct(F.array(*[F.lower(F.lit(t)) for t in terms]))
+    wanted = spark.range(1).select(F.explode(term_array).alias("word"),
+                                   F.size(term_array).alias("n_terms"))
     text = F.concat_ws(" ", *[F.col(c) for c in text_cols])
     found = (df.select(id_col, F.explode(F.array_distinct(words(text))).alias("word"))
              # The term list is a query parameter, so its size is known here.
              .join(F.broadcast(wanted), "word")
-             .groupBy(id_col).agg(F.countDistinct("word").alias("matched")))
+             .groupBy(id_col).agg(F.countDistinct("word").alias("matched"),
+                                  F.first("n_terms").alias("n_terms")))
     if mode == "all":
-        found = found.where(F.col("matched") == n_terms)
+        found = found.where(F.col("matched") == F.col("n_terms"))
+    found = found.drop("n_terms")
     return found
 
 

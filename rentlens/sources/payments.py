@@ -31,10 +31,13 @@ def _in_range(first: dt.date, stop: dt.date) -> Column:
 def route_by_month(payments: DataFrame, first: dt.date = FIRST_MONTH,
                    stop: dt.date = STOP_MONTH) -> tuple[DataFrame, DataFrame]:
     """Split distinct payments into ``(accepted with month, rejected)``."""
-    d = payments.select(*PAYMENT_COLUMNS).dropDuplicates()
+    rows = payments.select(*PAYMENT_COLUMNS)
     ok = _in_range(first, stop)
-    accepted = d.where(ok).withColumn("month", F.trunc(F.to_date("payment_date"), "MM"))
-    rejected = d.where(~ok | F.col("payment_date").isNull())
+    # Split first, then remove repeats within each side: every row is
+    # shuffled once, whichever output it goes to.
+    accepted = (rows.where(ok).dropDuplicates()
+                .withColumn("month", F.trunc(F.to_date("payment_date"), "MM")))
+    rejected = rows.where(~ok | F.col("payment_date").isNull()).dropDuplicates()
     return accepted, rejected
 
 

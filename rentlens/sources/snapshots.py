@@ -57,8 +57,11 @@ class VersionedTable:
 
     def _commit(self, kind: str, batch_id: str | None, data_path: str, seq: str) -> None:
         row = Row(seq=seq, kind=kind, batch_id=batch_id, path=data_path,
-                  committed_at=dt.datetime.now())
-        record = self.spark.createDataFrame([tuple(row)], _COMMIT_SCHEMA)
+                  committed_at=dt.datetime.now().replace(microsecond=0))
+        record = self.spark.range(1).select(
+            F.lit(seq).alias("seq"), F.lit(kind).alias("kind"),
+            F.lit(batch_id).cast("string").alias("batch_id"), F.lit(data_path).alias("path"),
+            F.lit(row.committed_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("committed_at"))
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{seq}")
         if self._log is not None:
             self._log = sorted(self._log + [row], key=lambda r: r.seq)
