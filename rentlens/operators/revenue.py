@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.common import film_categories, payments_per_copy, top_k
+from rentlens.operators.common import (distinct_payments, distinct_rentals, film_categories,
+                                       payments_per_copy, top_k)
 
 
 def _per_film_month(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -132,3 +133,33 @@ join staff m on m.staff_id = s.manager_staff_id
 group by s.store_id, s.address.city, s.address.country, m.first_name, m.last_name
 order by s.address.country, s.address.city, s.store_id
 """
+
+
+def payment_customer_mismatches(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Payments whose customer is not the customer of the rental they pay.
+    Columns: payment_id, rental_id, payment_customer_id, rental_customer_id."""
+    rentals = distinct_rentals(t["rental"]).select(
+        "rental_id", F.col("customer_id").alias("rental_customer_id"))
+    return (distinct_payments(t["payment"])
+            .select("payment_id", "rental_id", F.col("customer_id").alias("payment_customer_id"))
+            .join(rentals, "rental_id")
+            .where(F.col("payment_customer_id") != F.col("rental_customer_id"))
+            .select("payment_id", "rental_id", "payment_customer_id", "rental_customer_id"))
+
+
+def unpaid_rentals(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Rentals that no payment names. Columns: rental_id, customer_id, rental_date."""
+    return (distinct_rentals(t["rental"]).select("rental_id", "customer_id", "rental_date")
+            .join(t["payment"].select("rental_id"), "rental_id", "left_anti"))
+
+
+PAYMENT_CUSTOMER_MISMATCHES_SQL = """
+select p.payment_id, p.rental_id, p.customer_id as payment_customer_id, r.customer_id as rental_customer_id
+from (select distinct * from payment) p join (select distinct * from rental) r on r.rental_id = p.rental_id
+where p.customer_id <> r.customer_id
+"""
+
+UNPAID_RENTALS_SQL = """
+select rental_id, customer_id, rental_date from (select distinct * from rental) r
+where not exists (select 1 from payment p where p.rental_id = r.rental_id)
+"""

@@ -18,7 +18,8 @@ JOBS = {
         "late_fees_per_rental", "customer_rental_summary", "rental_month_end",
         "approx_distinct_renters_per_category", "rental_hours_quantiles_by_category",
         "duplicate_key_report", "orphan_reference_report", "column_rule_violations",
-        "repeated_row_report", "conflicting_key_versions")
+        "repeated_row_report", "conflicting_key_versions", "payment_customer_mismatches",
+        "unpaid_rentals")
 }
 JOBS.update({
     "housing_validated_load": loads.housing_validated_load,

@@ -87,6 +87,14 @@ def sales_by_store(spark, tables_dir):
     return revenue.sales_by_store(_t(spark, tables_dir))
 
 
+def payment_customer_mismatches(spark, tables_dir):
+    return revenue.payment_customer_mismatches(_t(spark, tables_dir))
+
+
+def unpaid_rentals(spark, tables_dir):
+    return revenue.unpaid_rentals(_t(spark, tables_dir))
+
+
 def store_monthly_revenue(spark, tables_dir):
     return revenue.store_monthly_revenue(_t(spark, tables_dir))
 

@@ -18,6 +18,8 @@ CASES = [
     (revenue.category_revenue_by_month, revenue.CATEGORY_REVENUE_BY_MONTH_SQL, False),
     (revenue.store_monthly_revenue, revenue.STORE_MONTHLY_REVENUE_SQL, False),
     (revenue.sales_by_store, revenue.SALES_BY_STORE_SQL, True),
+    (revenue.payment_customer_mismatches, revenue.PAYMENT_CUSTOMER_MISMATCHES_SQL, False),
+    (revenue.unpaid_rentals, revenue.UNPAID_RENTALS_SQL, False),
     (views.actor_info, views.ACTOR_INFO_SQL, False),
     (views.film_list, views.FILM_LIST_SQL, False),
     (views.film_list_capitalized, views.FILM_LIST_CAPITALIZED_SQL, False),
