@@ -73,7 +73,10 @@ def append_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: str,
     accepted, rejected = route_by_month(batch)
     if table.exists():
         stored = table.read()
-        same = [accepted[c].eqNullSafe(stored[c]) for c in PAYMENT_COLUMNS]
+        # Equal rows share their month, the stored table's partition column,
+        # so only the months the batch touches need to be read.
+        same = [accepted["month"] == stored["month"]] + [
+            accepted[c].eqNullSafe(stored[c]) for c in PAYMENT_COLUMNS]
         accepted = accepted.join(stored, same, "left_anti")
     rejected_table(spark, rejected_path).append(rejected, batch_id)
     return table.append(accepted, batch_id)

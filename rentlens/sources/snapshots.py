@@ -121,10 +121,12 @@ class VersionedTable:
             if not self.schema:
                 raise FileNotFoundError(f"no committed data in {self.path}")
             return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read.format(self.fmt)
+        # Only the live version folders are listed; the data root is the base
+        # path, so partition columns (the version among them) are discovered.
+        reader = self.spark.read.format(self.fmt).option("basePath", f"{self.path}/data")
         if self.schema:
             reader = reader.schema(f"{self.schema}, v string")
-        return reader.load(f"{self.path}/data").where(F.col("v").isin(*versions)).drop("v")
+        return reader.load([f"{self.path}/data/v={v}" for v in versions]).drop("v")
 
 
 def require_unique(df: DataFrame, key: list[str], what: str) -> None:
