@@ -144,6 +144,12 @@ def rental_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REPORT_SCHEMA = "report string, id bigint, room string, amount bigint"
+# Writer options per report format: JSON keeps NULL fields; XML writes one
+# <row> element per row under a <rows> root.
+REPORT_FORMATS = {
+    "json": {"ignoreNullFields": "false"},
+    "xml": {"rootTag": "rows", "rowTag": "row", "ignoreSurroundingSpaces": "false"},
+}
 
 
 def run_housing_pipeline(spark: SparkSession, students_docs: str, rooms_docs: str, out_dir: str,
@@ -153,10 +159,10 @@ def run_housing_pipeline(spark: SparkSession, students_docs: str, rooms_docs: st
     Reads both record sets with a declared schema, types them, validates
     rooms then students, stores admitted rows (rejected ones with reasons),
     runs the four room reports on the stored rows and writes each as JSON
-    with NULL fields kept. Every output is a new committed version, so a
+    with NULL fields kept (or as XML with ``fmt="xml"``). Every output is a new committed version, so a
     re-run replaces rather than doubles. Returns the four reports united.
     """
-    if fmt != "json":
+    if fmt not in REPORT_FORMATS:
         raise ValueError(f"unknown report format: {fmt}")
     as_of = as_of or dt.date.today()
     rooms_raw = records.read_json_records(spark, records.string_schema(records.ROOM_FIELDS),
@@ -183,9 +189,9 @@ def run_housing_pipeline(spark: SparkSession, students_docs: str, rooms_docs: st
     }
     out = None
     for name, df in reports.items():
-        target = VersionedTable(spark, f"{out_dir}/reports/{name}", fmt="json",
+        target = VersionedTable(spark, f"{out_dir}/reports/{name}", fmt=fmt,
                                 schema="id bigint, room string, amount bigint",
-                                options={"ignoreNullFields": "false"})
+                                options=REPORT_FORMATS[fmt])
         target.replace(df)
         back = target.read().select(F.lit(name).alias("report"), "id", "room", "amount")
         out = back if out is None else out.unionByName(back)

@@ -123,7 +123,8 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         # Only the live version folders are listed; the data root is the base
         # path, so partition columns (the version among them) are discovered.
-        reader = self.spark.read.format(self.fmt).option("basePath", f"{self.path}/data")
+        reader = (self.spark.read.format(self.fmt).options(**self.options)
+                  .option("basePath", f"{self.path}/data"))
         if self.schema:
             reader = reader.schema(f"{self.schema}, v string")
         return reader.load([f"{self.path}/data/v={v}" for v in versions]).drop("v")
