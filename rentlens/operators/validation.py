@@ -139,7 +139,7 @@ def conflicting_key_versions(t: Mapping[str, DataFrame],
     return _union_all(parts)
 
 
-def judge(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable[Rule],
+def check_rows(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable[Rule],
           references: Iterable[Reference], parents: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct rows of ``table`` with a ``reasons`` array of broken rules.
 
@@ -178,19 +178,19 @@ def judge(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable[Rule
             .drop(*extra))
 
 
-def decisions(judged: DataFrame, table: str) -> DataFrame:
-    """One row per judged row. Columns: tbl, id, accepted, reasons."""
-    return judged.select(F.lit(table).alias("tbl"),
+def decisions(checked: DataFrame, table: str) -> DataFrame:
+    """One row per checked row. Columns: tbl, id, accepted, reasons."""
+    return checked.select(F.lit(table).alias("tbl"),
                          F.col(first_column(table)).cast("bigint").alias("id"),
                          (F.size("reasons") == 0).alias("accepted"), "reasons")
 
 
-def admitted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.size("reasons") == 0).drop("reasons")
+def admitted(checked: DataFrame) -> DataFrame:
+    return checked.where(F.size("reasons") == 0).drop("reasons")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.size("reasons") > 0)
+def rejected(checked: DataFrame) -> DataFrame:
+    return checked.where(F.size("reasons") > 0)
 
 
 def table_rules(table: str, rules: Iterable[Rule] = COLUMN_RULES) -> list[Rule]:
@@ -206,8 +206,8 @@ def table_references(table: str, references: Iterable[Reference] = REFERENCES) -
 
 
 @dataclass
-class Judged:
-    """Judged rows of one table, ready to write or report."""
+class CheckedRows:
+    """CheckedRows rows of one table, ready to write or report."""
     table: str
     rows: DataFrame
 
@@ -224,12 +224,12 @@ class Judged:
         return rejected(self.rows)
 
 
-def judge_housing_rooms(rooms: DataFrame) -> Judged:
-    return Judged("rooms", judge(rooms, "rooms", table_keys("rooms"), table_rules("rooms"), [], {}))
+def check_housing_rooms(rooms: DataFrame) -> CheckedRows:
+    return CheckedRows("rooms", check_rows(rooms, "rooms", table_keys("rooms"), table_rules("rooms"), [], {}))
 
 
-def judge_housing_students(students: DataFrame, admitted_rooms: DataFrame) -> Judged:
-    return Judged("students", judge(students, "students", table_keys("students"),
+def check_housing_students(students: DataFrame, admitted_rooms: DataFrame) -> CheckedRows:
+    return CheckedRows("students", check_rows(students, "students", table_keys("students"),
                                     table_rules("students"), table_references("students"),
                                     {"rooms": admitted_rooms}))
 
@@ -240,13 +240,13 @@ RENTAL_LOAD_KEYS = (Key("rental", ("rental_id",)),
                     Key("payment", ("payment_id",)))
 
 
-def judge_rentals(rental: DataFrame, parents: Mapping[str, DataFrame]) -> Judged:
-    return Judged("rental", judge(rental, "rental", table_keys("rental", RENTAL_LOAD_KEYS), [],
+def check_rentals(rental: DataFrame, parents: Mapping[str, DataFrame]) -> CheckedRows:
+    return CheckedRows("rental", check_rows(rental, "rental", table_keys("rental", RENTAL_LOAD_KEYS), [],
                                   table_references("rental"), parents))
 
 
-def judge_payments(payment: DataFrame, parents: Mapping[str, DataFrame]) -> Judged:
-    return Judged("payment", judge(payment, "payment", table_keys("payment", RENTAL_LOAD_KEYS), [],
+def check_payments(payment: DataFrame, parents: Mapping[str, DataFrame]) -> CheckedRows:
+    return CheckedRows("payment", check_rows(payment, "payment", table_keys("payment", RENTAL_LOAD_KEYS), [],
                                    table_references("payment"), parents))
 
 

@@ -1,7 +1,7 @@
 """Validated loads: admit rows that pass the declared keys, references and
 column rules, write them as tables, and quarantine the rest with reasons.
 
-Parents are judged, written and read back before their children are judged,
+Parents are checked, written and read back before their children are checked,
 so a child's references are checked against the rows actually stored, and
 each stored table cuts the lineage for the next step.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import housing, validation
-from rentlens.operators.validation import Judged
+from rentlens.operators.validation import CheckedRows
 from rentlens.schemas import LOAD_ORDER, schema_of
 from rentlens.session import job_dir
 from rentlens.sources import records
@@ -26,27 +26,27 @@ class RejectedRows(ValueError):
     """Raised when rows are rejected and quarantine is off."""
 
 
-def _store(spark: SparkSession, out_dir: str, judged: Judged, quarantine: bool,
+def _store(spark: SparkSession, out_dir: str, checked: CheckedRows, quarantine: bool,
            partition_by: tuple[str, ...] = (), prepare=None) -> DataFrame:
-    """Write judged rows once, partitioned by ``accepted``: admitted rows and
+    """Write checked rows once, partitioned by ``accepted``: admitted rows and
     the quarantine (with reasons) are separate partition folders of one
     write. Returns the admitted rows read back.
 
     With ``quarantine`` off, any rejected row fails the load before anything
     is written.
     """
-    if not quarantine and judged.rejected.limit(1).count() > 0:
-        raise RejectedRows(f"{judged.table}: rows rejected and quarantine is off")
-    rows = judged.rows.withColumn("accepted", F.size("reasons") == 0)
+    if not quarantine and checked.rejected.limit(1).count() > 0:
+        raise RejectedRows(f"{checked.table}: rows rejected and quarantine is off")
+    rows = checked.rows.withColumn("accepted", F.size("reasons") == 0)
     if prepare is not None:
         rows = prepare(rows)
-    table = VersionedTable(spark, f"{out_dir}/{judged.table}", partition_by=("accepted",) + partition_by)
+    table = VersionedTable(spark, f"{out_dir}/{checked.table}", partition_by=("accepted",) + partition_by)
     table.replace(rows)
-    return admitted_rows(spark, out_dir, judged.table)
+    return admitted_rows(spark, out_dir, checked.table)
 
 
 def stored_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """All judged rows of a stored table, with ``accepted`` and ``reasons``."""
+    """All checked rows of a stored table, with ``accepted`` and ``reasons``."""
     stored = VersionedTable(spark, f"{out_dir}/{table}").read()
     # Partition values read back as text; the flag is a boolean.
     return stored.withColumn("accepted", F.col("accepted").cast("boolean"))
@@ -74,8 +74,8 @@ def load_housing(spark: SparkSession, students: DataFrame, rooms: DataFrame, out
                  quarantine: bool = True) -> DataFrame:
     """Validate and store rooms, then students. Returns the decisions:
     one row per distinct input row with ``tbl, id, accepted, reasons``."""
-    stored_rooms = _store(spark, out_dir, validation.judge_housing_rooms(rooms), quarantine)
-    _store(spark, out_dir, validation.judge_housing_students(students, stored_rooms), quarantine)
+    stored_rooms = _store(spark, out_dir, validation.check_housing_rooms(rooms), quarantine)
+    _store(spark, out_dir, validation.check_housing_students(students, stored_rooms), quarantine)
     return _decisions(spark, out_dir, ["rooms", "students"])
 
 
@@ -83,8 +83,8 @@ def load_rentals(spark: SparkSession, t: Mapping[str, DataFrame], out_dir: str,
                  quarantine: bool = True) -> DataFrame:
     """Validate and store rentals, then payments against the stored rentals.
     Returns the decisions (``tbl, id, accepted, reasons``)."""
-    stored_rentals = _store(spark, out_dir, validation.judge_rentals(t["rental"], t), quarantine)
-    _store(spark, out_dir, validation.judge_payments(t["payment"], {**t, "rental": stored_rentals}),
+    stored_rentals = _store(spark, out_dir, validation.check_rentals(t["rental"], t), quarantine)
+    _store(spark, out_dir, validation.check_payments(t["payment"], {**t, "rental": stored_rentals}),
            quarantine)
     return _decisions(spark, out_dir, ["rental", "payment"])
 
@@ -105,19 +105,19 @@ def load_rental_catalog(spark: SparkSession, sources: Mapping[str, str], out_dir
     counts = []
     for table in LOAD_ORDER:
         raw = spark.read.schema(schema_of(table)).parquet(sources[table])
-        judged = Judged(table, validation.judge(
+        checked = CheckedRows(table, validation.check_rows(
             raw, table, validation.table_keys(table), validation.table_rules(table),
             validation.table_references(table), stored))
         partition = ("month",) if table == "payment" else ()
-        stored[table] = _store(spark, out_dir, judged, quarantine, partition,
+        stored[table] = _store(spark, out_dir, checked, quarantine, partition,
                                _with_month if table == "payment" else None)
         if table == "payment":
             stored[table] = stored[table].drop("month")
-        judged_counts = stored_rows(spark, out_dir, table).groupBy(F.lit(table).alias("tbl")).agg(
+        checked_counts = stored_rows(spark, out_dir, table).groupBy(F.lit(table).alias("tbl")).agg(
             F.count(F.when(F.col("accepted"), 1)).alias("rows_written"),
             F.count(F.when(~F.col("accepted"), 1)).alias("rows_rejected"))
         read_counts = raw.groupBy(F.lit(table).alias("tbl")).agg(F.count(F.lit(1)).alias("rows_read"))
-        counts.append(read_counts.join(judged_counts, "tbl", "left").select(
+        counts.append(read_counts.join(checked_counts, "tbl", "left").select(
             "tbl", "rows_read", F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
             F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected")))
     out = counts[0]

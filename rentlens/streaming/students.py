@@ -2,7 +2,7 @@
 
 New JSON files are read once each (the file source remembers them in its
 checkpoint). Every batch adds its distinct records to the stored set of
-records seen so far; records whose id the batch touched are judged again
+records seen so far; records whose id the batch touched are checked again
 against everything seen and the admitted rooms, so a later conflicting
 version of an id also withdraws the earlier admission. The students table
 and the quarantine are replaced as committed versions under the batch id.
@@ -48,12 +48,12 @@ def start_student_ingest(spark: SparkSession, source_dir: str, admitted_rooms: D
                                    "left_anti")
             seen.append(fresh, key)
         touched = typed.select("id").distinct()
-        judged = validation.judge_housing_students(
+        checked = validation.check_housing_students(
             seen.read().join(touched, "id", "left_semi"), admitted_rooms)
-        new_rows = judged.admitted.withColumn("birthday", records.parse_birthday("birthday"))
+        new_rows = checked.admitted.withColumn("birthday", records.parse_birthday("birthday"))
         if students.exists():
             new_rows = students.read().join(touched, "id", "left_anti").unionByName(new_rows)
-        quarantine.append(judged.rejected, key)
+        quarantine.append(checked.rejected, key)
         students.replace(new_rows, batch_id=key)
 
     return (stream.writeStream.foreachBatch(write)
@@ -64,6 +64,6 @@ def start_student_ingest(spark: SparkSession, source_dir: str, admitted_rooms: D
 def student_stream_ingest(spark: SparkSession, source_dir: str, rooms: DataFrame,
                           work_dir: str) -> DataFrame:
     """Drain the student file stream; return the stored students table."""
-    admitted_rooms = validation.judge_housing_rooms(rooms).admitted
+    admitted_rooms = validation.check_housing_rooms(rooms).admitted
     run_to_end(start_student_ingest(spark, source_dir, admitted_rooms, work_dir))
     return VersionedTable(spark, f"{work_dir}/students", schema=STUDENT_SCHEMA).read()

@@ -27,8 +27,8 @@ def _accepted(df):
 
 def test_housing_decisions_match_sql(spark, sf_mid):
     t = load_tables(spark, sf_mid)
-    rooms = v.judge_housing_rooms(t["rooms"])
-    students = v.judge_housing_students(t["students"], rooms.admitted)
+    rooms = v.check_housing_rooms(t["rooms"])
+    students = v.check_housing_students(t["students"], rooms.admitted)
     got = _accepted(rooms.decisions.unionByName(students.decisions))
     _, expected = duck(sf_mid, v.HOUSING_VALIDATED_LOAD_SQL)
     assert got == sorted(expected)
@@ -36,8 +36,8 @@ def test_housing_decisions_match_sql(spark, sf_mid):
 
 def test_rental_decisions_match_sql(spark, sf_mid):
     t = load_tables(spark, sf_mid)
-    rentals = v.judge_rentals(t["rental"], t)
-    payments = v.judge_payments(t["payment"], {**t, "rental": rentals.admitted})
+    rentals = v.check_rentals(t["rental"], t)
+    payments = v.check_payments(t["payment"], {**t, "rental": rentals.admitted})
     got = _accepted(rentals.decisions.unionByName(payments.decisions))
     _, expected = duck(sf_mid, v.RENTAL_VALIDATED_LOAD_SQL)
     assert got == sorted(expected)
@@ -50,8 +50,8 @@ def test_reference_check_ignores_null_and_finds_unknown(spark):
          (5, "2001-02-28", "e", 1, "F")],
         "id bigint, birthday string, name string, room bigint, sex string")
     rooms = spark.createDataFrame([(1, "Room #1"), (2, "Room #2 is long")], "id bigint, name string")
-    r = v.judge_housing_rooms(rooms)
-    s = v.judge_housing_students(students, r.admitted)
+    r = v.check_housing_rooms(rooms)
+    s = v.check_housing_students(students, r.admitted)
     got = {(row.tbl, row.id, row.accepted, tuple(row.reasons))
            for row in r.decisions.unionByName(s.decisions).collect()}
     assert got == {
