@@ -47,9 +47,7 @@ def _store(spark: SparkSession, out_dir: str, checked: CheckedRows, quarantine:
 
 def stored_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """All checked rows of a stored table, with ``accepted`` and ``reasons``."""
-    stored = VersionedTable(spark, f"{out_dir}/{table}").read()
-    # Partition values read back as text; the flag is a boolean.
-    return stored.withColumn("accepted", F.col("accepted").cast("boolean"))
+    return VersionedTable(spark, f"{out_dir}/{table}").read()
 
 
 def admitted_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:

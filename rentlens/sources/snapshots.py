@@ -14,13 +14,16 @@ works on any file system Spark can write to.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-_COMMIT_SCHEMA = "seq string, kind string, batch_id string, path string, committed_at timestamp_ntz"
+_COMMIT_SCHEMA = ("seq string, kind string, batch_id string, path string, committed_at timestamp_ntz, "
+                  "data_schema string")
 
 
 class VersionedTable:
@@ -55,13 +58,16 @@ class VersionedTable:
                 return []
             raise
 
-    def _commit(self, kind: str, batch_id: str | None, data_path: str, seq: str) -> None:
+    def _commit(self, kind: str, batch_id: str | None, data_path: str, seq: str,
+                data_schema: StructType) -> None:
         row = Row(seq=seq, kind=kind, batch_id=batch_id, path=data_path,
-                  committed_at=dt.datetime.now().replace(microsecond=0))
+                  committed_at=dt.datetime.now().replace(microsecond=0),
+                  data_schema=data_schema.json())
         record = self.spark.range(1).select(
             F.lit(seq).alias("seq"), F.lit(kind).alias("kind"),
             F.lit(batch_id).cast("string").alias("batch_id"), F.lit(data_path).alias("path"),
-            F.lit(row.committed_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("committed_at"))
+            F.lit(row.committed_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("committed_at"),
+            F.lit(row.data_schema).alias("data_schema"))
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{seq}")
         if self._log is not None:
             self._log = sorted(self._log + [row], key=lambda r: r.seq)
@@ -100,7 +106,7 @@ class VersionedTable:
         if batch_id is not None and str(batch_id) in self.committed_batches():
             return None
         seq, data_path = self._write_data(df)
-        self._commit("replace", None if batch_id is None else str(batch_id), data_path, seq)
+        self._commit("replace", None if batch_id is None else str(batch_id), data_path, seq, df.schema)
         return seq
 
     def append(self, df: DataFrame, batch_id: str) -> bool:
@@ -108,7 +114,7 @@ class VersionedTable:
         if str(batch_id) in self.committed_batches():
             return False
         seq, data_path = self._write_data(df)
-        self._commit("append", str(batch_id), data_path, seq)
+        self._commit("append", str(batch_id), data_path, seq, df.schema)
         return True
 
     # -- reads --------------------------------------------------------------
@@ -127,6 +133,12 @@ class VersionedTable:
                   .option("basePath", f"{self.path}/data"))
         if self.schema:
             reader = reader.schema(f"{self.schema}, v string")
+        else:
+            # The schema recorded at write time: no inference over the files,
+            # and partition columns keep their types.
+            latest = next(c for c in reversed(self._commits()) if c.seq == versions[-1])
+            reader = reader.schema(StructType.fromJson(json.loads(latest.data_schema))
+                                   .add("v", StringType()))
         return reader.load([f"{self.path}/data/v={v}" for v in versions]).drop("v")
 
 

@@ -129,3 +129,14 @@ def test_batches_append_exactly_once(spark, scratch):
         payments.append_payment_batch(spark, batch, batch_id, f"{scratch}/p", f"{scratch}/r")
     stored = payments.payment_table(spark, f"{scratch}/p").read()
     assert sorted(r.payment_id for r in stored.collect()) == [1, 2]
+
+
+def test_empty_partitioned_version_reads_with_its_schema(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", partition_by=("flag",))
+    df = spark.createDataFrame([(1, True), (2, False)], "x bigint, flag boolean")
+    table.replace(df.where("x > 5"))
+    again = VersionedTable(spark, f"{scratch}/t", partition_by=("flag",)).read()
+    assert again.count() == 0 and dict(again.dtypes)["flag"] == "boolean"
+    table.replace(df)
+    got = VersionedTable(spark, f"{scratch}/t").read()
+    assert sorted(map(tuple, got.select("x", "flag").collect())) == [(1, True), (2, False)]
