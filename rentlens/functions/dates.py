@@ -43,7 +43,9 @@ def parse_birthday(text) -> Column:
     followed by ``T`` and a time of day; the date alone means midnight.
     """
     t = F.trim(_col(text))
-    date_part = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    # The calendar has no year 0, so 0000-MM-DD is not a date.
+    date_part = F.when(F.substring(t, 1, 4) != "0000",
+                       F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
     clock = F.substring(t, 12, 64)
     seconds = F.when(F.length(clock) == 5, F.lit("0")).otherwise(F.substring(clock, 7, 16))
     with_time = F.try_make_timestamp_ntz(
