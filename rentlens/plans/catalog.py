@@ -4,7 +4,8 @@ After :func:`register_catalog`, ``spark.sql`` can name every rental table,
 every view (``actor_info``, ``film_list``, ``sales_by_store``, ...) and call
 ``film_in_stock(film, store)``, ``film_not_in_stock(film, store)`` and
 ``inventory_in_stock(copy)``, ``inventory_held_by_customer(copy)`` and
-``customer_balance(customer, date)`` like the functions of a database schema. The
+``customer_balance(customer, date)`` and ``rewards_report(purchases, amount,
+date)`` like the functions of a database schema. The
 functions are SQL functions, so Catalyst inlines them into the caller's
 plan instead of calling out per row.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.operators import reports, revenue, views
+from rentlens.schemas import ADDRESS
 from rentlens.sources.tables import HOUSING_TABLES, RENTAL_TABLES, load_tables
 
 VIEWS = {
@@ -95,6 +97,28 @@ FUNCTIONS = (
               LEFT JOIN charged c ON c.customer_id = p.customer_id
               LEFT JOIN paid pd ON pd.customer_id = p.customer_id
               WHERE p_customer_id IS NULL OR p.customer_id = p_customer_id""",
+    f"""CREATE OR REPLACE TEMPORARY FUNCTION rewards_report(min_monthly_purchases INT,
+                                                          min_dollar_amount_purchased DECIMAL(10,2),
+                                                          as_of DATE)
+       RETURNS TABLE (customer_id BIGINT, store_id BIGINT, first_name STRING, last_name STRING,
+                      email STRING, address {ADDRESS}, activebool BOOLEAN, create_date DATE,
+                      active INT, last_update TIMESTAMP_NTZ)
+       RETURN WITH qualifying AS (
+                SELECT customer_id, count(*) AS n, sum(amount) AS total
+                FROM (SELECT DISTINCT * FROM payment)
+                WHERE payment_date >= CAST(trunc(add_months(as_of, -3), 'MM') AS TIMESTAMP_NTZ)
+                  AND payment_date < CAST(add_months(trunc(add_months(as_of, -3), 'MM'), 1)
+                                          AS TIMESTAMP_NTZ)
+                GROUP BY customer_id)
+              SELECT c.* FROM patron c
+              LEFT SEMI JOIN qualifying q
+                ON q.customer_id = c.customer_id AND q.n > min_monthly_purchases
+                   AND q.total > min_dollar_amount_purchased
+              WHERE (CASE WHEN coalesce(min_monthly_purchases, 0) = 0
+                          THEN raise_error('minimum monthly purchases must be given and non-zero')
+                          WHEN coalesce(min_dollar_amount_purchased, 0) = 0
+                          THEN raise_error('minimum monthly amount must be given and non-zero')
+                          ELSE TRUE END)""",
 )
 
 
@@ -111,7 +135,7 @@ def register_catalog(spark: SparkSession, tables_dir: str) -> list[str]:
     for statement in FUNCTIONS:
         spark.sql(statement)
     names += ["film_in_stock", "film_not_in_stock", "inventory_in_stock", "month_end",
-              "inventory_held_by_customer", "customer_balance"]
+              "inventory_held_by_customer", "customer_balance", "rewards_report"]
     return names
 
 

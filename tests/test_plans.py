@@ -70,3 +70,16 @@ def test_sql_functions_equal_the_operators(spark, sf_mid):
         sorted(map(tuple, billing.customer_balance(t, when).collect()))
     one = spark.sql("SELECT * FROM customer_balance(1, timestamp_ntz'2022-05-15 12:00:00')").collect()
     assert [tuple(r) for r in one] == [tuple(r) for r in billing.customer_balance(t, when, 1).collect()]
+
+
+def test_rewards_sql_function_equals_the_operator(spark, sf_mid):
+    import datetime as dt
+    from decimal import Decimal
+    from rentlens.operators import billing
+    catalog.register_catalog(spark, sf_mid)
+    t = load_tables(spark, sf_mid)
+    via_sql = spark.sql("SELECT * FROM rewards_report(5, 20.00, date'2022-08-15')")
+    direct = billing.rewards_report(t, 5, Decimal("20.00"), dt.date(2022, 8, 15))
+    assert sorted(map(str, via_sql.collect())) == sorted(map(str, direct.collect()))
+    with pytest.raises(Exception):
+        spark.sql("SELECT * FROM rewards_report(0, 20.00, date'2022-08-15')").collect()
