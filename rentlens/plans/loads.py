@@ -194,3 +194,55 @@ def run_housing_pipeline(spark: SparkSession, students_docs: str, rooms_docs: st
         back = target.read().select(F.lit(name).alias("report"), "id", "room", "amount")
         out = back if out is None else out.unionByName(back)
     return out
+
+
+def _catalog_sql() -> str:
+    """DuckDB statement of the catalog load's per-table counts: each table's
+    distinct rows are admitted when their keys are held once, their column
+    rules hold and their references name admitted parents."""
+    spec = {
+        # table: (primary key, unique key, row conditions)
+        "store": ("store_id", "manager_staff_id", []),
+        "staff": ("staff_id", None, ["first_name is not null", "last_name is not null",
+                                     "username is not null", "(store_id is null or store_id in (select store_id from store_ok))"]),
+        "film": ("film_id", None, ["title is not null", "language_id is not null",
+                                   "rental_duration is not null", "rental_rate is not null",
+                                   "replacement_cost is not null",
+                                   "(release_year is null or release_year between 1901 and 2155)",
+                                   "(rating is null or rating in ('G', 'PG', 'PG-13', 'R', 'NC-17'))"]),
+        "actor": ("actor_id", None, []),
+        "film_actor": ("actor_id, film_id", None, ["actor_id in (select actor_id from actor_ok)",
+                                                   "film_id in (select film_id from film_ok)"]),
+        "film_category": ("film_id, category_id", None, ["film_id in (select film_id from film_ok)"]),
+        "inventory": ("inventory_id", None, ["film_id in (select film_id from film_ok)",
+                                             "store_id in (select store_id from store_ok)"]),
+        "patron": ("customer_id", None, ["store_id is not null", "first_name is not null",
+                                         "last_name is not null", "activebool is not null",
+                                         "create_date is not null",
+                                         "store_id in (select store_id from store_ok)"]),
+        "rental": ("rental_id", "rental_date, inventory_id, customer_id",
+                   ["(inventory_id is null or inventory_id in (select inventory_id from inventory_ok))",
+                    "(customer_id is null or customer_id in (select customer_id from patron_ok))",
+                    "(staff_id is null or staff_id in (select staff_id from staff_ok))"]),
+        "payment": ("payment_date, payment_id", None,
+                    ["(customer_id is null or customer_id in (select customer_id from patron_ok))",
+                     "(staff_id is null or staff_id in (select staff_id from staff_ok))",
+                     "(rental_id is null or rental_id in (select rental_id from rental_ok))"]),
+    }
+    ctes, counts = [], []
+    for table, (primary, unique, conditions) in spec.items():
+        windows = f"count(*) over (partition by {primary}) as _h1"
+        keep = ["_h1 = 1"] + [f"{c.strip()} is not null" for c in primary.split(",")]
+        if unique:
+            windows += f", count(*) over (partition by {unique}) as _h2"
+            keep.append("(" + " or ".join(f"{c.strip()} is null" for c in unique.split(",")) + " or _h2 = 1)")
+        ctes.append(f"{table}_d as (select distinct * from {table})")
+        ctes.append(f"{table}_k as (select *, {windows} from {table}_d)")
+        ctes.append(f"{table}_ok as (select * from {table}_k where {' and '.join(keep + conditions)})")
+        counts.append(f"select '{table}' as tbl, (select count(*) from {table}) as rows_read, "
+                      f"(select count(*) from {table}_ok) as rows_written, "
+                      f"(select count(*) from {table}_d) - (select count(*) from {table}_ok) as rows_rejected")
+    return "with " + ",\n".join(ctes) + "\n" + "\nunion all\n".join(counts)
+
+
+RENTAL_CATALOG_LOAD_SQL = _catalog_sql()

@@ -40,3 +40,11 @@ def test_catalog_load_counts_add_up(spark, sf_small, scratch):
     assert months >= 7
     again = {r.tbl: tuple(r) for r in loads.load_rental_catalog(spark, sources, scratch).collect()}
     assert again == {k: tuple(v) for k, v in counts.items()}
+
+
+def test_catalog_load_counts_match_sql(spark, sf_mid, scratch):
+    from rentlens.schemas import LOAD_ORDER
+    from rentlens.sources.tables import table_path
+    from tests.oracle import assert_same
+    sources = {n: table_path(sf_mid, n) for n in LOAD_ORDER}
+    assert_same(loads.load_rental_catalog(spark, sources, scratch), sf_mid, loads.RENTAL_CATALOG_LOAD_SQL)
