@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rentlens.llm import tokens
+from rentlens.llm import mixing, pii, secret_scan, tokens
 from rentlens.llm.bpe import read_definition
+from rentlens.session import job_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +29,35 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_definition("piece_bpe_32k.model"), budget=4096)
     return counted.select("doc_id", "n_bytes", "n_tokens",
                           (F.col("n_tokens") > 4096).alias("over_limit"), "chars_in_budget")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all documents to 150% of their words, sources weighing 5, 2, 1 in turn, at most twice each."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def _span_report(kinds: tuple[str, ...], findings: str = "findings") -> list[Column]:
+    """Counts of the named kinds, a digest of their spans, and the spans of all kinds as text."""
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(findings, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    named = F.filter(findings, lambda s: s["kind"].isin(*kinds))
+    return [*map(count, kinds), F.sha2(written(named), 256).alias("base_sha256"), written(F.col(findings)).alias("spans")]
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, scanning each distinct text once, with a new ledger."""
+    docs = _table(spark, tables_dir, "documents")
+    found = secret_scan.find_secrets(spark, docs, job_dir(spark, "secret-ledger"))
+    return found.select("doc_id", *_span_report(("assign", "access", "hex")))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    found = pii.find_personal_data(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", *_span_report(("email", "ip", "card", "phone")), "findings")
