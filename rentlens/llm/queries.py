@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rentlens.llm import mixing, pii, secret_scan, tokens
+from rentlens.llm import exact_dedup, mixing, pii, secret_scan, tokens
 from rentlens.llm.bpe import read_definition
 from rentlens.session import job_dir
 
@@ -61,3 +61,11 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     found = pii.find_personal_data(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", *_span_report(("email", "ip", "card", "phone")), "findings")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat another's text, and which copy stays."""
+    docs = _table(spark, tables_dir, "documents")
+    hashed = docs.withColumn("text_sha256", F.sha2(exact_dedup.ascii_lower("text"), 256))
+    return exact_dedup.exact_duplicates(hashed, keep=("text_sha256",)).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
