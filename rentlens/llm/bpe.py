@@ -23,7 +23,8 @@ import numpy as np
 import regex
 from sentencepiece import SentencePieceProcessor
 
-CACHED_PIECES = 1 << 19
+#: Results kept by each worker; about 200 bytes each.
+CACHED_PIECES = 1 << 18
 #: How the sentencepiece format writes a space.
 SPACE = "\u2581"
 #: Where a byte-level tokenizer cuts a text before merging.
@@ -70,7 +71,7 @@ class PrefixTable:
         for token in reachable:
             self.matches.add_word(tokens[token], token)
         self.matches.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
 
     def _fit(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge of a rank below `before` joins the two tokens across their border.
@@ -93,7 +94,7 @@ class PrefixTable:
                 start = end - length[token]
                 before = last[start] if start >= 0 else None
                 if before is not None:
-                    pair = (before, token)
+                    pair = before << 32 | token
                     good = fits.get(pair)
                     if good is None:
                         if len(fits) >= CACHED_PIECES:
@@ -121,8 +122,8 @@ class _Pieces(dict):
         return found
 
 
-class ByteLevelBpe:
-    """Encode and decode with a byte-level vocabulary in the JSON format of public tokenizers."""
+class ByteLevelVocabulary:
+    """The ids and bytes of a byte-level vocabulary in the JSON format of public tokenizers."""
 
     def __init__(self, definition: bytes):
         spec = json.loads(definition)
@@ -130,14 +131,27 @@ class ByteLevelBpe:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in set(plain)]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        vocab = spec["model"]["vocab"]
-        tokens = {i: bytes(byte_of[c] for c in text).decode("latin-1")
-                  for text, i in vocab.items() if all(c in byte_of for c in text)}
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.table = PrefixTable(tokens, {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)})
+        self.ids = spec["model"]["vocab"]
+        self.merges = spec["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of = {i: text.encode("latin-1") for i, text in tokens.items()}
+        self.bytes_of = {i: bytes(byte_of[c] for c in text) for text, i in self.ids.items()
+                         if all(c in byte_of for c in text)}
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
+
+    def decode(self, ids: bytes) -> str:
+        """The text of packed ids; bytes that form no character become U+FFFD."""
+        return b"".join(map(self.bytes_of.__getitem__, unpack(ids))).decode("utf-8", "replace")
+
+
+class ByteLevelBpe:
+    """Encode with a byte-level vocabulary."""
+
+    def __init__(self, vocabulary: ByteLevelVocabulary):
+        ids, self.special = vocabulary.ids, vocabulary.special
+        tokens = {i: data.decode("latin-1") for i, data in vocabulary.bytes_of.items()
+                  if i not in self.special.values()}
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in vocabulary.merges)
+        self.table = PrefixTable(tokens, {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)})
         self.special_cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.cuts = regex.compile(BYTE_LEVEL_CUTS)
         # A single space between other characters always starts a new piece.
@@ -170,10 +184,6 @@ class ByteLevelBpe:
                 out += [self._encode_word(first), *map(self.later_words.__getitem__, later)]
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> str:
-        """The text of packed ids; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, unpack(ids))).decode("utf-8", "replace")
-
 
 class SentencePieceBpe:
     """Token counts under a BPE model of the sentencepiece format, for a text and all its prefixes.

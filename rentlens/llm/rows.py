@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+#: Rows whose results a task holds at a time.
+ROWS_AT_ONCE = 500
+
 
 def map_texts(docs: DataFrame, function: Callable[[Iterable[str]], Iterator[tuple]], schema: str,
               id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -25,7 +28,8 @@ def map_texts(docs: DataFrame, function: Callable[[Iterable[str]], Iterator[tupl
     arrow = to_arrow_schema(result)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches
+                      for start in range(0, whole.num_rows, ROWS_AT_ONCE)):
             rows = list(function(value.as_py() for value in batch.column(len(named))))
             columns = list(zip(*rows)) if rows else [()] * len(added)
             made = [pa.array(column, arrow.field(len(named) + i).type) for i, column in enumerate(columns)]

@@ -11,18 +11,24 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
-from rentlens.llm.bpe import ByteLevelBpe, SentencePieceBpe
+from rentlens.llm.bpe import ByteLevelBpe, ByteLevelVocabulary, SentencePieceBpe
 from rentlens.llm.rows import map_texts
 
 
 @lru_cache(maxsize=2)
-def _byte_level(definition: bytes) -> ByteLevelBpe:
+def _encoder(definition: bytes) -> ByteLevelBpe:
     """Built once per worker process."""
-    return ByteLevelBpe(definition)
+    return ByteLevelBpe(ByteLevelVocabulary(definition))
 
 
 @lru_cache(maxsize=2)
-def _sentence_piece(model: bytes) -> SentencePieceBpe:
+def _vocabulary(definition: bytes) -> ByteLevelVocabulary:
+    """Built once per worker process."""
+    return ByteLevelVocabulary(definition)
+
+
+@lru_cache(maxsize=2)
+def _counter(model: bytes) -> SentencePieceBpe:
     """Built once per worker process."""
     return SentencePieceBpe(model)
 
@@ -36,9 +42,9 @@ def encode_texts(docs: DataFrame, definition: bytes, id_col: str = "doc_id",
     encoded each; other columns are ignored.
     """
     def run(texts: Iterable[str]) -> Iterator[tuple]:
-        codec = _byte_level(definition)
+        encoder = _encoder(definition)
         for text in texts:
-            ids = codec.encode(text)
+            ids = encoder.encode(text)
             yield len(ids) // 4, ids
 
     return map_texts(docs, run, "n_tokens long, ids binary", id_col, text_col)
@@ -51,9 +57,9 @@ def decode_ids(encoded: DataFrame, definition: bytes, id_col: str = "doc_id",
     Special tokens stay in the text. The columns in keep are passed on.
     """
     def run(rows: Iterable[bytes]) -> Iterator[tuple]:
-        codec = _byte_level(definition)
+        vocabulary = _vocabulary(definition)
         for ids in rows:
-            yield (codec.decode(ids),)
+            yield (vocabulary.decode(ids),)
 
     return map_texts(encoded, run, "text string", id_col, ids_col, keep)
 
@@ -67,7 +73,7 @@ def count_tokens(docs: DataFrame, model: bytes, budget: int, id_col: str = "doc_
     `budget` tokens, read from the prefix counts. NULL and empty texts have no tokens.
     """
     def run(texts: Iterable[str]) -> Iterator[tuple]:
-        counter = _sentence_piece(model)
+        counter = _counter(model)
         for text in texts:
             tokens = counter.count(text)
             fitting = len(text) if tokens <= budget else counter.longest_prefix(text, budget)

@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rentlens.llm import tokens
-from rentlens.llm.bpe import ByteLevelBpe, SentencePieceBpe, read_definition
+from rentlens.llm.bpe import ByteLevelBpe, ByteLevelVocabulary, SentencePieceBpe, read_definition
 
 PARTS = ["a", "b", "e", "th", " ", "  ", "\n", "\t", "'s", "'ll", "é", "ß", "中", "🙂", "1", "23", "!!",
          "..", "<|endoftext|>", "</s>", " ", "　", "\x00", "▁", "\x85", "A", "aaaa", "----",
@@ -24,12 +24,13 @@ def random_texts(count):
 
 
 def test_ids_and_text_match_the_library():
-    codec, library = ByteLevelBpe(BYTE_LEVEL), Tokenizer.from_str(BYTE_LEVEL.decode())
+    vocabulary, library = ByteLevelVocabulary(BYTE_LEVEL), Tokenizer.from_str(BYTE_LEVEL.decode())
+    encoder = ByteLevelBpe(vocabulary)
     for text in random_texts(4000):
         expected = library.encode(text, add_special_tokens=False).ids
-        ids = codec.encode(text)
+        ids = encoder.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == expected
-        assert codec.decode(ids) == library.decode(expected, skip_special_tokens=False)
+        assert vocabulary.decode(ids) == library.decode(expected, skip_special_tokens=False)
 
 
 def test_counts_of_all_prefixes_match_the_library():
