@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rentlens.llm import exact_dedup, mixing, pii, secret_scan, tokens
+from rentlens.llm import exact_dedup, jaccard_join, mixing, pii, secret_scan, tokens
 from rentlens.llm.bpe import read_definition
 from rentlens.session import job_dir
 
@@ -69,3 +69,8 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     hashed = docs.withColumn("text_sha256", F.sha2(exact_dedup.ascii_lower("text"), 256))
     return exact_dedup.exact_duplicates(hashed, keep=("text_sha256",)).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links, at a similarity of 0.8."""
+    return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))
