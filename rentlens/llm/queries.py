@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rentlens.llm import exact_dedup, jaccard_join, mixing, pii, secret_scan, tokens
+from rentlens.llm import (exact_dedup, jaccard_join, mixing, pii, quality_classifier, quality_rules,
+                          secret_scan, tokens)
 from rentlens.llm.bpe import read_definition
 from rentlens.session import job_dir
 
@@ -74,3 +75,28 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links, at a similarity of 0.8."""
     return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def held_out() -> Column:
+    """Whether a document's label is set aside to test classifiers: a quarter of them, by id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def learn_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality_classifier.QualityModel:
+    """A quality model learned from the labels that are not held out."""
+    return quality_classifier.train(docs, _table(spark, tables_dir, "labels").where(~held_out()))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance of good quality."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = quality_classifier.score_quality(docs, learn_quality(spark, docs, tables_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's statistics and whether it is kept as normal for its language and source."""
+    return quality_rules.judge_quality(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "distance")

@@ -54,7 +54,7 @@ def scan_new_blobs(spark: SparkSession, versions: DataFrame, ledger_dir: str,
     """Scan the blobs that the ledger lacks under this rules version and add them to it.
 
     A repeated text is scanned once. If the job stops early, nothing is added, and the next
-    run scans the same blobs.
+    run scans the same blobs. One run at a time may write to a ledger.
     """
     known = read_ledger(spark, ledger_dir).where(F.col("rules_version") == rules_version)
     texts = with_blob_id(versions.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")))
@@ -77,7 +77,6 @@ def find_secrets(spark: SparkSession, versions: DataFrame, ledger_dir: str, path
     known = read_ledger(spark, ledger_dir).where(
         (F.col("rules_version") == rules_version) & (F.size("findings") > 0))
     paths = with_blob_id(versions.select(*path_cols, F.col(text_col).alias("__text")), "__text").drop("__text")
-    # Concurrent runs may both have scanned a blob, with the same findings.
-    joined = paths.join(known.select("blob_id", "findings").dropDuplicates(["blob_id"]), "blob_id", "left")
+    joined = paths.join(known.select("blob_id", "findings"), "blob_id", "left")
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     return joined.select(*path_cols, "blob_id", F.coalesce("findings", none).alias("findings"))
