@@ -76,21 +76,27 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = map_texts(docs, lambda texts: hashed(texts, False), schema, id_col, text_col, keep).checkpoint()
 
     def grouped(table: DataFrame, by: list[str]) -> DataFrame:
-        return table.groupBy(by).agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        # Written out, so that the joins below may split the rows of a large group.
+        return table.groupBy(by).agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")).checkpoint()
 
-    def result(table: DataFrame, by: list[str]) -> DataFrame:
-        return table.join(grouped(table, by), by).select(
+    def result(table: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
+        return table.join(groups, by).select(
             id_col, *keep, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"))
 
-    repeated = grouped(rows, key).where("group_size > 1").select(key)
-    texts = map_texts(docs, lambda texts: hashed(texts, True), schema + ", data binary", id_col, text_col, keep)
+    groups = grouped(rows, key)
+    repeated = groups.where("group_size > 1").select(key)
+    texts = map_texts(docs, lambda texts: hashed(texts, True), schema + ", data binary", id_col, text_col)
     starts = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(COMPARED_CHUNK))
-    chunks = texts.join(repeated, key).select(*key, "data", F.explode(starts).alias("start")).select(
-        *key, "start", F.substring("data", F.col("start").cast("int") + 1, F.lit(COMPARED_CHUNK)).alias("chunk"))
-    differing = (chunks.groupBy(*key, "start").agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
-                 .where(F.col("least") != F.col("greatest")).select(key).distinct().checkpoint())
+    chunks = texts.join(repeated, key).withColumn("start", F.explode(starts)).select(
+        F.struct(*key, "start").alias("place"),
+        F.substring("data", F.col("start").cast("int") + 1, F.lit(COMPARED_CHUNK)).alias("chunk"))
+    differing = (chunks.groupBy("place").agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
+                 .where(F.col("least") != F.col("greatest")).select("place.n_bytes", "place.fingerprint")
+                 .distinct().checkpoint())
     if differing.isEmpty():
-        return result(rows, key)
+        return result(rows, groups, key)
     # Different texts share a fingerprint: group those by the texts themselves.
-    return result(rows.join(differing, key, "left_anti"), key).unionByName(
-        result(texts.join(differing, key), [*key, "data"]))
+    texts = map_texts(docs, lambda texts: hashed(texts, True), schema + ", data binary", id_col, text_col, keep)
+    mixed, by_text = texts.join(differing, key), [*key, "data"]
+    return result(rows.join(differing, key, "left_anti"), groups, key).unionByName(
+        result(mixed, grouped(mixed, by_text), by_text))
