@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rentlens.llm import (exact_dedup, jaccard_join, mixing, pii, quality_classifier, quality_rules,
-                          secret_scan, tokens)
+from rentlens.llm import (exact_dedup, html_text, jaccard_join, mixing, pii, quality_classifier,
+                          quality_rules, secret_scan, tokens)
 from rentlens.llm.bpe import read_definition
 from rentlens.session import job_dir
 
@@ -100,3 +100,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge_quality(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "distance")
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages"), keep=("url",))
