@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from itertools import accumulate
 
 import ahocorasick
@@ -23,7 +24,7 @@ import numpy as np
 import regex
 from sentencepiece import SentencePieceProcessor
 
-#: Results kept by each worker; about 200 bytes each.
+#: Twice as many results are kept by each worker, of about 200 bytes each.
 CACHED_PIECES = 1 << 18
 #: How the sentencepiece format writes a space.
 SPACE = "\u2581"
@@ -33,7 +34,7 @@ BYTE_LEVEL_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 def pack(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def unpack(ids: bytes) -> list[int]:
@@ -50,7 +51,6 @@ class PrefixTable:
 
     def __init__(self, tokens: dict[int, str], merges: dict[tuple[int, int], int]):
         self.merges = merges
-        self.length = {token: len(text) for token, text in tokens.items()}
         ids = {text: token for token, text in tokens.items()}
         # For each token, what stood at its right (left) edge while it was being merged, and
         # the rank of the merge that ended it.
@@ -69,7 +69,7 @@ class PrefixTable:
                     break
         self.matches = ahocorasick.Automaton()
         for token in reachable:
-            self.matches.add_word(tokens[token], token)
+            self.matches.add_word(tokens[token], (token, len(tokens[token])))
         self.matches.make_automaton()
         self.fits: dict[int, bool] = {}
 
@@ -85,38 +85,43 @@ class PrefixTable:
                     return False
         return True
 
-    def last_tokens(self, piece: str) -> list[int | None]:
-        """For each prefix from length 1, its last token; None where the last character is in no token."""
-        last: list[int | None] = [None] * len(piece)
-        fits, length = self.fits, self.length
-        for end, token in self.matches.iter(piece):
+    def last_tokens(self, piece: str) -> list[tuple[int, int] | None]:
+        """For each prefix from length 1, its last token and that token's length.
+
+        None where the last character is in no token."""
+        last: list[tuple[int, int] | None] = [None] * len(piece)
+        fits = self.fits
+        for end, match in self.matches.iter(piece):
             if last[end] is None:
-                start = end - length[token]
-                before = last[start] if start >= 0 else None
+                token, size = match
+                before = last[end - size] if size <= end else None
                 if before is not None:
-                    pair = before << 32 | token
+                    pair = before[0] << 32 | token
                     good = fits.get(pair)
                     if good is None:
                         if len(fits) >= CACHED_PIECES:
                             fits.clear()
-                        good = fits[pair] = self._fit(before, token)
+                        good = fits[pair] = self._fit(before[0], token)
                     if not good:
                         continue
-                last[end] = token
+                last[end] = match
         return last
 
 
 class _Pieces(dict):
-    """Results by piece, computed when missing; emptied when it holds too many."""
+    """Results by piece, computed when missing. When it is full, pieces not used again are dropped."""
 
     def __init__(self, compute):
         super().__init__()
-        self.compute = compute
+        self.compute, self.earlier = compute, {}
 
     def __missing__(self, piece):
         if len(self) >= CACHED_PIECES:
+            self.earlier = dict(self)
             self.clear()
-        found = self.compute(piece)
+        found = self.earlier.get(piece)
+        if found is None:
+            found = self.compute(piece)
         if len(piece) < 100:
             self[piece] = found
         return found
@@ -162,11 +167,13 @@ class ByteLevelBpe:
     def _encode_word(self, text: str) -> bytes:
         ids = []
         for piece in self.cuts.findall(text):
-            piece = piece.encode().decode("latin-1")
+            if not piece.isascii():
+                piece = piece.encode().decode("latin-1")
             last, at, found = self.table.last_tokens(piece), len(piece) - 1, []
             while at >= 0:
-                found.append(last[at])
-                at -= self.table.length[last[at]]
+                token, size = last[at]
+                found.append(token)
+                at -= size
             ids.extend(reversed(found))
         return pack(ids)
 
@@ -210,11 +217,11 @@ class SentencePieceBpe:
     def _prefixes(self, word: str) -> list[int]:
         """The number of tokens of each prefix of a word, from length 0."""
         counts = [0]
-        for end, token in enumerate(self.table.last_tokens(word)):
-            if token is None:
+        for end, match in enumerate(self.table.last_tokens(word)):
+            if match is None:
                 counts.append(counts[-1] + len(word[end].encode()))
             else:
-                counts.append(counts[end + 1 - self.table.length[token]] + 1)
+                counts.append(counts[end + 1 - match[1]] + 1)
         return counts
 
     def count(self, text: str) -> int:
