@@ -41,8 +41,9 @@ def _hang_on_least(links: DataFrame, through_larger: bool) -> DataFrame:
             links.select("high", "low"))
     else:
         around = links.select(F.col("high").alias("node"), F.col("low").alias("near"))
+    # Written out, so that the join may split the neighbours of a node that has very many.
     least = around.groupBy("node").agg(F.min("near").alias("least")).select(
-        "node", F.least("node", "least").alias("least"))
+        "node", F.least("node", "least").alias("least")).checkpoint()
     moved = around.where(F.col("near") > F.col("node")) if through_larger else around
     found = moved.join(least, "node").select(F.col("near").alias("high"), F.col("least").alias("low"))
     if not through_larger:

@@ -139,7 +139,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min(id_col).alias("sample_id"), F.count(F.lit(1)).alias("copies"),
         F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")).checkpoint()
     banded = sets.select("set_key", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("set_key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # What describes a band or a group is written out, so that joins may split those of many rows.
+    shared = banded.groupBy("band").agg(F.min("set_key").alias("first"), F.count(F.lit(1)).alias("n")).where(
+        "n > 1").checkpoint()
     candidates = banded.join(shared, "band").where("set_key != first").select("set_key", "first")
     groups = connected_components(candidates, "set_key", "first").withColumnsRenamed(
         {"node": "set_key", "component": "group"})
@@ -150,7 +152,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = (sets.select("set_key", "sample_id", "copies").join(classes, "set_key", "left")
               .join(links, "set_key", "left")
               .withColumn("component", F.coalesce("component", "set_key")))
-    named = placed.groupBy("component").agg(F.min("sample_id").alias("class_id"))
+    named = placed.groupBy("component").agg(F.min("sample_id").alias("class_id")).checkpoint()
     placed = placed.join(named, "component").select(
         "set_key", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return rows.select(id_col, "set_key").join(placed, "set_key", "left").select(
@@ -167,7 +169,7 @@ def _compare_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame, id_col:
     """Compare the sets of each group: (set_key, links, first), one row per set and pair of blocks."""
     members = sets.join(groups, "set_key")
     blocks = members.groupBy("group").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")).checkpoint()
     members = members.join(blocks, "group").select(
         F.col("sample_id").alias("__id"), "group", F.col("set_key").alias("expected"), "copies", "blocks",
         F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int").alias("block"))
