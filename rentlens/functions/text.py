@@ -35,6 +35,8 @@ WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def words(text) -> Column:
-    """Lower-cased words of a text as an array (empty for NULL)."""
-    return F.coalesce(F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_PATTERN), 0),
-                      F.array().cast("array<string>"))
+    """Lower-cased words of a text as an array (empty for NULL).
+
+    Words are found first: lower-casing can add characters that are no letters."""
+    found = F.regexp_extract_all(_col(text), F.lit(WORD_PATTERN), 0)
+    return F.coalesce(F.transform(found, F.lower), F.array().cast("array<string>"))

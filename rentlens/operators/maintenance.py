@@ -105,6 +105,17 @@ def remap_keys(df: DataFrame, column: str, key_map: DataFrame, now: dt.datetime,
     return joined.select(*out)
 
 
+def require_free_keys(parent: DataFrame, key: str, key_map: DataFrame) -> None:
+    """Raise if renumbering ``parent`` through ``key_map`` would give two rows one key."""
+    require_unique(key_map, ["new_id"], "key map")
+    staying = parent.select(F.col(key).alias("new_id")).join(
+        key_map.select(F.col("old_id").alias("new_id")), "new_id", "left_anti")
+    renamed = key_map.join(parent.select(F.col(key).alias("old_id")), "old_id", "left_semi")
+    taken = renamed.join(staying, "new_id", "left_semi").limit(1).collect()
+    if taken:
+        raise ValueError(f"key map: new key {taken[0].new_id} is already in use")
+
+
 def blocked_keys(key_map: DataFrame, blockers: Iterable[tuple[DataFrame, str]]) -> DataFrame:
     """Old keys of ``key_map`` that a non-cascading reference still names."""
     blocked = None
@@ -123,11 +134,13 @@ def cascade_key_update(parent: DataFrame, key: str, key_map: DataFrame,
     ``children`` are ``(name, frame, column)`` references that cascade;
     ``blockers`` are references that do not, so any key they name is
     refused and left unchanged everywhere. Returns
-    ``(next_parent, {name: next_child}, blocked_old_keys)``.
+    ``(next_parent, {name: next_child}, blocked_old_keys)``. A key map that
+    would give two rows one key raises ``ValueError``.
     """
     require_unique(key_map, ["old_id"], "key map")
     blocked = blocked_keys(key_map, blockers)
     allowed = key_map.join(blocked, "old_id", "left_anti")
+    require_free_keys(parent, key, allowed)
     next_parent = remap_keys(parent, key, allowed, now)
     next_children = {name: remap_keys(frame, column, allowed, now)
                      for name, frame, column in children}

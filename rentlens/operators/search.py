@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.text import words
@@ -28,50 +28,60 @@ not only own same so than too very s t can will just don should now
 
 
 def text_search_vector(df: DataFrame, id_col: str, text_cols: Iterable[str],
-                       stop_words: Iterable[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+                       stop_words: Iterable[str] = ENGLISH_STOP_WORDS,
+                       lexemes: DataFrame | None = None) -> DataFrame:
     """Per row, the sorted list of ``(lexeme, positions)`` of its words.
 
     Positions are 1-based over all words of the concatenated texts, stop
-    words included; stop words themselves are left out.
-    Columns: ``id_col``, fulltext.
+    words included; stop words themselves are left out. ``lexemes`` may map
+    words to the form to store them under (``word``, ``lexeme``); other words
+    stay as they are. Columns: ``id_col``, fulltext.
     """
     text = F.concat_ws(" ", *[F.col(c) for c in text_cols])
-    exploded = df.select(id_col, F.posexplode(words(text)).alias("pos", "lexeme"))
-    kept = exploded.where(~F.col("lexeme").isin(*sorted(set(stop_words))))
-    per_lexeme = (kept.groupBy(id_col, "lexeme")
-                  .agg(F.array_sort(F.collect_list(F.col("pos") + 1)).alias("positions")))
-    vectors = (per_lexeme.groupBy(id_col)
-               .agg(F.array_sort(F.collect_list(F.struct("lexeme", "positions"))).alias("fulltext")))
-    empty = F.array().cast("array<struct<lexeme:string,positions:array<int>>>")
-    return (df.select(id_col).join(vectors, id_col, "left")
-            .select(id_col, F.coalesce(F.col("fulltext"), empty).alias("fulltext")))
+    listed = df.select(id_col, words(text).alias("_words"))
+    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))]).cast("array<string>")
+    numbered = F.filter(
+        F.transform("_words", lambda word, place: F.struct(word.alias("word"), (place + 1).alias("place"))),
+        lambda entry: ~F.array_contains(stops, entry["word"]))
+    kept = listed.select(id_col, numbered.alias("_kept"))
+    if lexemes is not None:
+        stored = (kept.select(id_col, F.inline("_kept"))
+                  .join(lexemes.select("word", "lexeme"), "word", "left")
+                  .groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct(
+                      F.coalesce("lexeme", "word").alias("word"), "place"))).alias("_stored")))
+        kept = kept.join(stored, id_col, "left").select(id_col, F.coalesce(
+            "_stored", F.filter("_kept", lambda entry: F.lit(False))).alias("_kept"))
+
+    def with_positions(lexeme: Column) -> Column:
+        own = F.filter("_kept", lambda entry: entry["word"] == lexeme)
+        return F.struct(lexeme.alias("lexeme"), F.transform(own, lambda entry: entry["place"]).alias("positions"))
+
+    distinct = F.array_sort(F.array_distinct(F.transform("_kept", lambda entry: entry["word"])))
+    return kept.select(id_col, F.transform(distinct, with_positions).alias("fulltext"))
+
+
+def _matching(df: DataFrame, id_col: str, own_words: Column, terms: Iterable[str], mode: str) -> DataFrame:
+    """Rows whose words hold all (or any) of the terms, decided row by row."""
+    if mode not in ("all", "any"):
+        raise ValueError(f"unknown search mode: {mode}")
+    # Terms are lower-cased by the same function as the words.
+    wanted = F.array_distinct(F.array(*[F.lower(F.lit(t)) for t in terms]).cast("array<string>"))
+    least = F.greatest(F.size(wanted), F.lit(1)) if mode == "all" else F.lit(1)
+    matched = F.size(F.array_intersect(own_words, wanted))
+    return df.select(id_col, matched.cast("bigint").alias("matched")).where(F.col("matched") >= least)
 
 
 def text_search(df: DataFrame, id_col: str, text_cols: Iterable[str], terms: Iterable[str],
                 mode: str = "all") -> DataFrame:
     """Rows whose texts contain all (or any) of ``terms`` as whole words.
     Columns: ``id_col``, matched (distinct terms found)."""
-    if mode not in ("all", "any"):
-        raise ValueError(f"unknown search mode: {mode}")
-    spark = SparkSession.getActiveSession() or df.sparkSession
-    terms = list(terms)
-    if not terms:
-        return df.select(id_col).limit(0).withColumn("matched", F.lit(0).cast("bigint"))
-    # The terms, lower-cased by the same function as the words, as a small
-    # frame that also carries how many distinct terms there are.
-    term_array = F.array_distinct(F.array(*[F.lower(F.lit(t)) for t in terms]))
-    wanted = spark.range(1).select(F.explode(term_array).alias("word"),
-                                   F.size(term_array).alias("n_terms"))
     text = F.concat_ws(" ", *[F.col(c) for c in text_cols])
-    found = (df.select(id_col, F.explode(F.array_distinct(words(text))).alias("word"))
-             # The term list is a query parameter, so its size is known here.
-             .join(F.broadcast(wanted), "word")
-             .groupBy(id_col).agg(F.countDistinct("word").alias("matched"),
-                                  F.first("n_terms").alias("n_terms")))
-    if mode == "all":
-        found = found.where(F.col("matched") == F.col("n_terms"))
-    found = found.drop("n_terms")
-    return found
+    return _matching(df, id_col, words(text), terms, mode)
+
+
+def search_vectors(vectors: DataFrame, id_col: str, terms: Iterable[str], mode: str = "all") -> DataFrame:
+    """As :func:`text_search`, over stored term vectors, without reading the texts again."""
+    return _matching(vectors, id_col, F.transform("fulltext", lambda entry: entry["lexeme"]), terms, mode)
 
 
 FILM_TEXT_SEARCH_SQL_TEMPLATE = """

@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.functions.dates import birthday_is_bad
-from rentlens.schemas import COLUMN_RULES, KEYS, REFERENCES, Key, Reference, Rule, first_column
+from rentlens.functions.dates import birthday_is_bad, ntz
+from rentlens.schemas import COLUMN_RULES, KEYS, PAYMENT_RANGE, REFERENCES, Key, Reference, Rule, first_column
 
 
 def _union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -63,23 +63,37 @@ def unknown_values(child: DataFrame, column: str, parent: DataFrame, parent_colu
     return values.join(parents, "value", "left_anti")
 
 
+def _references_of(child: DataFrame, table: str, references: list[Reference]) -> DataFrame:
+    """Every non-NULL reference of every row, from one scan. Columns: row_id, col, value."""
+    row_id = F.col(first_column(table)).cast("bigint").alias("row_id")
+    named = F.array(*[F.struct(F.lit(r.column).alias("col"), F.col(r.column).cast("bigint").alias("value"))
+                      for r in references])
+    return child.select(row_id, F.inline(named)).where(F.col("value").isNotNull())
+
+
 def orphan_reference_report(t: Mapping[str, DataFrame],
                             references: Iterable[Reference] = REFERENCES) -> DataFrame:
     """Child rows whose non-NULL reference names no parent row.
-    Columns: tbl, col, row_id, value."""
+    Columns: tbl, col, row_id, value.
+
+    A child table is read once for the distinct values of all its references
+    and once for the rows that hold an unknown one.
+    """
+    references = list(references)
     parts = []
-    for ref in references:
-        unknown = unknown_values(t[ref.table], ref.column, t[ref.parent], ref.parent_column)
-        child = t[ref.table].select(F.col(first_column(ref.table)).cast("bigint").alias("row_id"),
-                                    F.col(ref.column).cast("bigint").alias("value"))
-        parts.append(child.join(unknown, "value", "left_semi")
-                     .select(F.lit(ref.table).alias("tbl"), F.lit(ref.column).alias("col"),
-                             "row_id", "value"))
+    for table in dict.fromkeys(r.table for r in references):
+        own = [r for r in references if r.table == table]
+        rows = _references_of(t[table], table, own)
+        known = _union_all(t[r.parent].select(F.lit(r.column).alias("col"),
+                                              F.col(r.parent_column).cast("bigint").alias("value")) for r in own)
+        unknown = rows.select("col", "value").distinct().join(known, ["col", "value"], "left_anti")
+        parts.append(rows.join(unknown, ["col", "value"], "left_semi")
+                     .select(F.lit(table).alias("tbl"), "col", "row_id", "value"))
     return _union_all(parts).distinct()
 
 
 def rule_broken(rule: Rule) -> Column:
-    """True where a value breaks the rule; NULL breaks only ``not_null``."""
+    """True where a value breaks the rule; NULL breaks only ``not_null`` and ``time_range``."""
     c = F.col(rule.column)
     if rule.kind == "not_null":
         return c.isNull()
@@ -88,6 +102,9 @@ def rule_broken(rule: Rule) -> Column:
     if rule.kind == "year_range":
         lo, hi = rule.arg
         return c.isNotNull() & ((c < lo) | (c > hi))
+    if rule.kind == "time_range":
+        first, stop = rule.arg
+        return c.isNull() | (c < ntz(first)) | (c >= ntz(stop))
     if rule.kind == "enum":
         return c.isNotNull() & ~c.isin(*rule.arg)
     if rule.kind == "date_form":
@@ -98,11 +115,14 @@ def rule_broken(rule: Rule) -> Column:
 def column_rule_violations(t: Mapping[str, DataFrame],
                            rules: Iterable[Rule] = COLUMN_RULES) -> DataFrame:
     """Values breaking the declared column rules. Columns: tbl, row_id, col, rule."""
-    parts = [t[r.table].where(rule_broken(r))
-             .select(F.lit(r.table).alias("tbl"),
-                     F.col(first_column(r.table)).cast("bigint").alias("row_id"),
-                     F.lit(r.column).alias("col"), F.lit(r.kind).alias("rule"))
-             for r in rules]
+    rules = list(rules)
+    parts = []
+    for table in dict.fromkeys(r.table for r in rules):
+        broken = F.array_compact(F.array(*[
+            F.when(rule_broken(r), F.struct(F.lit(r.column).alias("col"), F.lit(r.kind).alias("rule")))
+            for r in table_rules(table, rules)]))
+        parts.append(t[table].select(F.lit(table).alias("tbl"),
+                                     F.col(first_column(table)).cast("bigint").alias("row_id"), F.inline(broken)))
     return _union_all(parts).distinct()
 
 
@@ -139,29 +159,43 @@ def conflicting_key_versions(t: Mapping[str, DataFrame],
     return _union_all(parts)
 
 
+def _held_more_than_once(rows: DataFrame, columns: list[str], flag: str) -> DataFrame:
+    """``rows`` with ``flag``: whether another row holds the same values; NULL when any is NULL.
+
+    Only the values held more than once are joined back, so rows are not
+    gathered by key. Rows with a NULL match nothing and are spread by their
+    content.
+    """
+    has_null = F.greatest(*[F.col(c).isNull() for c in columns], F.lit(False))
+    repeated = (rows.where(~has_null).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(*columns, F.lit(0).cast("bigint").alias("_spread"),
+                                               F.lit(True).alias(flag)))
+    spread = F.when(has_null, F.xxhash64(*rows.columns)).otherwise(F.lit(0))
+    return rows.withColumn("_spread", spread).join(repeated, [*columns, "_spread"], "left").select(
+        *rows.columns, flag)
+
+
 def check_rows(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable[Rule],
-          references: Iterable[Reference], parents: Mapping[str, DataFrame]) -> DataFrame:
+               references: Iterable[Reference], parents: Mapping[str, DataFrame],
+               unreadable: str | None = None) -> DataFrame:
     """Distinct rows of ``table`` with a ``reasons`` array of broken rules.
 
     A key is broken when another distinct row holds the same values; a
     reference when its non-NULL value names no row of the given parent.
+    ``unreadable`` names a column listing the row's values that failed to
+    convert; each becomes a reason, and the column is dropped.
     """
-    keys = list(keys)
     # Copies collapse map-side before any shuffle, so a row repeated a
     # billion times costs one row per task.
     d = rows.dropDuplicates()
     checks: list[Column] = []
     for key in keys:
         cols = list(key.columns)
-        has_null = F.lit(False)
-        for c in cols:
-            has_null = has_null | F.col(c).isNull()
-        holders = F.count(F.lit(1)).over(Window.partitionBy(*cols))
         flag = f"_k_{len(checks)}"
-        d = d.withColumn(flag, F.when(~has_null & (holders > 1),
-                                      F.lit(f"duplicate {','.join(cols)}")))
-        checks.append(F.col(flag))
+        d = _held_more_than_once(d, cols, flag)
+        checks.append(F.when(F.col(flag), F.lit(f"duplicate {','.join(cols)}")))
         if key.primary:
+            has_null = F.greatest(*[F.col(c).isNull() for c in cols], F.lit(False))
             checks.append(F.when(has_null, F.lit(f"null {','.join(cols)}")))
     for rule in rules:
         checks.append(F.when(rule_broken(rule), F.lit(f"{rule.kind} {rule.column}")))
@@ -174,8 +208,11 @@ def check_rows(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable
         d = d.join(unknown, d[ref.column].cast("bigint") == unknown[marker], "left")
         checks.append(F.when(F.col(marker).isNotNull(), F.lit(f"unknown {ref.column}")))
     extra = [c for c in d.columns if c.startswith("_k_") or c.startswith("_p_")]
-    return (d.withColumn("reasons", F.array_compact(F.array(*checks)).cast("array<string>"))
-            .drop(*extra))
+    reasons = F.array_compact(F.array(*checks)).cast("array<string>")
+    if unreadable is not None:
+        extra.append(unreadable)
+        reasons = F.concat(F.transform(unreadable, lambda value: F.concat(F.lit("unreadable "), value)), reasons)
+    return d.withColumn("reasons", reasons).drop(*extra)
 
 
 def decisions(checked: DataFrame, table: str) -> DataFrame:
@@ -224,20 +261,24 @@ class CheckedRows:
         return rejected(self.rows)
 
 
-def check_housing_rooms(rooms: DataFrame) -> CheckedRows:
-    return CheckedRows("rooms", check_rows(rooms, "rooms", table_keys("rooms"), table_rules("rooms"), [], {}))
+def check_housing_rooms(rooms: DataFrame, unreadable: str | None = None) -> CheckedRows:
+    return CheckedRows("rooms", check_rows(rooms, "rooms", table_keys("rooms"), table_rules("rooms"), [], {},
+                                           unreadable))
 
 
-def check_housing_students(students: DataFrame, admitted_rooms: DataFrame) -> CheckedRows:
+def check_housing_students(students: DataFrame, admitted_rooms: DataFrame,
+                           unreadable: str | None = None) -> CheckedRows:
     return CheckedRows("students", check_rows(students, "students", table_keys("students"),
-                                    table_rules("students"), table_references("students"),
-                                    {"rooms": admitted_rooms}))
+                                              table_rules("students"), table_references("students"),
+                                              {"rooms": admitted_rooms}, unreadable))
 
 
 # Keys the rental load checks: payments are identified by payment_id alone.
 RENTAL_LOAD_KEYS = (Key("rental", ("rental_id",)),
                     Key("rental", ("rental_date", "inventory_id", "customer_id"), primary=False),
                     Key("payment", ("payment_id",)))
+# The payment table takes payments of January to July 2022.
+RENTAL_LOAD_RULES = (Rule("payment", "payment_date", "time_range", PAYMENT_RANGE),)
 
 
 def check_rentals(rental: DataFrame, parents: Mapping[str, DataFrame]) -> CheckedRows:
@@ -246,8 +287,9 @@ def check_rentals(rental: DataFrame, parents: Mapping[str, DataFrame]) -> Checke
 
 
 def check_payments(payment: DataFrame, parents: Mapping[str, DataFrame]) -> CheckedRows:
-    return CheckedRows("payment", check_rows(payment, "payment", table_keys("payment", RENTAL_LOAD_KEYS), [],
-                                   table_references("payment"), parents))
+    return CheckedRows("payment", check_rows(payment, "payment", table_keys("payment", RENTAL_LOAD_KEYS),
+                                              table_rules("payment", RENTAL_LOAD_RULES),
+                                              table_references("payment"), parents))
 
 
 _KEYS_SQL = [
@@ -350,7 +392,8 @@ pj as (select p.*, count(*) over (partition by payment_id) as h from p)
 select 'rental' as tbl, rental_id as id, rental_id in (select rental_id from ra) as accepted from rj
 union all
 select 'payment', payment_id,
-       h = 1 and customer_id in (select customer_id from patron)
+       h = 1 and payment_date >= timestamp '2022-01-01' and payment_date < timestamp '2022-08-01'
+       and customer_id in (select customer_id from patron)
        and staff_id in (select staff_id from staff)
        and rental_id in (select rental_id from ra) from pj
 """

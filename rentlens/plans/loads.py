@@ -3,7 +3,8 @@ column rules, write them as tables, and quarantine the rest with reasons.
 
 Parents are checked, written and read back before their children are checked,
 so a child's references are checked against the rows actually stored, and
-each stored table cuts the lineage for the next step.
+each written table cuts the lineage for the next step. Nothing becomes visible
+until every table of a load is written and checked.
 """
 
 from __future__ import annotations
@@ -19,30 +20,42 @@ from rentlens.operators.validation import CheckedRows
 from rentlens.schemas import LOAD_ORDER, schema_of
 from rentlens.session import job_dir
 from rentlens.sources import records
-from rentlens.sources.snapshots import VersionedTable
+from rentlens.sources.snapshots import StagedVersion, VersionedTable
 from rentlens.sources.tables import load_tables, table_path
 
+
 class RejectedRows(ValueError):
     """Raised when rows are rejected and quarantine is off."""
 
 
-def _store(spark: SparkSession, out_dir: str, checked: CheckedRows, quarantine: bool,
-           partition_by: tuple[str, ...] = (), prepare=None) -> DataFrame:
-    """Write checked rows once, partitioned by ``accepted``: admitted rows and
-    the quarantine (with reasons) are separate partition folders of one
-    write. Returns the admitted rows read back.
+class _Load:
+    """The tables of one load, published together at its end."""
 
-    With ``quarantine`` off, any rejected row fails the load before anything
-    is written.
-    """
-    if not quarantine and checked.rejected.limit(1).count() > 0:
-        raise RejectedRows(f"{checked.table}: rows rejected and quarantine is off")
-    rows = checked.rows.withColumn("accepted", F.size("reasons") == 0)
-    if prepare is not None:
-        rows = prepare(rows)
-    table = VersionedTable(spark, f"{out_dir}/{checked.table}", partition_by=("accepted",) + partition_by)
-    table.replace(rows)
-    return admitted_rows(spark, out_dir, checked.table)
+    def __init__(self, spark: SparkSession, out_dir: str, quarantine: bool):
+        self.spark, self.out_dir, self.quarantine = spark, out_dir, quarantine
+        self.staged: list[StagedVersion] = []
+
+    def store(self, checked: CheckedRows, partition_by: tuple[str, ...] = (), prepare=None) -> DataFrame:
+        """Write checked rows once, partitioned by ``accepted``: admitted rows and
+        the quarantine (with reasons) are separate partition folders of one
+        write. Returns the admitted rows read back.
+
+        With ``quarantine`` off, any rejected row fails the load.
+        """
+        rows = checked.rows.withColumn("accepted", F.size("reasons") == 0)
+        if prepare is not None:
+            rows = prepare(rows)
+        table = VersionedTable(self.spark, f"{self.out_dir}/{checked.table}",
+                               partition_by=("accepted",) + partition_by)
+        written = table.stage(rows)
+        if not self.quarantine and not written.read().where(~F.col("accepted")).isEmpty():
+            raise RejectedRows(f"{checked.table}: rows rejected and quarantine is off")
+        self.staged.append(written)
+        return written.read().where(F.col("accepted")).drop("accepted", "reasons")
+
+    def publish(self) -> None:
+        for written in self.staged:
+            written.publish()
 
 
 def stored_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -69,11 +82,16 @@ def _decisions(spark: SparkSession, out_dir: str, tables: list[str]) -> DataFram
 
 
 def load_housing(spark: SparkSession, students: DataFrame, rooms: DataFrame, out_dir: str,
-                 quarantine: bool = True) -> DataFrame:
+                 quarantine: bool = True, unreadable: str | None = None) -> DataFrame:
     """Validate and store rooms, then students. Returns the decisions:
-    one row per distinct input row with ``tbl, id, accepted, reasons``."""
-    stored_rooms = _store(spark, out_dir, validation.check_housing_rooms(rooms), quarantine)
-    _store(spark, out_dir, validation.check_housing_students(students, stored_rooms), quarantine)
+    one row per distinct input row with ``tbl, id, accepted, reasons``.
+
+    ``unreadable`` names a column of both that lists values which failed to convert.
+    """
+    load = _Load(spark, out_dir, quarantine)
+    stored_rooms = load.store(validation.check_housing_rooms(rooms, unreadable))
+    load.store(validation.check_housing_students(students, stored_rooms, unreadable))
+    load.publish()
     return _decisions(spark, out_dir, ["rooms", "students"])
 
 
@@ -81,9 +99,10 @@ def load_rentals(spark: SparkSession, t: Mapping[str, DataFrame], out_dir: str,
                  quarantine: bool = True) -> DataFrame:
     """Validate and store rentals, then payments against the stored rentals.
     Returns the decisions (``tbl, id, accepted, reasons``)."""
-    stored_rentals = _store(spark, out_dir, validation.check_rentals(t["rental"], t), quarantine)
-    _store(spark, out_dir, validation.check_payments(t["payment"], {**t, "rental": stored_rentals}),
-           quarantine)
+    load = _Load(spark, out_dir, quarantine)
+    stored_rentals = load.store(validation.check_rentals(t["rental"], t))
+    load.store(validation.check_payments(t["payment"], {**t, "rental": stored_rentals}))
+    load.publish()
     return _decisions(spark, out_dir, ["rental", "payment"])
 
 
@@ -99,18 +118,19 @@ def load_rental_catalog(spark: SparkSession, sources: Mapping[str, str], out_dir
 
     Returns one row per table: tbl, rows_read, rows_written, rows_rejected.
     """
+    load = _Load(spark, out_dir, quarantine)
     stored: dict[str, DataFrame] = {}
-    counts = []
     for table in LOAD_ORDER:
         raw = spark.read.schema(schema_of(table)).parquet(sources[table])
         checked = CheckedRows(table, validation.check_rows(
             raw, table, validation.table_keys(table), validation.table_rules(table),
             validation.table_references(table), stored))
         partition = ("month",) if table == "payment" else ()
-        stored[table] = _store(spark, out_dir, checked, quarantine, partition,
-                               _with_month if table == "payment" else None)
-        if table == "payment":
-            stored[table] = stored[table].drop("month")
+        stored[table] = load.store(checked, partition, _with_month if table == "payment" else None)
+    load.publish()
+    counts = []
+    for table in LOAD_ORDER:
+        raw = spark.read.schema(schema_of(table)).parquet(sources[table])
         checked_counts = stored_rows(spark, out_dir, table).groupBy(F.lit(table).alias("tbl")).agg(
             F.count(F.when(F.col("accepted"), 1)).alias("rows_written"),
             F.count(F.when(~F.col("accepted"), 1)).alias("rows_rejected"))
@@ -167,10 +187,8 @@ def run_housing_pipeline(spark: SparkSession, students_docs: str, rooms_docs: st
                                           documents=rooms_docs)
     students_raw = records.read_json_records(spark, records.string_schema(records.STUDENT_FIELDS),
                                              documents=students_docs)
-    rooms = rooms_raw.select(F.col("id").try_cast("bigint").alias("id"), "name")
-    students = students_raw.select(F.col("id").try_cast("bigint").alias("id"), "birthday", "name",
-                                   F.col("room").try_cast("bigint").alias("room"), "sex")
-    load_housing(spark, students, rooms, out_dir)
+    load_housing(spark, records.with_typed_ids(students_raw, ["id", "room"]),
+                 records.with_typed_ids(rooms_raw, ["id"]), out_dir, unreadable="unreadable")
     stored_rooms = admitted_rows(spark, out_dir, "rooms")
     stored_students = admitted_rows(spark, out_dir, "students")
     typed_students = stored_students.withColumn("birthday", records.parse_birthday("birthday"))

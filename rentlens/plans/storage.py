@@ -19,13 +19,14 @@ SALES_SCHEMA = "category string, total_sales decimal(15,2)"
 def refresh_sales_by_category(spark: SparkSession, t, path: str) -> DataFrame:
     """Recompute per-category sales and make them the stored table's whole
     content, replacing earlier content atomically; returns the stored table.
+    A category that occurs twice fails the refresh and leaves the table as it was.
     """
     sales = revenue.sales_by_film_category(t)
     table = VersionedTable(spark, path, schema=SALES_SCHEMA)
-    table.replace(sales)
-    stored = table.read()
-    require_unique(stored, ["category"], "stored sales by category")
-    return stored.orderBy(F.col("total_sales").desc(), F.col("category"))
+    written = table.stage(sales)
+    require_unique(written.read(), ["category"], "sales by category")
+    written.publish()
+    return table.read().orderBy(F.col("total_sales").desc(), F.col("category"))
 
 
 def rental_by_category_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

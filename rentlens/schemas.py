@@ -6,6 +6,7 @@ plain data and enforced by the validation and maintenance jobs.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
@@ -98,12 +99,14 @@ REFERENCES = (
 class Rule:
     table: str
     column: str
-    kind: str          # not_null, max_length, year_range, enum, date_form
+    kind: str          # not_null, max_length, year_range, time_range, enum, date_form
     arg: object = None
 
 
 MPAA_RATINGS = ("G", "PG", "PG-13", "R", "NC-17")
 YEAR_RANGE = (1901, 2155)
+# Payments the payment table accepts, as [first, stop).
+PAYMENT_RANGE = (dt.date(2022, 1, 1), dt.date(2022, 8, 1))
 
 COLUMN_RULES = (
     *(Rule("film", c, "not_null") for c in

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions.dates import ntz
+from rentlens.schemas import PAYMENT_RANGE
 from rentlens.sources.snapshots import VersionedTable
 
 PAYMENT_COLUMNS = ("payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date")
 STORED_SCHEMA = ("payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, "
                  "amount decimal(5,2), payment_date timestamp_ntz, month date")
 # Months the payment table accepts: January to July 2022, as [first, stop).
-FIRST_MONTH = dt.date(2022, 1, 1)
-STOP_MONTH = dt.date(2022, 8, 1)
+FIRST_MONTH, STOP_MONTH = PAYMENT_RANGE
 
 
 def _in_range(first: dt.date, stop: dt.date) -> Column:
@@ -59,6 +59,14 @@ def partition_payments_by_month(spark: SparkSession, payments: DataFrame, table_
     return payment_table(spark, table_path).read()
 
 
+def _stored_around(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored payments that a batch may repeat: those of its months (at most
+    seven folders) and its range of payment ids."""
+    months, low, high = batch.agg(F.collect_set("month"), F.min("payment_id"), F.max("payment_id")).first()
+    near = F.col("payment_id").between(low, high) | F.col("payment_id").isNull()
+    return stored.where(F.col("month").isin(months) & near)
+
+
 def append_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: str,
                          table_path: str, rejected_path: str) -> bool:
     """Append one batch exactly once.
@@ -72,12 +80,8 @@ def append_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: str,
         return False
     accepted, rejected = route_by_month(batch)
     if table.exists():
-        stored = table.read()
-        # Equal rows share their month, the stored table's partition column,
-        # so only the months the batch touches need to be read.
-        same = [accepted["month"] == stored["month"]] + [
-            accepted[c].eqNullSafe(stored[c]) for c in PAYMENT_COLUMNS]
-        accepted = accepted.join(stored, same, "left_anti")
+        stored = _stored_around(table.read(), accepted)
+        accepted = accepted.join(stored, [accepted[c].eqNullSafe(stored[c]) for c in PAYMENT_COLUMNS], "left_anti")
     rejected_table(spark, rejected_path).append(rejected, batch_id)
     return table.append(accepted, batch_id)
 

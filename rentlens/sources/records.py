@@ -7,7 +7,7 @@ the whole file unreadable. Malformed JSON fails the read.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -99,15 +99,27 @@ def normalize_room_records(raw: DataFrame) -> DataFrame:
                        (F.col("id").isNotNull() & id_.isNull()).alias("bad"))
 
 
+def with_typed_ids(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Records with ``columns`` as bigint, and ``unreadable``: each non-empty
+    value of them that is no whole number, as ``<column>: <value>``."""
+    failed = [F.when(_failed(c, F.col(c).try_cast("bigint")), F.concat(F.lit(f"{c}: "), F.col(c))) for c in columns]
+    return raw.withColumn("unreadable", F.array_compact(F.array(*failed))).withColumns(
+        {c: F.col(c).try_cast("bigint") for c in columns})
+
+
 JSON_LAYOUTS = ("lines", "array")
 
 
-def _array_files(it):
-    """One JSON array per partition, from rows already rendered as JSON."""
-    parts = []
-    for batch in it:
-        parts.extend(batch["j"].tolist())
-    yield pd.DataFrame({"value": ["[" + ",\n".join(parts) + "]"]})
+def _array_lines(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lines of one JSON array, from rows already rendered as JSON."""
+    start = "["
+    for batch in batches:
+        if len(batch):
+            lines = ("," + batch["j"]).tolist()
+            lines[0] = start + lines[0][1:] if start else lines[0]
+            start = ""
+            yield pd.DataFrame({"value": lines})
+    yield pd.DataFrame({"value": [start + "]"]})
 
 
 def write_json_report(df: DataFrame, path: str, field_names: Sequence[str] | None = None,
@@ -115,7 +127,7 @@ def write_json_report(df: DataFrame, path: str, field_names: Sequence[str] | Non
     """Write report rows as JSON records with NULL fields kept.
 
     ``field_names`` rename the columns by position. ``lines`` writes JSON
-    Lines; ``array`` writes each partition as one JSON array of objects.
+    Lines; ``array`` writes each partition as one JSON array of objects, a line per object.
     Any other layout raises ``ValueError``.
     """
     if layout not in JSON_LAYOUTS:
@@ -126,7 +138,7 @@ def write_json_report(df: DataFrame, path: str, field_names: Sequence[str] | Non
         df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
         return
     rendered = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j"))
-    rendered.mapInPandas(_array_files, "value string").write.mode("errorifexists").text(path)
+    rendered.mapInPandas(_array_lines, "value string").write.mode("errorifexists").text(path)
 
 
 def read_json_report(spark: SparkSession, path: str, schema: StructType | str,

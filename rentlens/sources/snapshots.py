@@ -100,6 +100,12 @@ class VersionedTable:
         writer.save(data_path)
         return seq, data_path
 
+    def stage(self, df: DataFrame) -> StagedVersion:
+        """Write ``df`` without making it visible, so that it can be checked,
+        or published together with other tables."""
+        seq, data_path = self._write_data(df)
+        return StagedVersion(self, seq, data_path, df.schema)
+
     def replace(self, df: DataFrame, batch_id: str | None = None) -> str | None:
         """Make ``df`` the table's whole content. With a ``batch_id`` that
         was already committed, nothing is written and None is returned."""
@@ -127,21 +133,37 @@ class VersionedTable:
             if not self.schema:
                 raise FileNotFoundError(f"no committed data in {self.path}")
             return self.spark.createDataFrame([], self.schema)
-        # Only the live version folders are listed; the data root is the base
+        # The schema recorded at write time: no inference over the files,
+        # and partition columns keep their types.
+        latest = next(c for c in reversed(self._commits()) if c.seq == versions[-1])
+        return self._read_versions(versions, StructType.fromJson(json.loads(latest.data_schema)))
+
+    def _read_versions(self, versions: list[str], written: StructType) -> DataFrame:
+        # Only these version folders are listed; the data root is the base
         # path, so partition columns (the version among them) are discovered.
         reader = (self.spark.read.format(self.fmt).options(**self.options)
                   .option("basePath", f"{self.path}/data"))
         if self.schema:
             reader = reader.schema(f"{self.schema}, v string")
         else:
-            # The schema recorded at write time: no inference over the files,
-            # and partition columns keep their types.
-            latest = next(c for c in reversed(self._commits()) if c.seq == versions[-1])
-            reader = reader.schema(StructType.fromJson(json.loads(latest.data_schema))
-                                   .add("v", StringType()))
+            reader = reader.schema(StructType(written.fields).add("v", StringType()))
         return reader.load([f"{self.path}/data/v={v}" for v in versions]).drop("v")
 
 
+class StagedVersion:
+    """Written content of a table that readers do not see until it is published."""
+
+    def __init__(self, table: VersionedTable, seq: str, data_path: str, schema: StructType):
+        self.table, self.seq, self.data_path, self.schema = table, seq, data_path, schema
+
+    def read(self) -> DataFrame:
+        return self.table._read_versions([self.seq], self.schema)
+
+    def publish(self) -> None:
+        """Make this the table's whole content."""
+        self.table._commit("replace", None, self.data_path, self.seq, self.schema)
+
+
 def require_unique(df: DataFrame, key: list[str], what: str) -> None:
     """Raise if any key value occurs twice (checked before a write)."""
     dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()

@@ -25,6 +25,19 @@ def file_stream(spark: SparkSession, source_dir: str, schema, fmt: str = "parque
     return reader.load(source_dir)
 
 
+def batch_key(batch: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream uses: its query's id, which
+    the checkpoint keeps over restarts, and its number."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query}:{batch_id}"
+
+
+def consume(batch: DataFrame) -> None:
+    """Compute a batch without keeping it. A replayed batch that is already
+    stored must still be read, or its streaming state is not committed."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to drain its input and stop."""
     query.awaitTermination()

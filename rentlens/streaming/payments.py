@@ -2,7 +2,8 @@
 
 Each micro-batch is appended under its batch id: rows outside the accepted
 months go to the rejected output, rows already stored are skipped, and a
-batch replayed after a restart is recognised by its id and not written again.
+batch replayed after a restart is recognised by its stream and number and not
+written again. Several streams may feed one table, one at a time.
 """
 
 from __future__ import annotations
@@ -11,24 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.schemas import DDL
 from rentlens.sources import payments
-from rentlens.streaming.common import file_stream, run_to_end
+from rentlens.streaming.common import batch_key, consume, file_stream, run_to_end
 
 
 def start_payment_routing(spark: SparkSession, payment_source: str, table_path: str,
                           rejected_path: str, checkpoint: str,
-                          max_files_per_trigger: int | None = 1):
+                          max_files_per_trigger: int | None = None):
     stream = file_stream(spark, payment_source, DDL["payment"], max_files_per_trigger=max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        payments.append_payment_batch(spark, batch, f"stream-{batch_id}", table_path, rejected_path)
+        if not payments.append_payment_batch(spark, batch, batch_key(batch, batch_id), table_path,
+                                             rejected_path):
+            consume(batch)
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def payment_stream_monthly_partition(spark: SparkSession, payment_source: str,
-                                     work_dir: str) -> DataFrame:
+                                     work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the payment stream into monthly partitions; return the stored table."""
-    run_to_end(start_payment_routing(spark, payment_source, f"{work_dir}/payment",
-                                     f"{work_dir}/rejected", f"{work_dir}/checkpoint"))
+    run_to_end(start_payment_routing(spark, payment_source, f"{work_dir}/payment", f"{work_dir}/rejected",
+                                     f"{work_dir}/checkpoint", max_files_per_trigger))
     return payments.payment_table(spark, f"{work_dir}/payment").read()

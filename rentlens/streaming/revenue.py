@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentlens.operators.common import distinct_rentals, film_categories
 from rentlens.schemas import DDL
 from rentlens.sources.snapshots import VersionedTable
-from rentlens.streaming.common import file_stream, run_to_end, use_rocksdb_state
+from rentlens.streaming.common import batch_key, consume, file_stream, run_to_end, use_rocksdb_state
 
 TOTALS_SCHEMA = "category string, total_sales decimal(15,2)"
 
@@ -33,7 +33,9 @@ def store_rental_categories(spark: SparkSession, t, path: str) -> DataFrame:
 
 
 def start_revenue_stream(spark: SparkSession, payment_source: str, categories: DataFrame,
-                         totals_path: str, checkpoint: str, max_files_per_trigger: int | None = 1):
+                         totals_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
+    """Start the stream. Totals that another stream wrote are refused: this
+    one's would start from zero and replace them."""
     use_rocksdb_state(spark)
     payments = (file_stream(spark, payment_source, DDL["payment"], max_files_per_trigger=max_files_per_trigger)
                 .dropDuplicates(["payment_id"]))
@@ -42,18 +44,24 @@ def start_revenue_stream(spark: SparkSession, payment_source: str, categories: D
     table = VersionedTable(spark, totals_path, schema=TOTALS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        key = batch_key(batch, batch_id)
+        stream = key.rpartition(":")[0]
+        if any(done.rpartition(":")[0] != stream for done in table.committed_batches()):
+            raise ValueError(f"{totals_path} holds the totals of another stream; resume it from its checkpoint "
+                             "or start with an empty folder")
         # Complete mode hands over every category's running total.
-        table.replace(batch, batch_id=str(batch_id))
+        if table.replace(batch, batch_id=key) is None:
+            consume(batch)
 
     return (totals.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def payment_stream_category_revenue(spark: SparkSession, payment_source: str, t,
-                                    work_dir: str) -> DataFrame:
+                                    work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the payment stream; return the stored running totals."""
     categories = store_rental_categories(spark, t, f"{work_dir}/rental_categories")
     run_to_end(start_revenue_stream(spark, payment_source, categories, f"{work_dir}/totals",
-                                    f"{work_dir}/checkpoint"))
+                                    f"{work_dir}/checkpoint", max_files_per_trigger))
     return (VersionedTable(spark, f"{work_dir}/totals", schema=TOTALS_SCHEMA).read()
             .orderBy(F.col("total_sales").desc(), "category"))

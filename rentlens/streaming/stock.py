@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from rentlens.schemas import DDL
 from rentlens.sources.snapshots import VersionedTable
-from rentlens.streaming.common import file_stream, run_to_end, use_rocksdb_state
+from rentlens.streaming.common import batch_key, consume, file_stream, run_to_end, use_rocksdb_state
 
 OUT_SCHEMA = "inventory_id bigint"
 
 
 def start_stock_stream(spark: SparkSession, rental_source: str, state_path: str,
-                       checkpoint: str, max_files_per_trigger: int | None = 1):
+                       checkpoint: str, max_files_per_trigger: int | None = None):
     use_rocksdb_state(spark)
     out_ids = (file_stream(spark, rental_source, DDL["rental"], max_files_per_trigger=max_files_per_trigger)
                .where(F.col("return_date").isNull())
@@ -28,7 +28,8 @@ def start_stock_stream(spark: SparkSession, rental_source: str, state_path: str,
     table = VersionedTable(spark, state_path, schema=OUT_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, str(batch_id))
+        if not table.append(batch, batch_key(batch, batch_id)):
+            consume(batch)
 
     return (out_ids.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -43,8 +44,8 @@ def shelf_state(spark: SparkSession, inventory: DataFrame, state_path: str) -> D
 
 
 def rental_stream_stock_state(spark: SparkSession, rental_source: str, inventory: DataFrame,
-                              work_dir: str) -> DataFrame:
+                              work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the rental stream and return the shelf state of every copy."""
     run_to_end(start_stock_stream(spark, rental_source, f"{work_dir}/out_copies",
-                                  f"{work_dir}/checkpoint"))
+                                  f"{work_dir}/checkpoint", max_files_per_trigger))
     return shelf_state(spark, inventory, f"{work_dir}/out_copies")

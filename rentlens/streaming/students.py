@@ -1,69 +1,58 @@
 """Ingesting student record files as they arrive.
 
 New JSON files are read once each (the file source remembers them in its
-checkpoint). Every batch adds its distinct records to the stored set of
-records seen so far; records whose id the batch touched are checked again
-against everything seen and the admitted rooms, so a later conflicting
-version of an id also withdraws the earlier admission. The students table
-and the quarantine are replaced as committed versions under the batch id.
+checkpoint), and every batch adds its records to the stored set of records
+seen so far. Once the waiting files are drained, all records seen are checked
+together, so a later conflicting version of an id also withdraws an earlier
+admission, and the students table and the quarantine are replaced.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentlens.operators import validation
 from rentlens.sources import records
 from rentlens.sources.snapshots import VersionedTable
-from rentlens.streaming.common import file_stream, run_to_end
+from rentlens.streaming.common import batch_key, consume, file_stream, run_to_end
 
-SEEN_SCHEMA = "id bigint, birthday string, name string, room bigint, sex string"
+SEEN_SCHEMA = "id bigint, birthday string, name string, room bigint, sex string, unreadable array<string>"
 STUDENT_SCHEMA = "id bigint, birthday timestamp_ntz, name string, room bigint, sex string"
 
 
-def _typed(raw: DataFrame) -> DataFrame:
-    return raw.select(F.col("id").try_cast("bigint").alias("id"), "birthday", "name",
-                      F.col("room").try_cast("bigint").alias("room"), "sex")
-
-
-def start_student_ingest(spark: SparkSession, source_dir: str, admitted_rooms: DataFrame,
-                         work_dir: str, max_files_per_trigger: int | None = 1):
+def start_student_ingest(spark: SparkSession, source_dir: str, work_dir: str,
+                         max_files_per_trigger: int | None = None):
+    """Add the records of new files to those seen so far."""
     seen = VersionedTable(spark, f"{work_dir}/seen", schema=SEEN_SCHEMA)
-    students = VersionedTable(spark, f"{work_dir}/students", schema=STUDENT_SCHEMA)
-    quarantine = VersionedTable(spark, f"{work_dir}/quarantine")
     stream = file_stream(spark, source_dir, records.string_schema(records.STUDENT_FIELDS),
                          fmt="json", max_files_per_trigger=max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        key = str(batch_id)
-        if key in students.committed_batches():
-            return
-        typed = _typed(batch).dropDuplicates()
-        if key not in seen.committed_batches():
-            fresh = typed
-            if seen.exists():
-                stored = seen.read()
-                fresh = typed.join(stored, [typed[c].eqNullSafe(stored[c]) for c in typed.columns],
-                                   "left_anti")
-            seen.append(fresh, key)
-        touched = typed.select("id").distinct()
-        checked = validation.check_housing_students(
-            seen.read().join(touched, "id", "left_semi"), admitted_rooms)
-        new_rows = checked.admitted.withColumn("birthday", records.parse_birthday("birthday"))
-        if students.exists():
-            new_rows = students.read().join(touched, "id", "left_anti").unionByName(new_rows)
-        quarantine.append(checked.rejected, key)
-        students.replace(new_rows, batch_id=key)
+        typed = records.with_typed_ids(batch, ["id", "room"]).dropDuplicates()
+        if not seen.append(typed, batch_key(batch, batch_id)):
+            consume(batch)
 
     return (stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{work_dir}/checkpoint")
             .trigger(availableNow=True).start())
 
 
-def student_stream_ingest(spark: SparkSession, source_dir: str, rooms: DataFrame,
-                          work_dir: str) -> DataFrame:
+def publish_students(spark: SparkSession, rooms: DataFrame, work_dir: str) -> DataFrame:
+    """Check all records seen and replace the students table and the quarantine.
+
+    Returns the students table. The quarantine holds each rejected record once, with reasons."""
+    stored_rooms = VersionedTable(spark, f"{work_dir}/rooms")
+    stored_rooms.replace(validation.check_housing_rooms(rooms).admitted)
+    seen = VersionedTable(spark, f"{work_dir}/seen", schema=SEEN_SCHEMA).read()
+    checked = validation.check_housing_students(seen, stored_rooms.read(), "unreadable")
+    students = VersionedTable(spark, f"{work_dir}/students", schema=STUDENT_SCHEMA)
+    VersionedTable(spark, f"{work_dir}/quarantine").replace(checked.rejected)
+    students.replace(checked.admitted.withColumn("birthday", records.parse_birthday("birthday")))
+    return students.read()
+
+
+def student_stream_ingest(spark: SparkSession, source_dir: str, rooms: DataFrame, work_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the student file stream; return the stored students table."""
-    admitted_rooms = validation.check_housing_rooms(rooms).admitted
-    run_to_end(start_student_ingest(spark, source_dir, admitted_rooms, work_dir))
-    return VersionedTable(spark, f"{work_dir}/students", schema=STUDENT_SCHEMA).read()
+    run_to_end(start_student_ingest(spark, source_dir, work_dir, max_files_per_trigger))
+    return publish_students(spark, rooms, work_dir)
