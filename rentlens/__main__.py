@@ -1,22 +1,44 @@
-"""Command line: ``python -m rentlens <job> <tables_dir> [--out DIR] [--show N]``.
+"""Command line.
 
-Runs one named job over a folder of tables (one ``<table>.parquet`` each) and
-either shows its first rows or writes the result as Parquet. ``list`` prints
-the job names.
+``python -m rentlens <job> <tables_dir> [--out DIR] [--show N]`` runs one named
+job over a folder of tables (one ``<table>.parquet`` each) and either shows its
+first rows or writes the result as Parquet. ``list`` prints the job names.
+
+``python -m rentlens housing <students> <rooms> --out DIR [--format json|xml]``
+loads JSON files of students and rooms, and writes the room reports.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from rentlens.plans.jobs import JOBS
+from rentlens.plans.loads import REPORT_FORMATS, run_housing_pipeline
 from rentlens.session import build_session
 
 
+def _housing(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="rentlens housing")
+    parser.add_argument("students", help="JSON file or folder of student records")
+    parser.add_argument("rooms", help="JSON file or folder of room records")
+    parser.add_argument("--out", required=True, help="folder for the tables and reports")
+    parser.add_argument("--format", choices=sorted(REPORT_FORMATS), default="json", help="format of the reports")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="date for ages; today by default")
+    parser.add_argument("--master", help="Spark master, e.g. local[*]")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master or "local[*]")
+    run_housing_pipeline(spark, args.students, args.rooms, args.out, args.as_of, fmt=args.format).show(truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["housing"]:
+        return _housing(argv[1:])
     parser = argparse.ArgumentParser(prog="rentlens")
-    parser.add_argument("job", help="job name, or 'list'")
+    parser.add_argument("job", help="job name, 'list', or 'housing'")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")

@@ -15,14 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.operators import reports, revenue, views
+from rentlens.plans.storage import SALES_SCHEMA
 from rentlens.schemas import ADDRESS
+from rentlens.sources.snapshots import VersionedTable
 from rentlens.sources.tables import HOUSING_TABLES, RENTAL_TABLES, load_tables
 
 VIEWS = {
     "actor_info": views.actor_info,
     "customer_list": views.customer_list,
     "film_list": views.film_list,
-    "nicer_film_list": views.film_list_capitalized,
+    "film_list_capitalized": views.film_list_capitalized,
     "sales_by_film_category": revenue.sales_by_film_category,
     "sales_by_store": revenue.sales_by_store,
     "staff_list": views.staff_list,
@@ -75,12 +77,9 @@ FUNCTIONS = (
                   AND (p_customer_id IS NULL OR customer_id = p_customer_id)),
               charged AS (
                 SELECT r.customer_id, sum(f.rental_rate) AS fees,
-                       sum(CASE WHEN r.return_date IS NULL THEN 0 ELSE greatest(0, floor(
-                             ((extract(DAY FROM r.return_date - r.rental_date) * 24
-                               + extract(HOUR FROM r.return_date - r.rental_date)) * 60
-                               + extract(MINUTE FROM r.return_date - r.rental_date)) / 1440.0
-                             + extract(SECOND FROM r.return_date - r.rental_date) / 86400.0
-                             - f.rental_duration)) END) AS late
+                       sum(CASE WHEN r.return_date IS NULL THEN 0 ELSE greatest(0,
+                             timestampdiff(MICROSECOND, r.rental_date, r.return_date) DIV 86400000000
+                             - f.rental_duration) END) AS late
                 FROM r JOIN inventory i ON i.inventory_id = r.inventory_id
                 JOIN film f ON f.film_id = i.film_id
                 GROUP BY r.customer_id),
@@ -122,8 +121,12 @@ FUNCTIONS = (
 )
 
 
-def register_catalog(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Register tables, views and functions; returns the registered names."""
+def register_catalog(spark: SparkSession, tables_dir: str, stored_sales: str | None = None) -> list[str]:
+    """Register tables, views and functions; returns the registered names.
+
+    ``rental_by_category`` serves the stored sales per category in the folder
+    ``stored_sales``, as refreshed last; without one it is not registered.
+    """
     t = load_tables(spark, tables_dir)
     names = []
     for name in RENTAL_TABLES + HOUSING_TABLES:
@@ -132,6 +135,9 @@ def register_catalog(spark: SparkSession, tables_dir: str) -> list[str]:
     for name, build in VIEWS.items():
         build(t).createOrReplaceTempView(name)
         names.append(name)
+    if stored_sales is not None:
+        VersionedTable(spark, stored_sales, schema=SALES_SCHEMA).read().createOrReplaceTempView("rental_by_category")
+        names.append("rental_by_category")
     for statement in FUNCTIONS:
         spark.sql(statement)
     names += ["film_in_stock", "film_not_in_stock", "inventory_in_stock", "month_end",
