@@ -24,7 +24,7 @@ def _ts(value) -> F.Column:
     return ntz(value)
 
 
-def _rental_charges(t: Mapping[str, DataFrame], rentals: DataFrame) -> DataFrame:
+def rental_charges(t: Mapping[str, DataFrame], rentals: DataFrame) -> DataFrame:
     """Per rental: the film's rate as fee and the late fee (1.00 per whole
     day beyond the rental duration, only once returned)."""
     films = (t["inventory"].select("inventory_id", "film_id")
@@ -49,7 +49,7 @@ def customer_balance(t: Mapping[str, DataFrame], effective_date,
         rentals = rentals.where(F.col("customer_id") == customer_id)
         payments = payments.where(F.col("customer_id") == customer_id)
         customers = customers.where(F.col("customer_id") == customer_id)
-    charges = (_rental_charges(t, rentals).groupBy("customer_id")
+    charges = (rental_charges(t, rentals).groupBy("customer_id")
                .agg(F.sum("fee").alias("fees"), F.sum("late_days").alias("late_days")))
     paid = payments.groupBy("customer_id").agg(F.sum("amount").alias("paid"))
     balance = (F.coalesce(F.col("fees"), F.lit(0)) + F.coalesce(F.col("late_days"), F.lit(0))
@@ -83,7 +83,7 @@ def monthly_customer_balances(t: Mapping[str, DataFrame],
         return F.greatest(F.trunc(F.to_date(ts), "MM"), F.lit(start))
 
     rentals = distinct_rentals(t["rental"]).where(F.col("rental_date") < _ts(stop))
-    charges = (_rental_charges(t, rentals)
+    charges = (rental_charges(t, rentals)
                .groupBy("customer_id", bucket("rental_date").alias("month"))
                .agg((F.sum("fee") + F.sum("late_days")).alias("charged")))
     paid = (distinct_payments(t["payment"]).where(F.col("payment_date") < _ts(stop))
@@ -128,7 +128,7 @@ def late_fees_per_rental(t: Mapping[str, DataFrame]) -> DataFrame:
     """Days kept beyond the film's rental duration and the fee owed, for
     every returned rental. Columns: rental_id, customer_id, days_late, late_fee."""
     returned = distinct_rentals(t["rental"]).where(F.col("return_date").isNotNull())
-    charges = _rental_charges(t, returned)
+    charges = rental_charges(t, returned)
     return charges.select("rental_id", "customer_id", F.col("late_days").alias("days_late"),
                           (F.col("late_days") * F.lit(Decimal("1.00"))).cast(MONEY).alias("late_fee"))
 
