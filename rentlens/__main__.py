@@ -6,6 +6,9 @@ first rows or writes the result as Parquet. ``list`` prints the job names.
 
 ``python -m rentlens housing <students> <rooms> --out DIR [--format json|xml]``
 loads JSON files of students and rooms, and writes the room reports.
+
+``python -m rentlens sql <tables_dir> <sql_dir> --out DIR [--format json|xml]``
+runs each SQL file of a folder over the tables and writes its result.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import sys
 
 from rentlens.plans.jobs import JOBS
 from rentlens.plans.loads import REPORT_FORMATS, run_housing_pipeline
+from rentlens.plans.sql_reports import run_sql_files
 from rentlens.session import build_session
 
 
@@ -33,12 +37,27 @@ def _housing(argv: list[str]) -> int:
     return 0
 
 
+def _sql(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="rentlens sql")
+    parser.add_argument("tables_dir")
+    parser.add_argument("sql_dir", help="folder of .sql files with one query each")
+    parser.add_argument("--out", required=True, help="folder for the reports")
+    parser.add_argument("--format", choices=sorted(REPORT_FORMATS), default="json", help="format of the reports")
+    parser.add_argument("--master", help="Spark master, e.g. local[*]")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master or "local[*]")
+    print("\n".join(run_sql_files(spark, args.tables_dir, args.sql_dir, args.out, args.format)))
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     if argv[:1] == ["housing"]:
         return _housing(argv[1:])
+    if argv[:1] == ["sql"]:
+        return _sql(argv[1:])
     parser = argparse.ArgumentParser(prog="rentlens")
-    parser.add_argument("job", help="job name, 'list', or 'housing'")
+    parser.add_argument("job", help="job name, 'list', 'housing' or 'sql'")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rentlens.plans import batch, catalog, loads, reports, search, storage
+from rentlens.plans import batch, catalog, linked_tables, loads, reports, search, storage
 
 JOBS = {
     name: getattr(reports, name) for name in (
@@ -19,9 +19,11 @@ JOBS = {
         "approx_distinct_renters_per_category", "rental_hours_quantiles_by_category",
         "duplicate_key_report", "orphan_reference_report", "column_rule_violations",
         "repeated_row_report", "conflicting_key_versions", "payment_customer_mismatches",
-        "unpaid_rentals")
+        "unpaid_rentals", "customer_account_statement", "customer_balance_at_month_end_by_store",
+        "film_stockout_report")
 }
 JOBS.update({
+    "schema_tables_build": linked_tables.schema_tables_build,
     "housing_validated_load": loads.housing_validated_load,
     "rental_validated_load": loads.rental_validated_load,
     "rental_catalog_load": loads.rental_catalog_load,

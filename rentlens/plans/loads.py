@@ -28,7 +28,7 @@ class RejectedRows(ValueError):
     """Raised when rows are rejected and quarantine is off."""
 
 
-class _Load:
+class Load:
     """The tables of one load, published together at its end."""
 
     def __init__(self, spark: SparkSession, out_dir: str, quarantine: bool):
@@ -88,7 +88,7 @@ def load_housing(spark: SparkSession, students: DataFrame, rooms: DataFrame, out
 
     ``unreadable`` names a column of both that lists values which failed to convert.
     """
-    load = _Load(spark, out_dir, quarantine)
+    load = Load(spark, out_dir, quarantine)
     stored_rooms = load.store(validation.check_housing_rooms(rooms, unreadable))
     load.store(validation.check_housing_students(students, stored_rooms, unreadable))
     load.publish()
@@ -99,7 +99,7 @@ def load_rentals(spark: SparkSession, t: Mapping[str, DataFrame], out_dir: str,
                  quarantine: bool = True) -> DataFrame:
     """Validate and store rentals, then payments against the stored rentals.
     Returns the decisions (``tbl, id, accepted, reasons``)."""
-    load = _Load(spark, out_dir, quarantine)
+    load = Load(spark, out_dir, quarantine)
     stored_rentals = load.store(validation.check_rentals(t["rental"], t))
     load.store(validation.check_payments(t["payment"], {**t, "rental": stored_rentals}))
     load.publish()
@@ -118,7 +118,7 @@ def load_rental_catalog(spark: SparkSession, sources: Mapping[str, str], out_dir
 
     Returns one row per table: tbl, rows_read, rows_written, rows_rejected.
     """
-    load = _Load(spark, out_dir, quarantine)
+    load = Load(spark, out_dir, quarantine)
     stored: dict[str, DataFrame] = {}
     for table in LOAD_ORDER:
         raw = spark.read.schema(schema_of(table)).parquet(sources[table])

@@ -12,7 +12,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.operators import billing, housing, reports, revenue, sketches, stock, validation, views
+from rentlens.operators import (accounts, billing, housing, reports, revenue, sketches, stock, stockouts,
+                                validation, views)
 from rentlens.sources.tables import HOUSING_TABLES, RENTAL_TABLES, load_tables
 
 # Parameters of the dated reports.
@@ -202,3 +203,15 @@ def repeated_row_report(spark, tables_dir):
 
 def conflicting_key_versions(spark, tables_dir):
     return validation.conflicting_key_versions(_t(spark, tables_dir))
+
+
+def customer_account_statement(spark, tables_dir):
+    return accounts.customer_account_statement(_t(spark, tables_dir))
+
+
+def customer_balance_at_month_end_by_store(spark, tables_dir):
+    return accounts.balance_at_month_end_by_store(_t(spark, tables_dir))
+
+
+def film_stockout_report(spark, tables_dir):
+    return stockouts.film_stockout_report(_t(spark, tables_dir))
