@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Rows whose results a task holds at a time.
 ROWS_AT_ONCE = 500
 
+_shared_with: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application; they may have no copy of it."""
+    context, package = spark.sparkContext, Path(__file__).parent.parent
+    if context.applicationId in _shared_with or not package.is_dir():
+        return
+    archive = Path(tempfile.mkdtemp(prefix="rentlens-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _shared_with.add(context.applicationId)
+
 
 def map_texts(docs: DataFrame, function: Callable[[Iterable[str]], Iterator[tuple]], schema: str,
               id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -20,6 +38,7 @@ def map_texts(docs: DataFrame, function: Callable[[Iterable[str]], Iterator[tupl
     yields one tuple per text with the columns that schema declares. Only the named columns
     are read.
     """
+    share_package(docs.sparkSession)
     named = [id_col, *keep]
     empty = F.lit("").cast(docs.schema[text_col].dataType)
     source = docs.select(*named, F.coalesce(F.col(text_col), empty).alias("__text"))
