@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from rentlens.functions.text import group_concat
 from rentlens.operators import billing, reports, revenue, stock, views

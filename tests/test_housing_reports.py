@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import Row
 
 from rentlens.operators import housing
 from rentlens.sources.tables import load_tables

@@ -3,7 +3,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from rentlens.sources import payments, records
 from rentlens.sources.snapshots import VersionedTable
