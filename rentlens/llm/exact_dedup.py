@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
 from rentlens.llm.rows import map_texts
 
@@ -24,12 +24,6 @@ CHUNK = 1 << 16
 COMPARED_CHUNK = 1 << 20
 
 
-@F.pandas_udf(T.BinaryType())
-def ascii_lower(text: pd.Series) -> pd.Series:
-    """Texts in UTF-8 with A-Z in lower case and every other character as it is; NULL as empty."""
-    return text.fillna("").map(lambda value: value.encode().lower())
-
-
 @lru_cache
 def _powers(modulus: int) -> np.ndarray:
     """BASE to the powers CHUNK-1 down to 0."""
@@ -55,12 +49,12 @@ def combine(left: int, right: int, right_length: int, modulus: int) -> int:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     keep: tuple[str, ...] = (), moduli: tuple[int, int] = MODULI) -> DataFrame:
+                     moduli: tuple[int, int] = MODULI) -> DataFrame:
     """Group rows whose texts are identical after lower-casing A-Z only.
 
-    Returns one row per row of docs: id, the columns in keep, keep_id (the largest id of the
-    group), group_size and kept, true where the row's id is keep_id. NULL texts equal empty
-    ones. Rows that repeat an id are each counted, and stay or go together.
+    Returns one row per row of docs: id, keep_id (the largest id of the group), group_size,
+    kept, true where the row's id is keep_id, and text_sha256, a name for the lower-cased text.
+    NULL texts equal empty ones. Rows that repeat an id are each counted, and stay or go together.
 
     A group is never gathered in one task: counts, and the comparison of chunks (the least and
     the greatest chunk of a group must be the same), are combined before every shuffle.
@@ -69,11 +63,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         for text in texts:
             data = text.encode().lower()
             first, second = (fingerprint(data, m) for m in moduli)
-            yield (len(data), first << 31 | second, *([data] if with_data else []))
+            name = sha256(data).hexdigest()
+            yield (len(data), first << 31 | second, name, *([data] if with_data else []))
 
     key = ["n_bytes", "fingerprint"]
-    schema = "n_bytes long, fingerprint long"
-    rows = map_texts(docs, lambda texts: hashed(texts, False), schema, id_col, text_col, keep).checkpoint()
+    schema = "n_bytes long, fingerprint long, text_sha256 string"
+    rows = map_texts(docs, lambda texts: hashed(texts, False), schema, id_col, text_col).checkpoint()
 
     def grouped(table: DataFrame, by: list[str]) -> DataFrame:
         # Written out, so that the joins below may split the rows of a large group.
@@ -81,7 +76,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def result(table: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
         return table.join(groups, by).select(
-            id_col, *keep, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"))
+            id_col, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
     groups = grouped(rows, key)
     repeated = groups.where("group_size > 1").select(key)
@@ -96,7 +91,6 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     if differing.isEmpty():
         return result(rows, groups, key)
     # Different texts share a fingerprint: group those by the texts themselves.
-    texts = map_texts(docs, lambda texts: hashed(texts, True), schema + ", data binary", id_col, text_col, keep)
     mixed, by_text = texts.join(differing, key), [*key, "data"]
     return result(rows.join(differing, key, "left_anti"), groups, key).unionByName(
         result(mixed, grouped(mixed, by_text), by_text))

@@ -66,10 +66,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat another's text, and which copy stays."""
-    docs = _table(spark, tables_dir, "documents")
-    hashed = docs.withColumn("text_sha256", F.sha2(exact_dedup.ascii_lower("text"), 256))
-    return exact_dedup.exact_duplicates(hashed, keep=("text_sha256",)).select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 
 from rentlens.llm.exact_dedup import CHUNK, MODULI, combine, exact_duplicates, fingerprint
 
@@ -34,8 +35,10 @@ def test_groups_match_a_dictionary_even_when_fingerprints_collide(spark):
     docs = spark.createDataFrame([(*r, 7, False) for r in rows], "doc_id long, text string, keep_id int, kept boolean")
     for moduli in (MODULI, (2, 3)):
         found = exact_duplicates(docs, moduli=moduli)
-        assert found.columns == ["doc_id", "keep_id", "group_size", "kept"]
-        assert sorted(map(tuple, found.collect()), key=str) == expected(rows)
+        assert found.columns == ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
+        assert sorted(map(tuple, found.drop("text_sha256").collect()), key=str) == expected(rows)
+    names = {r.text_sha256 for r in found.collect()}
+    assert names == {sha256((text or "").encode().lower()).hexdigest() for _, text in rows}
 
 
 def test_empty_table(spark):
