@@ -75,14 +75,19 @@ def append_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: str,
     a batch id that was already committed is skipped. Returns whether the
     batch was written.
     """
-    table = payment_table(spark, table_path)
+    return append_payments(payment_table(spark, table_path), rejected_table(spark, rejected_path), batch, batch_id)
+
+
+def append_payments(table: VersionedTable, rejected_rows: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
+    """As :func:`append_payment_batch`, for tables that stay open over many
+    batches, so that their commit logs are read once."""
     if str(batch_id) in table.committed_batches():
         return False
     accepted, rejected = route_by_month(batch)
     if table.exists():
         stored = _stored_around(table.read(), accepted)
         accepted = accepted.join(stored, [accepted[c].eqNullSafe(stored[c]) for c in PAYMENT_COLUMNS], "left_anti")
-    rejected_table(spark, rejected_path).append(rejected, batch_id)
+    rejected_rows.append(rejected, batch_id)
     return table.append(accepted, batch_id)
 
 

@@ -19,10 +19,10 @@ def start_payment_routing(spark: SparkSession, payment_source: str, table_path:
                           rejected_path: str, checkpoint: str,
                           max_files_per_trigger: int | None = None):
     stream = file_stream(spark, payment_source, DDL["payment"], max_files_per_trigger=max_files_per_trigger)
+    table, rejected = payments.payment_table(spark, table_path), payments.rejected_table(spark, rejected_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not payments.append_payment_batch(spark, batch, batch_key(batch, batch_id), table_path,
-                                             rejected_path):
+        if not payments.append_payments(table, rejected, batch, batch_key(batch, batch_id)):
             consume(batch)
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
