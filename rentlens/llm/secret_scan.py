@@ -58,7 +58,8 @@ def scan_new_blobs(spark: SparkSession, versions: DataFrame, ledger_dir: str,
     """
     known = read_ledger(spark, ledger_dir).where(F.col("rules_version") == rules_version)
     texts = with_blob_id(versions.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")))
-    unseen = texts.join(known.select("blob_id").distinct(), "blob_id", "left_anti").dropDuplicates(["blob_id"])
+    # Copies collapse in each task first, so that no shuffle gathers those of a frequent text.
+    unseen = texts.dropDuplicates(["blob_id"]).join(known.select("blob_id"), "blob_id", "left_anti")
     found = unseen.select("blob_id", _secrets(F.col("text")).alias("found"))
     (found.select("blob_id", F.lit(rules_version).alias("rules_version"),
                   F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
