@@ -2,10 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, functions as F
 
 SPANS = "array<struct<start:int,end:int,found:string,before:string>>"
 CONTEXT_CHARS = 40
+BLOCK = 100
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often use mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _totals_before(sizes: Column) -> Column:
+    """For each of an array's numbers, the sum of those before it.
+
+    Sums of blocks come first, so that long arrays don't take quadratic time."""
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0), lambda sum_, number: sum_ + number)
+
+    def block(place: Column) -> Column:
+        return F.slice(sizes, place * BLOCK + 1, F.lit(BLOCK))
+
+    places = F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / BLOCK).cast("int"))
+
+    def with_sums(sums: Column) -> Column:
+        return F.flatten(F.transform(places, lambda place: _let(total(F.slice(sums, F.lit(1), place)), lambda before: _let(
+            block(place), lambda own: F.transform(own, lambda _, i: before + total(F.slice(own, F.lit(1), i)))))))
+
+    return _let(F.transform(places, lambda place: total(block(place))), with_sums)
 
 
 def find_all(text: Column, pattern: str, worth_trying: Column | None = None) -> Column:
@@ -15,22 +42,22 @@ def find_all(text: Column, pattern: str, worth_trying: Column | None = None) ->
     characters between the match before it and itself. worth_trying may name a cheap condition
     without which there can be no match.
     """
-    none = F.array().cast(SPANS)
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("between"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["end"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found"),
-                        F.right(part["between"], F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def size(part: Column) -> Column:
+        return F.length(part["between"]) + F.coalesce(F.length(part["found"]), F.lit(0))
+
+    def placed(parts: Column, before: Column) -> Column:
+        return F.transform(parts, lambda part, i: F.struct(
+            (F.get(before, i) + F.length(part["between"])).alias("start"), (F.get(before, i) + size(part)).alias("end"),
+            part["found"].alias("found"), F.right(part["between"], F.lit(CONTEXT_CHARS)).alias("before")))
 
-    start = F.struct(F.lit(0).alias("end"), none.alias("spans"))
-    found = F.filter(F.aggregate(parts, start, add, lambda state: state["spans"]),
-                     lambda span: span["found"].isNotNull())
+    spans = _let(parts, lambda parts: _let(F.transform(parts, size), lambda sizes: _let(
+        _totals_before(sizes), lambda before: placed(parts, before))))
+    found = F.filter(spans, lambda span: span["found"].isNotNull())
     condition = text.rlike(pattern) if worth_trying is None else worth_trying & text.rlike(pattern)
-    return F.when(condition, found).otherwise(none)
+    return F.when(condition, found).otherwise(F.array().cast(SPANS))
 
 
 def digits_of(value: Column) -> Column:
