@@ -28,10 +28,10 @@ STATISTICS = {
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 #: The share of documents that describes the bulk, and the number of times it is estimated again.
-BULK, STEPS = 0.75, 6
+BULK, STEPS = 0.5, 6
 #: Of normally distributed documents, one in 100,000 lies beyond the cutoff (chi-square, 4 degrees),
 #: and the covariance of all is this many times that of the bulk.
-CUTOFF, WIDER = 28.47, 1.486
+CUTOFF, WIDER = 28.47, 2.109
 
 
 def text_counts(text: str) -> tuple[int, ...]:
@@ -96,11 +96,11 @@ def robust_distances(rows: DataFrame, statistics: dict[str, float], groups: tupl
 
     def estimate(bands: pd.DataFrame) -> pd.DataFrame:
         bands = bands.sort_values("band")
-        reached = bands["n"].cumsum()
-        inner = bands[(reached - bands["n"]) < BULK * bands["n"].sum()]
-        n = inner["n"].sum()
-        center = np.sum(np.stack(inner["sums"]), 0) / n
-        spread = np.sum(np.stack(inner["products"]), 0).reshape(size, size) / n - np.outer(center, center)
+        n, before = BULK * bands["n"].sum(), bands["n"].cumsum() - bands["n"]
+        # The band in which the bulk ends counts only as far as it is needed.
+        part = ((n - before) / bands["n"]).clip(0, 1).to_numpy()
+        center = part @ np.stack(bands["sums"]) / n
+        spread = (part @ np.stack(bands["products"])).reshape(size, size) / n - np.outer(center, center)
         spread = spread * WIDER + floor
         return bands[list(groups)].head(1).assign(center=[center], precision=[np.linalg.inv(spread).ravel()])
 

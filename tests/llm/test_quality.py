@@ -49,6 +49,17 @@ def test_distances_find_what_lies_apart_in_its_group(spark):
     assert [r.distance for r in found if r.apart is None] == [None]
 
 
+def test_junk_copied_into_a_third_of_a_group_is_rejected(spark):
+    # Both the normal texts and the junk are made up for this test.
+    rng = random.Random(6)
+    normal = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(rng.randint(60, 120)))
+              for _ in range(400)]
+    texts = normal + [" ".join(f"$word{i}" for i in range(80))] * 200
+    docs = spark.createDataFrame([(i, text, "en", "s") for i, text in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in rules.judge_quality(docs).where("kept").collect()} == set(range(len(normal)))
+
+
 def test_odd_documents_get_a_verdict(spark):
     rows = [(1, None, None, None, "x"), (2, "", "en", "s", "x"), (None, "word " * 60, "en", "s", "x"),
             (4, " ".join(f"word{i}" for i in range(30000)), "en", "s", "x")]
