@@ -6,16 +6,28 @@ sources' target weights and encoded as tokens. Each stage gets what the one befo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rentlens.llm import exact_dedup, jaccard_join, mixing, quality_classifier, queries, tokens
 from rentlens.llm.bpe import read_definition
 from rentlens.session import job_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """docs without the rows whose doc_id is dropped; rows without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _with_keys(docs: DataFrame, first: Column) -> DataFrame:
+    """docs with __key, which orders rows by first, id and text; only rows that share id and text share it."""
+    return docs.withColumn("__text", F.sha2(F.coalesce("text", F.lit("")), 256)).withColumn(
+        "__key", F.struct(first.alias("first"), "doc_id", "__text"))
+
+
+def _keep(keyed: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows whose __key is judged as kept, and only one of those that share it."""
+    special = judged.groupBy("__key").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where(
+        "NOT kept OR n > 1").checkpoint()
+    result, repeated = keyed.join(special, "__key", "left_anti"), special.where("kept")
+    if not repeated.isEmpty():
+        result = result.unionByName(
+            keyed.join(repeated, "__key", "left_semi").dropDuplicates(["doc_id", "__text"]))
+    return result.drop("__key", "__text")
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -24,13 +36,16 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text, that with the largest id."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+    """Keep one row of each text, that with the largest id."""
+    keyed = _with_keys(docs, F.col("doc_id").isNotNull())
+    return _keep(keyed, exact_dedup.exact_duplicates(keyed, "__key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates, that with the smallest id."""
-    return _without(docs, jaccard_join.near_duplicates(docs).where("doc_id != class_id"))
+    """Keep one row of each class of near duplicates, that with the smallest id."""
+    keyed = _with_keys(docs, F.col("doc_id").isNull())
+    classes = jaccard_join.near_duplicates(keyed, "__key")
+    return _keep(keyed, classes.withColumn("kept", F.col("__key") == F.col("class_id")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

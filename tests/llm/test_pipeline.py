@@ -45,6 +45,19 @@ def test_no_near_copies_are_left(stages):
             assert not shared or shared < 0.8 * (len(one) + len(two) - shared)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_stays_of_copies_that_share_an_id_or_have_none(spark, stage):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, one), (1, one), (2, two), (2, three), (3, three), (1, two), (None, one), (None, four), (None, four)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, source string")
+    kept = stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = {r.text: r.doc_id for r in kept.collect()}
+    assert kept.count() == 4 and set(found) == {one, two, three, four}
+    largest = stage is corpus_pipeline.drop_exact_copies
+    assert found == {one: 1, two: 2 if largest else 1, three: 3 if largest else 2, four: None}
+
+
 def test_mix_repeats_documents_and_all_are_encoded(stages):
     mixed, encoded = stages[4].collect(), stages[5].collect()
     assert max(Counter(r.doc_id for r in mixed).values()) == 2
