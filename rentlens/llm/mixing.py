@@ -61,8 +61,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
     weights has source and weight; by default sources weigh 5, 2, 1 and so on in order. Returns
     id, source, size (words), source_size, target (of the source), and taken: the words that the
     mix takes of the document, repeats counted. Every document is repeated whole as often as its
-    source's target allows. For the fraction left, documents are taken whole in seeded order
-    until the target is met; only the last of them is taken in part.
+    source's target allows. For the fraction left, documents are taken whole in seeded order; the
+    last of them is the one that brings the source nearest to its target.
 
     NULL texts have no words. NULL is a source of its own. The same rows and seed give the same
     mix. No task holds a whole source: sums per group of documents place each group in the order.
@@ -90,25 +90,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
     joined = ordered.join(placed.drop(source_col), same_source(placed) & (F.col("group") == F.col("__group")))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
     rest = F.round("target").cast("long") - whole * F.col("source_size")
-    part = F.least(F.col("size"), F.greatest(F.lit(0), rest - F.col("words_before") - F.col("earlier")))
+    missing = rest - F.col("words_before") - F.col("earlier")
+    once_more = F.when((missing > 0) & (2 * missing >= F.col("size")), 1).otherwise(0)
     return joined.select(id_col, source_col, "size", "source_size", "target",
-                         (whole * F.col("size") + part).cast("long").alias("taken"))
+                         ((whole + once_more) * F.col("size")).cast("long").alias("taken"))
 
 
-def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents of a mix, each repeated as the mix says, with the columns of docs.
+def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents of a mix, each repeated whole as often as the mix says, with the columns of docs.
 
-    The repetition that a document gives in part ends after the last word taken. Rows that
-    share an id are all repeated as the most taken of them.
+    Rows that share an id are all repeated as the most repeated of them.
     """
     plan = (mix.where(F.col("taken") > 0).groupBy(F.col(id_col).alias("__id"))
-            .agg(F.max(F.struct("taken", "size")).alias("__most"))
-            .select("__id", F.col("__most.size").alias("__size"), F.col("__most.taken").alias("__taken")))
-    times = F.ceil(F.col("__taken") / F.col("__size")).cast("int")
-    repeated = docs.join(plan, F.col(id_col).eqNullSafe(F.col("__id"))).withColumn("__words", F.explode(
-        F.transform(F.sequence(F.lit(1), times),
-                    lambda n: F.least(F.col("__size"), F.col("__taken") - (n - 1) * F.col("__size")))))
-    words = F.regexp_extract_all(F.col(text_col), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    text = F.when(F.col("__words") == F.col("__size"), F.col(text_col)).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.col("__words").cast("int")), ""))
-    return repeated.withColumn(text_col, text).select(*docs.columns)
+            .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("__times")))
+    repeated = docs.join(plan, F.col(id_col).eqNullSafe(F.col("__id"))).withColumn(
+        "__time", F.explode(F.sequence(F.lit(1), F.col("__times"))))
+    return repeated.select(*docs.columns)
