@@ -189,11 +189,12 @@ def _compare_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame, id_col:
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for _, block in groupby(rows, key=lambda row: row[:3]):
+        for (_, low, high), block in groupby(rows, key=lambda row: row[:3]):
             # An id that is repeated with the same text brings its set more than once.
             distinct = list({row[3]: row for row in block}.values())
             keys, sides, copies = ([row[i] for row in distinct] for i in (3, 4, 5))
-            if len(keys) > 1:
+            # Sets of one block are compared with each other only where it is paired with itself.
+            if len(keys) > 1 and (low == high or len(set(sides)) > 1):
                 links, first = compare_block([np.frombuffer(row[6], np.uint64) for row in distinct],
                                              sides, copies, threshold)
                 linked = np.flatnonzero(links)

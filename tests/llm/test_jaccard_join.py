@@ -62,6 +62,13 @@ def test_links_and_classes_match_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, found.collect()), key=str) == brute_force(rows)
 
 
+def test_links_do_not_depend_on_the_number_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 50)
+    rows = [(2 * i + j, " ".join(f"w{i}x{k}" for k in range(100 + j))) for i in range(12) for j in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, jaccard_join.near_duplicates(docs).collect())) == [(i, i - i % 2, 1) for i in range(24)]
+
+
 def test_empty_table(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
