@@ -21,6 +21,8 @@ BUCKETS = 1 << 18
 #: The most labelled rows that a model is fitted to, and every how many of them set the curve.
 FIT_ROWS, CURVE_EVERY = 10_000, 4
 CACHED_WORDS = 1 << 18
+#: Longer words, such as paragraphs of a script without spaces, count as several of this length.
+WORD_CHARS = 50
 _REPEATED, _AGAIN = 1, 2
 _LETTERS, _DIGITS, _RUNS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+"), re.compile(r"([^\w\s])\1+")
 
@@ -31,7 +33,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        shape = _RUNS.sub(r"\1\1", _DIGITS.sub("0", _LETTERS.sub("a", word[:200])))
+        shape = _RUNS.sub(r"\1\1", _DIGITS.sub("0", _LETTERS.sub("a", word)))
         value = self[word] = xxh32_intdigest(word) << 32 | xxh32_intdigest(shape)
         return value
 
@@ -47,6 +49,8 @@ def indicators(text: str) -> np.ndarray:
     found = text.lower().split()
     if not found:
         return np.zeros(0, np.int64)
+    if max(map(len, found)) > WORD_CHARS:
+        found = [word[start:start + WORD_CHARS] for word in found for start in range(0, len(word), WORD_CHARS)]
     hashes = np.fromiter(map(_words.__getitem__, found), np.uint64, len(found))
     names, shapes = hashes >> np.uint64(32), hashes & np.uint64(0xFFFFFFFF)
     shapes[2:][names[2:] == names[:-2]] = _AGAIN

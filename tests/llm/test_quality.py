@@ -69,6 +69,11 @@ def test_odd_documents_get_a_verdict(spark):
     assert rules.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_all_of_a_text_without_spaces_gives_indicators():
+    start, end = "字" * 20 * classifier.WORD_CHARS, "$1%" * classifier.WORD_CHARS
+    assert np.isin(classifier.indicators(end), classifier.indicators(start + end)).all()
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
