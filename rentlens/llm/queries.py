@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rentlens.llm import (exact_dedup, html_text, jaccard_join, mixing, pii, quality_classifier,
+from rentlens.llm import (exact_dedup, html_text, jaccard_join, merge_rounds, mixing, pii, quality_classifier,
                           quality_rules, secret_scan, tokens)
 from rentlens.llm.bpe import read_definition
 from rentlens.session import job_dir
@@ -24,6 +24,16 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document as word pieces, with an end id, and decode it again; returns digests of both."""
+    model = read_definition("piece_bpe_32k.model")
+    encoded = merge_rounds.encode_pieces(_table(spark, tables_dir, "documents"), model)
+    hashed = encoded.withColumn("ids_sha256", F.sha2(F.array_join("ids", " "), 256))
+    decoded = merge_rounds.decode_pieces(hashed, model, keep=("n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256",
+                          F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds a context of 4096 tokens."""
     counted = tokens.count_tokens(_table(spark, tables_dir, "documents"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,13 +35,14 @@ def map_texts(docs: DataFrame, function: Callable[[Iterable[str]], Iterator[tupl
               id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """One output row per row of docs: its id, the columns in keep, and what function yields.
 
-    function gets the texts (or binary values) of a batch in order, NULL as an empty one, and
+    function gets the texts (or binary values, or lists) of a batch in order, NULL as an empty one, and
     yields one tuple per text with the columns that schema declares. Only the named columns
     are read.
     """
     share_package(docs.sparkSession)
     named = [id_col, *keep]
-    empty = F.lit("").cast(docs.schema[text_col].dataType)
+    text_type = docs.schema[text_col].dataType
+    empty = (F.array() if isinstance(text_type, T.ArrayType) else F.lit("")).cast(text_type)
     source = docs.select(*named, F.coalesce(F.col(text_col), empty).alias("__text"))
     added = T.StructType.fromDDL(schema)
     result = T.StructType([source.schema[c] for c in named] + added.fields)
@@ -56,3 +58,17 @@ def map_texts(docs: DataFrame, function: Callable[[Iterable[str]], Iterator[tupl
             yield pa.RecordBatch.from_arrays(kept + made, schema=arrow)
 
     return source.mapInArrow(run, result)
+
+
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: T.StructType) -> DataFrame:
+    """Run function over the rows of each partition in order; it gets and yields tuples, batch by batch."""
+    share_package(rows.sparkSession)
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = function(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        while portion := list(islice(made, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, field.type) for column, field in zip(zip(*portion), arrow)], schema=arrow)
+
+    return rows.mapInArrow(run, schema)
