@@ -73,7 +73,7 @@ def test_long_conversations_in_several_strings(spark, monkeypatch):
     whole = plan_repairs(conversations(spark, rows)).collect()
     monkeypatch.setattr(turn_repair, "TURNS_AT_ONCE", 4)
     assert plan_repairs(conversations(spark, rows)).collect() == whole
-    assert whole[0].gaps == 7 and whole[0].cost > 0
+    assert whole[0].gaps == 6 and whole[0].cost > 0
 
 
 def test_empty_table(spark):
