@@ -211,9 +211,9 @@ def decode_pieces(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_
     """The text of every row's ids, the inverse of encode_pieces; NULL ids give an empty text.
 
     The columns in keep are passed on."""
-    def run(rows: Iterable[list[int]]) -> Iterator[tuple]:
+    def run(rows: Iterable[np.ndarray]) -> Iterator[tuple]:
         encoder = _encoder(model)
         for ids in rows:
-            yield (encoder.decode(ids),)
+            yield (encoder.decode(ids.tolist()),)
 
     return map_texts(encoded, run, "text string", id_col, ids_col, keep)

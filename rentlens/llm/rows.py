@@ -35,14 +35,15 @@ def map_texts(docs: DataFrame, function: Callable[[Iterable[str]], Iterator[tupl
               id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """One output row per row of docs: its id, the columns in keep, and what function yields.
 
-    function gets the texts (or binary values, or lists) of a batch in order, NULL as an empty one, and
+    function gets the texts (or binary values, or lists as arrays) of a batch in order, NULL as an empty one, and
     yields one tuple per text with the columns that schema declares. Only the named columns
     are read.
     """
     share_package(docs.sparkSession)
     named = [id_col, *keep]
     text_type = docs.schema[text_col].dataType
-    empty = (F.array() if isinstance(text_type, T.ArrayType) else F.lit("")).cast(text_type)
+    lists = isinstance(text_type, T.ArrayType)
+    empty = (F.array() if lists else F.lit("")).cast(text_type)
     source = docs.select(*named, F.coalesce(F.col(text_col), empty).alias("__text"))
     added = T.StructType.fromDDL(schema)
     result = T.StructType([source.schema[c] for c in named] + added.fields)
@@ -51,7 +52,9 @@ def map_texts(docs: DataFrame, function: Callable[[Iterable[str]], Iterator[tupl
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches
                       for start in range(0, whole.num_rows, ROWS_AT_ONCE)):
-            rows = list(function(value.as_py() for value in batch.column(len(named))))
+            texts = batch.column(len(named))
+            rows = list(function((value.values.to_numpy(zero_copy_only=False) for value in texts) if lists
+                                 else (value.as_py() for value in texts)))
             columns = list(zip(*rows)) if rows else [()] * len(added)
             made = [pa.array(column, arrow.field(len(named) + i).type) for i, column in enumerate(columns)]
             kept = [batch.column(i).cast(arrow.field(i).type) for i in range(len(named))]
