@@ -8,19 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.functions.dates import days_late, ntz
+from rentlens.functions.dates import days_late, elapsed_micros, ntz
 from rentlens.operators.billing import MONEY, month_starts, rental_charges
 from rentlens.operators.common import distinct_payments, distinct_rentals
 
 
-def customer_account_statement(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Fees, late fees and payments of every customer in order of time.
-    Columns: customer_id, entry_time, kind, ref_id, amount, balance.
-
-    The running balance is summed per day first. A day's entries then start
-    from the balance of the days before, so no task orders all entries of a
-    customer.
-    """
+def account_entries(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Every fee, late fee and payment of known customers, payments being negative.
+    Columns: customer_id, entry_time, kind, ref_id, amount."""
     films = (t["inventory"].select("inventory_id", "film_id")
              .join(t["film"].select("film_id", "rental_rate", "rental_duration"), "film_id"))
     late = days_late("rental_date", "return_date", "rental_duration")
@@ -35,18 +30,77 @@ def customer_account_statement(t: Mapping[str, DataFrame]) -> DataFrame:
     paid = distinct_payments(t["payment"]).select(
         "customer_id", F.col("payment_id").alias("ref_id"), F.col("payment_date").alias("entry_time"),
         F.lit("payment").alias("kind"), (-F.col("amount")).cast(MONEY).alias("amount"))
-    entries = (charges.unionByName(paid).join(t["patron"].select("customer_id"), "customer_id", "left_semi")
-               .withColumn("day", F.to_date("entry_time")))
+    return charges.unionByName(paid).join(t["patron"].select("customer_id"), "customer_id", "left_semi")
+
+
+def _running_balance(entries: DataFrame, time: str, *order: str) -> DataFrame:
+    """entries with balance: the customer's amounts up to and including each, by time and the columns of order.
+
+    Amounts are summed per day first. A day's entries then start from the
+    balance of the days before, so no task orders all entries of a customer.
+    """
+    entries = entries.withColumn("day", F.to_date(time))
     days_before = (Window.partitionBy("customer_id").orderBy("day")
                    .rowsBetween(Window.unboundedPreceding, -1))
     opening = entries.groupBy("customer_id", "day").agg(F.sum("amount").alias("total")).select(
         "customer_id", "day", F.coalesce(F.sum("total").over(days_before), F.lit(0)).alias("opening"))
-    so_far = (Window.partitionBy("customer_id", "day").orderBy("entry_time", "kind", "ref_id")
+    so_far = (Window.partitionBy("customer_id", "day").orderBy(time, *order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (entries.withColumn("within_day", F.sum("amount").over(so_far))
-            .join(opening, ["customer_id", "day"])
-            .select("customer_id", "entry_time", "kind", "ref_id", "amount",
-                    (F.col("opening") + F.col("within_day")).cast(MONEY).alias("balance")))
+    return (entries.withColumn("within_day", F.sum("amount").over(so_far)).join(opening, ["customer_id", "day"])
+            .withColumn("balance", (F.col("opening") + F.col("within_day")).cast(MONEY))
+            .drop("day", "within_day", "opening"))
+
+
+def customer_account_statement(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Fees, late fees and payments of every customer in order of time.
+    Columns: customer_id, entry_time, kind, ref_id, amount, balance."""
+    return _running_balance(account_entries(t), "entry_time", "kind", "ref_id").select(
+        "customer_id", "entry_time", "kind", "ref_id", "amount", "balance")
+
+
+def balances_at(t: Mapping[str, DataFrame], requests: DataFrame, time: str) -> DataFrame:
+    """The balance of many customers, each at a time of its own: requests with a column balance.
+
+    requests has customer_id and the named time column. A balance is that of ``customer_balance``
+    at that time: what is dated exactly then counts, and a rental's late fees count with the rental.
+    Requests without a time or of unknown customers are left out.
+
+    Requests join the entries as rows without an amount, so one running sum answers all of them.
+    """
+    charges = rental_charges(t, distinct_rentals(t["rental"])).select(
+        "customer_id", F.col("rental_date").alias("time"), (F.col("fee") + F.col("late_days")).cast(MONEY).alias("amount"))
+    paid = distinct_payments(t["payment"]).select(
+        "customer_id", F.col("payment_date").alias("time"), (-F.col("amount")).cast(MONEY).alias("amount"))
+    asked = requests.select("customer_id", F.col(time).alias("time")).where("time IS NOT NULL").distinct().join(
+        t["patron"].select("customer_id"), "customer_id", "left_semi").select("*", F.lit(0).cast(MONEY).alias("amount"))
+    entries = (charges.unionByName(paid).withColumn("asked", F.lit(False))
+               .unionByName(asked.withColumn("asked", F.lit(True)))
+               .groupBy("customer_id", "time").agg(F.sum("amount").alias("amount"), F.max("asked").alias("asked")))
+    answers = _running_balance(entries, "time").where("asked").select(
+        "customer_id", F.col("time").alias(time), "balance")
+    return requests.join(answers, ["customer_id", time])
+
+
+def balance_at_each_rental(t: Mapping[str, DataFrame]) -> DataFrame:
+    """What each customer owed at the moment of each rental, that rental's fee included.
+    Columns: rental_id, customer_id, rental_date, balance."""
+    rentals = distinct_rentals(t["rental"]).select("rental_id", "customer_id", "rental_date")
+    return balances_at(t, rentals, "rental_date").select("rental_id", "customer_id", "rental_date", "balance")
+
+
+def open_charges(t: Mapping[str, DataFrame], as_of: dt.datetime) -> DataFrame:
+    """Charges still owed at ``as_of`` after each customer's payments settled the oldest first.
+    Columns: customer_id, kind, ref_id, amount, owed, days_open.
+
+    Refunds lower what was paid; a customer whose refunds exceed the payments has settled nothing.
+    """
+    entries = account_entries(t).where(F.col("entry_time") <= ntz(as_of))
+    paid = entries.where("kind = 'payment'").groupBy("customer_id").agg(F.greatest(-F.sum("amount"), F.lit(0)).alias("paid"))
+    charges = _running_balance(entries.where("kind != 'payment'"), "entry_time", "kind", "ref_id")
+    rest = F.least("amount", F.col("balance") - F.coalesce("paid", F.lit(0))).cast(MONEY)
+    open_for = elapsed_micros("entry_time", ntz(as_of)) / F.lit(86_400_000_000)
+    return charges.join(paid, "customer_id", "left").withColumn("owed", rest).where("owed > 0").select(
+        "customer_id", "kind", "ref_id", "amount", "owed", F.floor(open_for).cast("bigint").alias("days_open"))
 
 
 def balance_at_month_end_by_store(t: Mapping[str, DataFrame], first_month: dt.date = dt.date(2022, 1, 1),
@@ -103,6 +157,31 @@ select customer_id, entry_time, kind, ref_id, amount,
 from e where customer_id in (select customer_id from patron)
 """
 
+BALANCE_AT_EACH_RENTAL_SQL = """
+with r as (select distinct * from rental),
+e as (select r.customer_id, r.rental_date as moment, null as rental_id,
+             f.rental_rate + coalesce(greatest(0, (epoch_us(r.return_date) - epoch_us(r.rental_date)) // 86400000000
+                                                  - f.rental_duration), 0) as amount
+      from r join inventory i on i.inventory_id = r.inventory_id join film f on f.film_id = i.film_id
+      union all select customer_id, payment_date, null, -amount from (select distinct * from payment)
+      union all select customer_id, rental_date, rental_id, 0 from r),
+b as (select *, sum(amount) over (partition by customer_id order by moment range between unbounded preceding and current row)
+             as balance from e)
+select rental_id, customer_id, moment as rental_date, cast(balance as decimal(18,2)) as balance
+from b where rental_id is not null and customer_id in (select customer_id from patron)
+"""
+
+OPEN_CHARGES_SQL = _ENTRIES_SQL + """,
+k as (select * from e where entry_time <= timestamp '2022-07-31' and customer_id in (select customer_id from patron)),
+paid as (select customer_id, greatest(0, -sum(amount)) as paid from k where kind = 'payment' group by customer_id),
+c as (select *, sum(amount) over (partition by customer_id order by entry_time, kind, ref_id) as so_far
+      from k where kind <> 'payment'),
+o as (select c.*, least(c.amount, c.so_far - coalesce(paid.paid, 0)) as owed from c left join paid using (customer_id))
+select customer_id, kind, ref_id, amount, cast(owed as decimal(18,2)) as owed,
+       (epoch_us(timestamp '2022-07-31') - epoch_us(entry_time)) // 86400000000 as days_open
+from o where owed > 0
+"""
+
 BALANCE_AT_MONTH_END_BY_STORE_SQL = """
 with r as (select distinct * from rental), p as (select distinct * from payment),
 m as (select cast(unnest(generate_series(date '2022-02-01', date '2022-08-01', interval 1 month)) as date) as stop),

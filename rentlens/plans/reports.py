@@ -17,6 +17,8 @@ from rentlens.operators import (accounts, billing, housing, reports, revenue, sk
 from rentlens.sources.tables import HOUSING_TABLES, RENTAL_TABLES, load_tables
 
 # Parameters of the dated reports.
+# Reminders go out for charges open at this time.
+OPEN_CHARGES_AS_OF = dt.datetime(2022, 7, 31)
 BALANCE_DATE = dt.datetime(2022, 5, 15, 12, 0, 0)
 OVERDUE_AS_OF = dt.datetime(2022, 8, 1)
 REWARDS_AS_OF = dt.date(2022, 8, 15)
@@ -215,3 +217,11 @@ def customer_balance_at_month_end_by_store(spark, tables_dir):
 
 def film_stockout_report(spark, tables_dir):
     return stockouts.film_stockout_report(_t(spark, tables_dir))
+
+
+def customer_balance_at_rental(spark, tables_dir):
+    return accounts.balance_at_each_rental(_t(spark, tables_dir))
+
+
+def open_charges_report(spark, tables_dir):
+    return accounts.open_charges(_t(spark, tables_dir), OPEN_CHARGES_AS_OF)

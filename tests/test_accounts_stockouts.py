@@ -19,6 +19,36 @@ def test_statement_matches_sql_and_ends_at_the_balance(spark, sf_mid):
     assert all(balances[r.customer_id] == r.balance for r in last.collect())
 
 
+def test_balances_at_rentals_match_sql(spark, sf_mid):
+    t = load_tables(spark, sf_mid)
+    assert_same(accounts.balance_at_each_rental(t), sf_mid, accounts.BALANCE_AT_EACH_RENTAL_SQL)
+
+
+def test_balances_of_any_customers_and_times(spark, sf_small):
+    t = load_tables(spark, sf_small)
+    times = [dt.datetime(2021, 1, 1), dt.datetime(2022, 3, 9, 12), dt.datetime(2022, 7, 30), None]
+    customers = [r.customer_id for r in t["patron"].select("customer_id").orderBy("customer_id").limit(20).collect()]
+    requests = spark.createDataFrame([(c, at, "kept") for c in [*customers, -1] for at in times] * 2,
+                                     "customer_id bigint, at timestamp_ntz, note string")
+    found = accounts.balances_at(t, requests, "at").collect()
+    assert len(found) == 2 * 3 * len(customers) and {r.note for r in found} == {"kept"}
+    for at in times[:3]:
+        expected = {r.customer_id: r.balance for r in billing.customer_balance(t, at).collect()}
+        assert all(expected[r.customer_id] == r.balance for r in found if r.at == at)
+
+
+def test_open_charges_match_sql_and_the_balance(spark, sf_mid):
+    t, as_of = load_tables(spark, sf_mid), dt.datetime(2022, 7, 31)
+    found = accounts.open_charges(t, as_of)
+    assert_same(found, sf_mid, accounts.OPEN_CHARGES_SQL)
+    owed = {r.customer_id: r.owed for r in found.groupBy("customer_id").agg(F.sum("owed").alias("owed")).collect()}
+    entries = accounts.account_entries(t).where(F.col("entry_time") <= F.lit("2022-07-31").cast("timestamp_ntz"))
+    for r in entries.groupBy("customer_id").agg(F.sum("amount").alias("balance"), F.sum(
+            F.when(F.col("kind") == "payment", -F.col("amount")).otherwise(0)).alias("paid")).collect():
+        if r.paid >= 0:
+            assert owed.get(r.customer_id, 0) == max(r.balance, 0)
+
+
 def test_store_balances_match_sql_and_the_customer_balances(spark, sf_mid):
     t = load_tables(spark, sf_mid)
     found = accounts.balance_at_month_end_by_store(t)
