@@ -5,7 +5,9 @@ every view (``actor_info``, ``film_list``, ``sales_by_store``, ...) and call
 ``film_in_stock(film, store)``, ``film_not_in_stock(film, store)`` and
 ``inventory_in_stock(copy)``, ``inventory_held_by_customer(copy)`` and
 ``customer_balance(customer, date)`` and ``rewards_report(purchases, amount,
-date)`` like the functions of a database schema. The
+date)`` and ``film_text_search(words)`` like the functions of a database schema.
+With a folder of linked tables, ``category``, ``customer``, ``address``,
+``city`` and ``country`` can be joined by their ids, too. The
 functions are SQL functions, so Catalyst inlines them into the caller's
 plan instead of calling out per row.
 """
@@ -14,7 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.operators import reports, revenue, views
+from rentlens.operators import accounts, reports, revenue, views
+from rentlens.plans.linked_tables import read_linked_tables
 from rentlens.plans.storage import SALES_SCHEMA
 from rentlens.schemas import ADDRESS
 from rentlens.sources.snapshots import VersionedTable
@@ -22,6 +25,7 @@ from rentlens.sources.tables import HOUSING_TABLES, RENTAL_TABLES, load_tables
 
 VIEWS = {
     "actor_info": views.actor_info,
+    "customer_balance_at_rental": accounts.balance_at_each_rental,
     "customer_list": views.customer_list,
     "film_list": views.film_list,
     "film_list_capitalized": views.film_list_capitalized,
@@ -96,6 +100,12 @@ FUNCTIONS = (
               LEFT JOIN charged c ON c.customer_id = p.customer_id
               LEFT JOIN paid pd ON pd.customer_id = p.customer_id
               WHERE p_customer_id IS NULL OR p.customer_id = p_customer_id""",
+    r"""CREATE OR REPLACE TEMPORARY FUNCTION film_text_search(p_words STRING)
+       RETURNS TABLE (film_id BIGINT, title STRING)
+       RETURN SELECT film_id, title FROM film
+              WHERE size(regexp_extract_all(p_words, r'[\p{L}\p{N}]+', 0)) > 0
+                AND forall(regexp_extract_all(p_words, r'[\p{L}\p{N}]+', 0), word -> array_contains(transform(
+                      regexp_extract_all(concat_ws(' ', title, description), r'[\p{L}\p{N}]+', 0), w -> lower(w)), lower(word)))""",
     f"""CREATE OR REPLACE TEMPORARY FUNCTION rewards_report(min_monthly_purchases INT,
                                                           min_dollar_amount_purchased DECIMAL(10,2),
                                                           as_of DATE)
@@ -121,9 +131,14 @@ FUNCTIONS = (
 )
 
 
-def register_catalog(spark: SparkSession, tables_dir: str, stored_sales: str | None = None) -> list[str]:
+def register_catalog(spark: SparkSession, tables_dir: str, stored_sales: str | None = None,
+                     linked_tables: str | None = None) -> list[str]:
     """Register tables, views and functions; returns the registered names.
 
+    ``linked_tables`` is a folder that ``build_linked_tables`` wrote. Its tables then
+    stand under their names, ``staff`` and ``store`` with an address_id in place of
+    the address, and ``film_category`` without the category's name.
+
     ``rental_by_category`` serves the stored sales per category in the folder
     ``stored_sales``, as refreshed last; without one it is not registered.
     """
@@ -141,7 +156,12 @@ def register_catalog(spark: SparkSession, tables_dir: str, stored_sales: str | N
     for statement in FUNCTIONS:
         spark.sql(statement)
     names += ["film_in_stock", "film_not_in_stock", "inventory_in_stock", "month_end",
-              "inventory_held_by_customer", "customer_balance", "rewards_report"]
+              "inventory_held_by_customer", "customer_balance", "film_text_search", "rewards_report"]
+    if linked_tables is not None:
+        linked = read_linked_tables(spark, linked_tables) | {"film_category": t["film_category"].drop("category_name")}
+        for name, rows in linked.items():
+            rows.createOrReplaceTempView(name)
+        names += [name for name in linked if name not in names]
     return names
 
 

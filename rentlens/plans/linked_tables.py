@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import validation
 from rentlens.operators.validation import CheckedRows
-from rentlens.plans.loads import Load
+from rentlens.plans.loads import Load, admitted_rows
 from rentlens.schemas import Key, Reference, Rule
 from rentlens.session import job_dir
 from rentlens.sources.tables import load_tables
@@ -57,6 +57,12 @@ def build_linked_tables(spark: SparkSession, t: Mapping[str, DataFrame], out_dir
     return reduce(DataFrame.unionByName, map(listed, ENTRIES))
 
 
+def read_linked_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The linked tables stored in a folder. ``category`` has its name as ``name``, too."""
+    tables = {name: admitted_rows(spark, out_dir, name) for name in (*ENTRIES, *HOLDERS.values())}
+    return tables | {"category": tables["category"].withColumn("name", F.col("category_name"))}
+
+
 def schema_tables_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the linked tables of a folder of flat tables below the shared folder."""
     return build_linked_tables(spark, load_tables(spark, tables_dir), job_dir(spark, "linked_tables"))
