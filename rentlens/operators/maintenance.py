@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.dates import ntz
-from rentlens.sources.snapshots import require_unique
+from rentlens.operators.common import require_unique
 
 
 def _default_value(text: str, type_name: str, now: dt.datetime) -> Column:

@@ -177,8 +177,8 @@ def _held_more_than_once(rows: DataFrame, columns: list[str], flag: str) -> Data
 
 def check_rows(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable[Rule],
                references: Iterable[Reference], parents: Mapping[str, DataFrame],
-               unreadable: str | None = None) -> DataFrame:
-    """Distinct rows of ``table`` with a ``reasons`` array of broken rules.
+               unreadable: str | None = None, distinct: bool = False) -> DataFrame:
+    """Distinct rows of ``table`` (``distinct``: they are already) with a ``reasons`` array of broken rules.
 
     A key is broken when another distinct row holds the same values; a
     reference when its non-NULL value names no row of the given parent.
@@ -187,7 +187,7 @@ def check_rows(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable
     """
     # Copies collapse map-side before any shuffle, so a row repeated a
     # billion times costs one row per task.
-    d = rows.dropDuplicates()
+    d = rows if distinct else rows.dropDuplicates()
     checks: list[Column] = []
     for key in keys:
         cols = list(key.columns)

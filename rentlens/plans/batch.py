@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import reports, revenue
 from rentlens.session import job_dir
-from rentlens.sources.snapshots import VersionedTable
+from rentlens.sources.stored import StoredTables
 from rentlens.sources.tables import load_tables
 
 RENTAL_REPORTS = {
@@ -22,15 +22,14 @@ RENTAL_REPORTS = {
 
 
 def run_report_batch(spark: SparkSession, t, out_dir: str) -> DataFrame:
-    """Write every rental report to ``out_dir/<report>`` as a committed
-    version and return ``report, rows`` counted from what was stored."""
-    summary = None
+    """Store every rental report in ``out_dir``, all at once, and return
+    ``report, rows`` counted from what was stored."""
+    summary, change = None, StoredTables(spark, out_dir).begin()
     for name, build in RENTAL_REPORTS.items():
-        table = VersionedTable(spark, f"{out_dir}/{name}")
-        table.replace(build(t))
-        counted = (table.read().agg(F.count(F.lit(1)).alias("rows"))
+        counted = (change.replace(name, build(t)).agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("report"), "rows"))
         summary = counted if summary is None else summary.unionByName(counted)
+    change.publish()
     return summary
 
 

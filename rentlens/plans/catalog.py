@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.operators import accounts, reports, revenue, views
 from rentlens.plans.linked_tables import read_linked_tables
-from rentlens.plans.storage import SALES_SCHEMA
+from rentlens.plans.storage import stored_sales as read_stored_sales
 from rentlens.schemas import ADDRESS
-from rentlens.sources.snapshots import VersionedTable
 from rentlens.sources.tables import HOUSING_TABLES, RENTAL_TABLES, load_tables
 
 VIEWS = {
@@ -151,7 +150,7 @@ def register_catalog(spark: SparkSession, tables_dir: str, stored_sales: str | N
         build(t).createOrReplaceTempView(name)
         names.append(name)
     if stored_sales is not None:
-        VersionedTable(spark, stored_sales, schema=SALES_SCHEMA).read().createOrReplaceTempView("rental_by_category")
+        read_stored_sales(spark, stored_sales).createOrReplaceTempView("rental_by_category")
         names.append("rental_by_category")
     for statement in FUNCTIONS:
         spark.sql(statement)

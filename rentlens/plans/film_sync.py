@@ -1,7 +1,7 @@
 """Bring the stored film catalog to the state of a full delivery.
 
-The catalog's tables are written first and become current together, by one
-commit that names their folders, so a stopped run leaves the earlier catalog.
+The catalog's tables become current together, so a stopped run leaves the
+earlier catalog.
 """
 
 from __future__ import annotations
@@ -13,26 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions.dates import ntz
-from rentlens.sources.snapshots import VersionedTable
+from rentlens.sources.stored import StoredTables
 
 CATALOG_TABLES = ("film", "film_actor", "film_category")
 
 
-def _current(spark: SparkSession, catalog_dir: str) -> VersionedTable:
-    """The commit log of the catalog: which folder holds each table now."""
-    return VersionedTable(spark, f"{catalog_dir}/current", schema="tbl string, path string")
-
-
 def read_film_catalog(spark: SparkSession, catalog_dir: str) -> dict[str, DataFrame]:
     """The current film, film_actor and film_category tables."""
-    return {r.tbl: spark.read.parquet(r.path) for r in _current(spark, catalog_dir).read().collect()}
+    return {name: StoredTables(spark, catalog_dir).read(name) for name in CATALOG_TABLES}
 
 
 def write_film_catalog(spark: SparkSession, tables: Mapping[str, DataFrame], catalog_dir: str) -> None:
     """Make these tables the catalog, all at once."""
-    written = {name: VersionedTable(spark, f"{catalog_dir}/{name}").stage(tables[name]) for name in CATALOG_TABLES}
-    _current(spark, catalog_dir).replace(spark.createDataFrame(
-        [(name, stage.data_path) for name, stage in written.items()], "tbl string, path string"))
+    change = StoredTables(spark, catalog_dir).begin()
+    for name in CATALOG_TABLES:
+        change.replace(name, tables[name])
+    change.publish()
 
 
 def sync_film_catalog(spark: SparkSession, delivery: Mapping[str, DataFrame], inventory: DataFrame,

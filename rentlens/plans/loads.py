@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from rentlens.operators.validation import CheckedRows
 from rentlens.schemas import LOAD_ORDER, schema_of
 from rentlens.session import job_dir
 from rentlens.sources import records
-from rentlens.sources.snapshots import StagedVersion, VersionedTable
+from rentlens.sources.stored import StoredTables
 from rentlens.sources.tables import load_tables, table_path
 
 
@@ -29,56 +30,43 @@ class RejectedRows(ValueError):
 
 
 class Load:
-    """The tables of one load, published together at its end."""
+    """The tables of one load, which become current together at its end."""
 
     def __init__(self, spark: SparkSession, out_dir: str, quarantine: bool):
-        self.spark, self.out_dir, self.quarantine = spark, out_dir, quarantine
-        self.staged: list[StagedVersion] = []
+        self.change, self.quarantine = StoredTables(spark, out_dir).begin(), quarantine
 
     def store(self, checked: CheckedRows, partition_by: tuple[str, ...] = (), prepare=None) -> DataFrame:
-        """Write checked rows once, partitioned by ``accepted``: admitted rows and
-        the quarantine (with reasons) are separate partition folders of one
-        write. Returns the admitted rows read back.
+        """Write the admitted rows as the table, and the others with their reasons
+        beside it. Returns the admitted rows read back.
 
         With ``quarantine`` off, any rejected row fails the load.
         """
-        rows = checked.rows.withColumn("accepted", F.size("reasons") == 0)
-        if prepare is not None:
-            rows = prepare(rows)
-        table = VersionedTable(self.spark, f"{self.out_dir}/{checked.table}",
-                               partition_by=("accepted",) + partition_by)
-        written = table.stage(rows)
-        if not self.quarantine and not written.read().where(~F.col("accepted")).isEmpty():
+        rows = checked.rows.checkpoint()
+        rejected = self.change.replace(f"{checked.table}_rejected", rows.where(F.size("reasons") > 0))
+        if not self.quarantine and not rejected.isEmpty():
             raise RejectedRows(f"{checked.table}: rows rejected and quarantine is off")
-        self.staged.append(written)
-        return written.read().where(F.col("accepted")).drop("accepted", "reasons")
+        admitted = rows.where(F.size("reasons") == 0).drop("reasons")
+        return self.change.replace(checked.table, admitted if prepare is None else prepare(admitted), partition_by)
 
     def publish(self) -> None:
-        for written in self.staged:
-            written.publish()
-
-
-def stored_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """All checked rows of a stored table, with ``accepted`` and ``reasons``."""
-    return VersionedTable(spark, f"{out_dir}/{table}").read()
+        self.change.publish()
 
 
 def admitted_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """The stored table: admitted rows only (their partition folders)."""
-    return stored_rows(spark, out_dir, table).where(F.col("accepted")).drop("accepted", "reasons")
+    """The stored table: admitted rows only."""
+    return StoredTables(spark, out_dir).read(table)
 
 
 def quarantined_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """Rejected rows with their reasons."""
-    return stored_rows(spark, out_dir, table).where(~F.col("accepted")).drop("accepted")
+    return StoredTables(spark, out_dir).read(f"{table}_rejected")
 
 
 def _decisions(spark: SparkSession, out_dir: str, tables: list[str]) -> DataFrame:
-    frames = [validation.decisions(stored_rows(spark, out_dir, t).drop("accepted"), t) for t in tables]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    admitted = F.array().cast("array<string>")
+    frames = [validation.decisions(rows, t) for t in tables for rows in (
+        admitted_rows(spark, out_dir, t).withColumn("reasons", admitted), quarantined_rows(spark, out_dir, t))]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def load_housing(spark: SparkSession, students: DataFrame, rooms: DataFrame, out_dir: str,
@@ -120,28 +108,27 @@ def load_rental_catalog(spark: SparkSession, sources: Mapping[str, str], out_dir
     """
     load = Load(spark, out_dir, quarantine)
     stored: dict[str, DataFrame] = {}
+    counts = []
     for table in LOAD_ORDER:
         raw = spark.read.schema(schema_of(table)).parquet(sources[table])
+        # Read once: copies are counted, and all checks run on the distinct rows.
+        rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).checkpoint()
         checked = CheckedRows(table, validation.check_rows(
-            raw, table, validation.table_keys(table), validation.table_rules(table),
-            validation.table_references(table), stored))
+            rows.drop("copies"), table, validation.table_keys(table), validation.table_rules(table),
+            validation.table_references(table), stored, distinct=True))
         partition = ("month",) if table == "payment" else ()
         stored[table] = load.store(checked, partition, _with_month if table == "payment" else None)
+        whole = rows.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"), F.count(F.lit(1)).alias("distinct_rows"))
+        written = stored[table].agg(F.count(F.lit(1)).alias("rows_written"))
+        counts.append(_side_by_side(table, whole, written))
     load.publish()
-    counts = []
-    for table in LOAD_ORDER:
-        raw = spark.read.schema(schema_of(table)).parquet(sources[table])
-        checked_counts = stored_rows(spark, out_dir, table).groupBy(F.lit(table).alias("tbl")).agg(
-            F.count(F.when(F.col("accepted"), 1)).alias("rows_written"),
-            F.count(F.when(~F.col("accepted"), 1)).alias("rows_rejected"))
-        read_counts = raw.groupBy(F.lit(table).alias("tbl")).agg(F.count(F.lit(1)).alias("rows_read"))
-        counts.append(read_counts.join(checked_counts, "tbl", "left").select(
-            "tbl", "rows_read", F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
-            F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts).select(
+        "tbl", "rows_read", "rows_written", (F.col("distinct_rows") - F.col("rows_written")).alias("rows_rejected"))
+
+
+def _side_by_side(table: str, *one_row_each: DataFrame) -> DataFrame:
+    """Single rows joined into one, with the table's name."""
+    return reduce(lambda left, right: left.join(right, "tbl"), (rows.withColumn("tbl", F.lit(table)) for rows in one_row_each))
 
 
 def housing_validated_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +148,6 @@ def rental_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_rental_catalog(spark, sources, job_dir(spark, "rental_catalog"))
 
 
-REPORT_SCHEMA = "report string, id bigint, room string, amount bigint"
 # Writer options per report format: JSON keeps NULL fields; XML writes one
 # <row> element per row under a <rows> root.
 REPORT_FORMATS = {
@@ -177,8 +163,8 @@ def run_housing_pipeline(spark: SparkSession, students_docs: str, rooms_docs: st
     Reads both record sets with a declared schema, types them, validates
     rooms then students, stores admitted rows (rejected ones with reasons),
     runs the four room reports on the stored rows and writes each as JSON
-    with NULL fields kept (or as XML with ``fmt="xml"``). Every output is a new committed version, so a
-    re-run replaces rather than doubles. Returns the four reports united.
+    with NULL fields kept (or as XML with ``fmt="xml"``). A re-run replaces what
+    was stored rather than doubling it. Returns the four reports united.
     """
     if fmt not in REPORT_FORMATS:
         raise ValueError(f"unknown report format: {fmt}")
@@ -203,15 +189,11 @@ def run_housing_pipeline(spark: SparkSession, students_docs: str, rooms_docs: st
         "mixed_sex": housing.mixed_sex_rooms(typed_students, stored_rooms)
         .select("id", "room", null_amount.alias("amount")),
     }
-    out = None
-    for name, df in reports.items():
-        target = VersionedTable(spark, f"{out_dir}/reports/{name}", fmt=fmt,
-                                schema="id bigint, room string, amount bigint",
-                                options=REPORT_FORMATS[fmt])
-        target.replace(df)
-        back = target.read().select(F.lit(name).alias("report"), "id", "room", "amount")
-        out = back if out is None else out.unionByName(back)
-    return out
+    change = StoredTables(spark, f"{out_dir}/reports", fmt, REPORT_FORMATS[fmt]).begin()
+    stored = [change.replace(name, df).select(F.lit(name).alias("report"), "id", "room", "amount")
+              for name, df in reports.items()]
+    change.publish()
+    return reduce(DataFrame.unionByName, stored)
 
 
 def _catalog_sql() -> str:

@@ -13,7 +13,7 @@ from rentlens.plans.catalog import register_catalog
 from rentlens.plans.linked_tables import build_linked_tables
 from rentlens.plans.loads import REPORT_FORMATS
 from rentlens.plans.storage import refresh_sales_by_category
-from rentlens.sources.snapshots import VersionedTable
+from rentlens.sources.stored import StoredTables
 from rentlens.sources.tables import load_tables
 
 #: What holds no separator: quoted text and names, comments, and other text.
@@ -66,13 +66,12 @@ def run_sql_files(spark: SparkSession, tables_dir: str, sql_dir: str, out_dir: s
     sales_dir = f"{out_dir}/rental_by_category"
     refresh_sales_by_category(spark, load_tables(spark, tables_dir), sales_dir)
     register_catalog(spark, tables_dir, stored_sales=sales_dir)
+    change = StoredTables(spark, f"{out_dir}/reports", fmt, REPORT_FORMATS[fmt]).begin()
     reports = {}
     for file in sorted(files):
-        rows = spark.sql(file.value.strip().rstrip(";"))
-        table = VersionedTable(spark, f"{out_dir}/reports/{os.path.splitext(file.name)[0]}", fmt=fmt,
-                               options=REPORT_FORMATS[fmt])
-        table.replace(rows)
-        reports[os.path.splitext(file.name)[0]] = table.read()
+        name = os.path.splitext(file.name)[0]
+        reports[name] = change.replace(name, spark.sql(file.value.strip().rstrip(";")))
+    change.publish()
     return reports
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import maintenance, revenue
+from rentlens.operators.common import require_unique
 from rentlens.session import job_dir
 from rentlens.sources import payments, records
-from rentlens.sources.snapshots import VersionedTable, require_unique
+from rentlens.sources.stored import StoredTables
 from rentlens.sources.tables import load_tables
 
 SALES_SCHEMA = "category string, total_sales decimal(15,2)"
@@ -21,12 +22,15 @@ def refresh_sales_by_category(spark: SparkSession, t, path: str) -> DataFrame:
     content, replacing earlier content atomically; returns the stored table.
     A category that occurs twice fails the refresh and leaves the table as it was.
     """
-    sales = revenue.sales_by_film_category(t)
-    table = VersionedTable(spark, path, schema=SALES_SCHEMA)
-    written = table.stage(sales)
-    require_unique(written.read(), ["category"], "sales by category")
-    written.publish()
-    return table.read().orderBy(F.col("total_sales").desc(), F.col("category"))
+    change = StoredTables(spark, path).begin()
+    require_unique(change.replace("sales", revenue.sales_by_film_category(t)), ["category"], "sales by category")
+    change.publish()
+    return stored_sales(spark, path).orderBy(F.col("total_sales").desc(), F.col("category"))
+
+
+def stored_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The sales per category as refreshed last."""
+    return StoredTables(spark, path).read("sales", SALES_SCHEMA)
 
 
 def rental_by_category_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def rental_by_category_refresh(spark: SparkSession, tables_dir: str) -> DataFram
 def partition_payments_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = job_dir(spark, "payments_by_month")
     return payments.partition_payments_by_month(
-        spark, load_tables(spark, tables_dir)["payment"], f"{base}/payment", f"{base}/rejected")
+        spark, load_tables(spark, tables_dir)["payment"], base)
 
 
 # Months read back by the range-read job.
@@ -48,8 +52,8 @@ READ_LAST_MONTH = dt.date(2022, 5, 1)
 def read_payment_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = job_dir(spark, "payments_by_month")
     payments.partition_payments_by_month(
-        spark, load_tables(spark, tables_dir)["payment"], f"{base}/payment", f"{base}/rejected")
-    return payments.read_payment_months(spark, f"{base}/payment", READ_FIRST_MONTH, READ_LAST_MONTH)
+        spark, load_tables(spark, tables_dir)["payment"], base)
+    return payments.read_payment_months(spark, base, READ_FIRST_MONTH, READ_LAST_MONTH)
 
 
 def report_json_export(spark: SparkSession, tables_dir: str, layout: str = "lines") -> DataFrame:
@@ -81,10 +85,11 @@ def restricted_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     report, remaining = maintenance.restricted_delete(
         film, "film_id", requested,
         [(t["film_actor"], "film_id"), (t["film_category"], "film_id"), (t["inventory"], "film_id")])
-    base = job_dir(spark, "film_delete")
-    VersionedTable(spark, f"{base}/report").replace(report)
-    VersionedTable(spark, f"{base}/film").replace(remaining)
-    return VersionedTable(spark, f"{base}/report").read()
+    change = StoredTables(spark, job_dir(spark, "film_delete")).begin()
+    change.replace("film", remaining)
+    stored_report = change.replace("report", report)
+    change.publish()
+    return stored_report
 
 
 PAYMENT_MONTHS_SQL = """

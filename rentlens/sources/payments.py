@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.dates import ntz
 from rentlens.schemas import PAYMENT_RANGE
-from rentlens.sources.snapshots import VersionedTable
+from rentlens.sources.stored import StoredTables
 
 PAYMENT_COLUMNS = ("payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date")
-STORED_SCHEMA = ("payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, "
-                 "amount decimal(5,2), payment_date timestamp_ntz, month date")
+PAYMENT_SCHEMA = ("payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, "
+                  "amount decimal(5,2), payment_date timestamp_ntz")
+STORED_SCHEMA = f"{PAYMENT_SCHEMA}, month date"
 # Months the payment table accepts: January to July 2022, as [first, stop).
 FIRST_MONTH, STOP_MONTH = PAYMENT_RANGE
 
@@ -41,22 +42,25 @@ def route_by_month(payments: DataFrame, first: dt.date = FIRST_MONTH,
     return accepted, rejected
 
 
-def payment_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, partition_by=("month",), schema=STORED_SCHEMA)
+def stored_payments(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The payment table."""
+    return StoredTables(spark, store_dir).read("payment", STORED_SCHEMA)
 
 
-def rejected_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path)
+def rejected_payments(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Payments dated outside the table's months."""
+    return StoredTables(spark, store_dir).read("rejected", PAYMENT_SCHEMA)
 
 
-def partition_payments_by_month(spark: SparkSession, payments: DataFrame, table_path: str,
-                                rejected_path: str) -> DataFrame:
+def partition_payments_by_month(spark: SparkSession, payments: DataFrame, store_dir: str) -> DataFrame:
     """Replace the table with ``payments`` routed to monthly partitions and
-    return the stored table read back; rejected rows go to ``rejected_path``."""
+    return the stored table read back; rejected rows are stored beside it."""
     accepted, rejected = route_by_month(payments)
-    payment_table(spark, table_path).replace(accepted)
-    rejected_table(spark, rejected_path).replace(rejected)
-    return payment_table(spark, table_path).read()
+    change = StoredTables(spark, store_dir).begin()
+    change.replace("payment", accepted, ("month",))
+    change.replace("rejected", rejected)
+    change.publish()
+    return stored_payments(spark, store_dir)
 
 
 def _stored_around(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -67,34 +71,30 @@ def _stored_around(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.where(F.col("month").isin(months) & near)
 
 
-def append_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: str,
-                         table_path: str, rejected_path: str) -> bool:
+def append_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: str, store_dir: str) -> bool:
     """Append one batch exactly once.
 
     Rows already stored (identical in every column) are not stored again;
-    a batch id that was already committed is skipped. Returns whether the
-    batch was written.
+    a batch id that came last already is skipped. Returns whether the batch
+    was written.
     """
-    return append_payments(payment_table(spark, table_path), rejected_table(spark, rejected_path), batch, batch_id)
-
-
-def append_payments(table: VersionedTable, rejected_rows: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
-    """As :func:`append_payment_batch`, for tables that stay open over many
-    batches, so that their commit logs are read once."""
-    if str(batch_id) in table.committed_batches():
+    tables = StoredTables(spark, store_dir)
+    if tables.took(batch_id):
         return False
     accepted, rejected = route_by_month(batch)
-    if table.exists():
-        stored = _stored_around(table.read(), accepted)
-        accepted = accepted.join(stored, [accepted[c].eqNullSafe(stored[c]) for c in PAYMENT_COLUMNS], "left_anti")
-    rejected_rows.append(rejected, batch_id)
-    return table.append(accepted, batch_id)
+    stored = _stored_around(tables.read("payment", STORED_SCHEMA), accepted)
+    change = tables.begin()
+    change.add("payment", accepted.join(stored, [accepted[c].eqNullSafe(stored[c]) for c in PAYMENT_COLUMNS], "left_anti"),
+               ("month",))
+    change.add("rejected", rejected)
+    change.publish(batch_id)
+    return True
 
 
-def read_payment_months(spark: SparkSession, table_path: str, first: dt.date,
+def read_payment_months(spark: SparkSession, store_dir: str, first: dt.date,
                         last: dt.date) -> DataFrame:
     """Stored payments whose month lies in ``[first, last]``; only those
     months' partition folders are read."""
     lo, hi = first.replace(day=1), last.replace(day=1)
-    return payment_table(spark, table_path).read().where(
+    return stored_payments(spark, store_dir).where(
         (F.col("month") >= F.lit(lo)) & (F.col("month") <= F.lit(hi)))

@@ -19,10 +19,10 @@ BUCKETS = 16
 
 
 class StoredTables:
-    """The current state of the tables in a folder."""
+    """The current state of the tables in a folder, as Parquet or in another of Spark's formats."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", options: dict[str, str] | None = None):
+        self.spark, self.path, self.fmt, self.options = spark, path.rstrip("/"), fmt, options or {}
         self._folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/changes")
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -43,12 +43,17 @@ class StoredTables:
         return self.spark._jvm.org.apache.hadoop.fs.Path(self._folder, name)
 
     def state(self) -> dict:
-        """The last change: its number, how many there were, its label, stopped numbers, and since when tables count."""
+        """The last change: its number, how many there were, stopped numbers, since when tables count, and
+        the last label of each source."""
         done = [name for name in self._names() if name.endswith(".done")]
         if not done:
-            return {"last": 0, "changes": 0, "label": None, "stopped": [], "since": {}}
+            return {"last": 0, "changes": 0, "labels": {}, "stopped": [], "since": {}}
         return json.loads(self.spark.read.text(f"{self.path}/changes/{done[-1]}", wholetext=True).first()[0])
 
+    def took(self, label: str) -> bool:
+        """Whether the last change of the label's source has this label. 'a:7' is of source 'a'."""
+        return self.state()["labels"].get(label.rpartition(":")[0]) == label
+
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """A table's current rows. One never written is empty and needs a schema."""
         state = self.state()
@@ -56,8 +61,10 @@ class StoredTables:
             if schema is None:
                 raise FileNotFoundError(f"{self.path} has no table {table}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read if schema is None else self.spark.read.schema(f"{schema}, change int")
-        rows = reader.parquet(f"{self.path}/{table}")
+        reader = self.spark.read.format(self.fmt).options(**self.options)
+        if schema is not None:
+            reader = reader.schema(f"{schema}, change int")
+        rows = reader.load(f"{self.path}/{table}")
         return rows.where(F.col("change").between(state["since"][table], state["last"])
                           & ~F.col("change").isin(state["stopped"])).drop("change")
 
@@ -84,9 +91,10 @@ class Change:
     def add(self, table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write rows to be added to a table; returns them read back."""
         folder = f"{self.tables.path}/{table}/change={self.number}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        fmt, options = self.tables.fmt, self.tables.options
+        rows.write.partitionBy(*partition_by).format(fmt).options(**options).save(folder)
         self.since.setdefault(table, self.number)
-        return self.tables.spark.read.schema(rows.schema).parquet(folder)
+        return self.tables.spark.read.format(fmt).options(**options).schema(rows.schema).load(folder)
 
     def replace(self, table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write rows that become the table's whole content; returns them read back."""
@@ -97,12 +105,43 @@ class Change:
         """Make everything written current, all at once."""
         if self.tables.state()["last"] != self.state["last"]:
             raise FileExistsError(f"{self.tables.path}: another change became current meanwhile")
-        last = self.state["last"]
+        last, labels = self.state["last"], self.state["labels"]
+        if label is not None:
+            labels = labels | {label.rpartition(":")[0]: label}
         self.tables._write(f"{self.number:09d}.done", json.dumps({
-            "last": self.number, "changes": self.place, "label": label, "since": self.since,
+            "last": self.number, "changes": self.place, "labels": labels, "since": self.since,
             "stopped": self.state["stopped"] + list(range(last + 1, self.number))}))
 
 
+class StoredTable:
+    """One table in a folder of its own."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition_by: tuple[str, ...] = ()):
+        self.tables, self.schema, self.partition_by = StoredTables(spark, path), schema, partition_by
+
+    def exists(self) -> bool:
+        return "rows" in self.tables.state()["since"]
+
+    def read(self) -> DataFrame:
+        return self.tables.read("rows", self.schema)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> bool:
+        """Make rows the whole content. With a label that came last already, nothing is written."""
+        return self._write(rows, label, whole=True)
+
+    def append(self, rows: DataFrame, label: str) -> bool:
+        """Add rows, unless this label came last already; returns whether they were written."""
+        return self._write(rows, label, whole=False)
+
+    def _write(self, rows: DataFrame, label: str | None, whole: bool) -> bool:
+        if label is not None and self.tables.took(label):
+            return False
+        change = self.tables.begin()
+        (change.replace if whole else change.add)("rows", rows, self.partition_by)
+        change.publish(label)
+        return True
+
+
 def bucket(id_col: str) -> Column:
     """The folder of a row with this id."""
     return F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")

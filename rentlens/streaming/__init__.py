@@ -2,7 +2,7 @@
 monthly payment routing and student record ingest.
 
 Every job keeps its progress in a checkpoint folder and writes through
-``foreachBatch`` into committed table versions. A version is keyed by the
+``foreachBatch`` into stored tables. What a batch adds is labelled by the
 query's id and the batch's number, so a query restarted from its checkpoint
 neither loses nor repeats a batch, and another query's batches are never
 taken for its own.

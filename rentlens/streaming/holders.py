@@ -48,7 +48,7 @@ def start_holder_stream(spark: SparkSession, events_dir: str, store_dir: str, ch
 
     def write(batch: DataFrame, batch_id: int) -> None:
         label = batch_key(batch, batch_id)
-        if tables.state()["label"] == label:
+        if tables.took(label):
             consume(batch)
         else:
             _store_batch(tables, batch, label)

@@ -15,14 +15,12 @@ from rentlens.sources import payments
 from rentlens.streaming.common import batch_key, consume, file_stream, run_to_end
 
 
-def start_payment_routing(spark: SparkSession, payment_source: str, table_path: str,
-                          rejected_path: str, checkpoint: str,
+def start_payment_routing(spark: SparkSession, payment_source: str, store_dir: str, checkpoint: str,
                           max_files_per_trigger: int | None = None):
     stream = file_stream(spark, payment_source, DDL["payment"], max_files_per_trigger=max_files_per_trigger)
-    table, rejected = payments.payment_table(spark, table_path), payments.rejected_table(spark, rejected_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not payments.append_payments(table, rejected, batch, batch_key(batch, batch_id)):
+        if not payments.append_payment_batch(spark, batch, batch_key(batch, batch_id), store_dir):
             consume(batch)
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -32,6 +30,5 @@ def start_payment_routing(spark: SparkSession, payment_source: str, table_path:
 def payment_stream_monthly_partition(spark: SparkSession, payment_source: str,
                                      work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the payment stream into monthly partitions; return the stored table."""
-    run_to_end(start_payment_routing(spark, payment_source, f"{work_dir}/payment", f"{work_dir}/rejected",
-                                     f"{work_dir}/checkpoint", max_files_per_trigger))
-    return payments.payment_table(spark, f"{work_dir}/payment").read()
+    run_to_end(start_payment_routing(spark, payment_source, f"{work_dir}/store", f"{work_dir}/checkpoint", max_files_per_trigger))
+    return payments.stored_payments(spark, f"{work_dir}/store")

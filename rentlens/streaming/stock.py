@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.schemas import DDL
-from rentlens.sources.snapshots import VersionedTable
+from rentlens.sources.stored import StoredTable
 from rentlens.streaming.common import batch_key, consume, file_stream, run_to_end, use_rocksdb_state
 
 OUT_SCHEMA = "inventory_id bigint"
@@ -25,7 +25,7 @@ def start_stock_stream(spark: SparkSession, rental_source: str, state_path: str,
     out_ids = (file_stream(spark, rental_source, DDL["rental"], max_files_per_trigger=max_files_per_trigger)
                .where(F.col("return_date").isNull())
                .select("inventory_id").dropDuplicates())
-    table = VersionedTable(spark, state_path, schema=OUT_SCHEMA)
+    table = StoredTable(spark, state_path, schema=OUT_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not table.append(batch, batch_key(batch, batch_id)):
@@ -37,7 +37,7 @@ def start_stock_stream(spark: SparkSession, rental_source: str, state_path: str,
 
 def shelf_state(spark: SparkSession, inventory: DataFrame, state_path: str) -> DataFrame:
     """Current shelf state: one row per copy. Columns: inventory_id, in_stock."""
-    out = (VersionedTable(spark, state_path, schema=OUT_SCHEMA).read()
+    out = (StoredTable(spark, state_path, schema=OUT_SCHEMA).read()
            .distinct().withColumn("out", F.lit(True)))
     return (inventory.select("inventory_id").join(out, "inventory_id", "left")
             .select("inventory_id", F.col("out").isNull().alias("in_stock")))

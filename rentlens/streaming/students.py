@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.operators import validation
 from rentlens.sources import records
-from rentlens.sources.snapshots import VersionedTable
+from rentlens.sources.stored import StoredTable
 from rentlens.streaming.common import batch_key, consume, file_stream, run_to_end
 
 SEEN_SCHEMA = "id bigint, birthday string, name string, room bigint, sex string, unreadable array<string>"
@@ -23,7 +23,7 @@ STUDENT_SCHEMA = "id bigint, birthday timestamp_ntz, name string, room bigint, s
 def start_student_ingest(spark: SparkSession, source_dir: str, work_dir: str,
                          max_files_per_trigger: int | None = None):
     """Add the records of new files to those seen so far."""
-    seen = VersionedTable(spark, f"{work_dir}/seen", schema=SEEN_SCHEMA)
+    seen = StoredTable(spark, f"{work_dir}/seen", schema=SEEN_SCHEMA)
     stream = file_stream(spark, source_dir, records.string_schema(records.STUDENT_FIELDS),
                          fmt="json", max_files_per_trigger=max_files_per_trigger)
 
@@ -41,12 +41,12 @@ def publish_students(spark: SparkSession, rooms: DataFrame, work_dir: str) -> Da
     """Check all records seen and replace the students table and the quarantine.
 
     Returns the students table. The quarantine holds each rejected record once, with reasons."""
-    stored_rooms = VersionedTable(spark, f"{work_dir}/rooms")
+    stored_rooms = StoredTable(spark, f"{work_dir}/rooms")
     stored_rooms.replace(validation.check_housing_rooms(rooms).admitted)
-    seen = VersionedTable(spark, f"{work_dir}/seen", schema=SEEN_SCHEMA).read()
+    seen = StoredTable(spark, f"{work_dir}/seen", schema=SEEN_SCHEMA).read()
     checked = validation.check_housing_students(seen, stored_rooms.read(), "unreadable")
-    students = VersionedTable(spark, f"{work_dir}/students", schema=STUDENT_SCHEMA)
-    VersionedTable(spark, f"{work_dir}/quarantine").replace(checked.rejected)
+    students = StoredTable(spark, f"{work_dir}/students", schema=STUDENT_SCHEMA)
+    StoredTable(spark, f"{work_dir}/quarantine").replace(checked.rejected)
     students.replace(checked.admitted.withColumn("birthday", records.parse_birthday("birthday")))
     return students.read()
 

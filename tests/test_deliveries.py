@@ -41,7 +41,7 @@ def test_stopped_changes_are_never_seen(spark, scratch):
     change = tables.begin()
     assert change.add("numbers", one).count() == 1 and change.place == 1
     change.publish("first")
-    assert tables.read("numbers").count() == 1 and tables.state()["label"] == "first"
+    assert tables.read("numbers").count() == 1 and tables.took("first")
     with pytest.raises(FileExistsError):
         stopped.publish()
     change = tables.begin()

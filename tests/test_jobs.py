@@ -12,7 +12,7 @@ from rentlens.__main__ import main
 from rentlens.operators import billing, maintenance, search
 from rentlens.plans import batch, catalog, loads, storage
 from rentlens.sources import records
-from rentlens.sources.snapshots import VersionedTable
+from rentlens.sources.stored import StoredTables
 from rentlens.sources.tables import load_tables
 
 NOW = dt.datetime(2024, 3, 1, 9, 30)
@@ -60,7 +60,7 @@ def test_housing_job_from_the_command_line(spark, scratch, fmt):
             json.dump(rows, file)
     inputs = ["housing", f"{scratch}/students.json", f"{scratch}/rooms.json", "--out", f"{scratch}/out"]
     assert main([*inputs, "--format", fmt, "--as-of", "2024-01-01"]) == 0
-    assert sorted(os.listdir(f"{scratch}/out/reports")) == ["mixed_sex", "occupancy", "widest_gap", "youngest"]
+    assert sorted(os.listdir(f"{scratch}/out/reports")) == ["changes", "mixed_sex", "occupancy", "widest_gap", "youngest"]
     with pytest.raises(SystemExit):
         main([*inputs, "--format", "csv"])
 
@@ -71,7 +71,7 @@ def test_report_batch_stores_what_each_report_returns(spark, sf_small, scratch):
     assert set(counts) == set(batch.RENTAL_REPORTS)
     for name, build in batch.RENTAL_REPORTS.items():
         expected = sorted(map(str, build(t).collect()))
-        stored = sorted(map(str, VersionedTable(spark, f"{scratch}/{name}").read().collect()))
+        stored = sorted(map(str, StoredTables(spark, scratch).read(name).collect()))
         assert stored == expected and counts[name] == len(expected)
 
 

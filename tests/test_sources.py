@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from rentlens.sources import payments, records
-from rentlens.sources.snapshots import VersionedTable
+from rentlens.sources.stored import StoredTable
 
 
 def _write(path, text):
@@ -75,24 +75,24 @@ def test_xml_report_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == [(1, "Zoë & <Co>"), (2, None), (3, " lead")]
 
 
-def test_versioned_table_replace_and_append(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", schema="x bigint")
+def test_stored_table_replace_and_append(spark, scratch):
+    table = StoredTable(spark, f"{scratch}/t", schema="x bigint")
     assert table.read().count() == 0
     table.replace(spark.range(3).withColumnRenamed("id", "x"))
     table.replace(spark.range(2).withColumnRenamed("id", "x"))
     assert sorted(r.x for r in table.read().collect()) == [0, 1]
     assert table.append(spark.createDataFrame([(10,)], "x bigint"), "b1")
     assert not table.append(spark.createDataFrame([(10,)], "x bigint"), "b1")
-    again = VersionedTable(spark, f"{scratch}/t", schema="x bigint")
+    again = StoredTable(spark, f"{scratch}/t", schema="x bigint")
     assert sorted(r.x for r in again.read().collect()) == [0, 1, 10]
 
 
 def test_uncommitted_write_stays_invisible(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", schema="x bigint")
+    table = StoredTable(spark, f"{scratch}/t", schema="x bigint")
     table.replace(spark.createDataFrame([(1,)], "x bigint"))
-    # A write that stopped before its commit record: data folder only.
-    spark.createDataFrame([(99,)], "x bigint").write.parquet(f"{scratch}/t/data/v=s9")
-    assert [r.x for r in VersionedTable(spark, f"{scratch}/t", schema="x bigint").read().collect()] == [1]
+    # A write that stopped before it was published.
+    table.tables.begin().add("rows", spark.createDataFrame([(99,)], "x bigint"))
+    assert [r.x for r in StoredTable(spark, f"{scratch}/t", schema="x bigint").read().collect()] == [1]
 
 
 def _payments(spark, rows):
@@ -106,12 +106,12 @@ def test_month_routing_bounds_and_read_pruning(spark, scratch):
             (3, 1, 1, 1, Decimal("-2.00"), dt.datetime(2022, 1, 1, 0, 0, 0)),
             (3, 1, 1, 1, Decimal("-2.00"), dt.datetime(2022, 1, 1, 0, 0, 0)),
             (4, 1, 1, 1, Decimal("0.00"), dt.datetime(2021, 12, 31, 23, 59, 59))]
-    stored = payments.partition_payments_by_month(spark, _payments(spark, rows), f"{scratch}/p", f"{scratch}/r")
+    stored = payments.partition_payments_by_month(spark, _payments(spark, rows), f"{scratch}/p")
     assert sorted((r.payment_id, r.month) for r in stored.collect()) == [
         (1, dt.date(2022, 7, 1)), (3, dt.date(2022, 1, 1))]
-    rejected = VersionedTable(spark, f"{scratch}/r").read()
+    rejected = payments.rejected_payments(spark, f"{scratch}/p")
     assert sorted(r.payment_id for r in rejected.collect()) == [2, 4]
-    again = payments.partition_payments_by_month(spark, _payments(spark, rows), f"{scratch}/p", f"{scratch}/r")
+    again = payments.partition_payments_by_month(spark, _payments(spark, rows), f"{scratch}/p")
     assert again.count() == 2
     ranged = payments.read_payment_months(spark, f"{scratch}/p", dt.date(2022, 7, 1), dt.date(2022, 7, 1))
     assert [r.payment_id for r in ranged.collect()] == [1]
@@ -125,17 +125,6 @@ def test_batches_append_exactly_once(spark, scratch):
     two = _payments(spark, [(2, 1, 1, 1, Decimal("1.00"), dt.datetime(2022, 3, 1)),
                             (3, 1, 1, 1, Decimal("1.00"), dt.datetime(2023, 3, 1))])
     for batch_id, batch in (("a", one), ("b", two), ("a", one), ("b", two)):
-        payments.append_payment_batch(spark, batch, batch_id, f"{scratch}/p", f"{scratch}/r")
-    stored = payments.payment_table(spark, f"{scratch}/p").read()
+        payments.append_payment_batch(spark, batch, batch_id, f"{scratch}/p")
+    stored = payments.stored_payments(spark, f"{scratch}/p")
     assert sorted(r.payment_id for r in stored.collect()) == [1, 2]
-
-
-def test_empty_partitioned_version_reads_with_its_schema(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", partition_by=("flag",))
-    df = spark.createDataFrame([(1, True), (2, False)], "x bigint, flag boolean")
-    table.replace(df.where("x > 5"))
-    again = VersionedTable(spark, f"{scratch}/t", partition_by=("flag",)).read()
-    assert again.count() == 0 and dict(again.dtypes)["flag"] == "boolean"
-    table.replace(df)
-    got = VersionedTable(spark, f"{scratch}/t").read()
-    assert sorted(map(tuple, got.select("x", "flag").collect())) == [(1, True), (2, False)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import revenue, stock
 from rentlens.sources import payments
-from rentlens.sources.snapshots import VersionedTable
+from rentlens.sources.stored import StoredTable
 from rentlens.sources.tables import load_tables
 from rentlens.streaming import payments as payment_stream
 from rentlens.streaming import revenue as revenue_stream
@@ -51,7 +51,7 @@ def test_revenue_stream_matches_batch_and_ignores_repeats(spark, sf_small, scrat
     for i, part in enumerate(parts + parts[:1]):
         _feed(spark, part, source, i)
         run_to_end(revenue_stream.start_revenue_stream(*args))
-    got = revenue_stream.VersionedTable(spark, f"{scratch}/totals").read()
+    got = revenue_stream.StoredTable(spark, f"{scratch}/totals").read()
     expected = revenue.sales_by_film_category(t)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
@@ -63,7 +63,7 @@ def test_payment_stream_routes_like_batch(spark, sf_small, scratch):
     for i, part in enumerate(parts):
         _feed(spark, part, source, i)
     got = payment_stream.payment_stream_monthly_partition(spark, source, f"{scratch}/work")
-    expected = payments.partition_payments_by_month(spark, t["payment"], f"{scratch}/b", f"{scratch}/r")
+    expected = payments.partition_payments_by_month(spark, t["payment"], f"{scratch}/b")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
 
@@ -90,13 +90,13 @@ def test_streams_survive_a_stop_before_their_checkpoint_commits(spark, sf_small,
                    lambda d: stock_stream.shelf_state(spark, t["inventory"], f"{d}/out"), stock.inventory_in_stock(t)),
         "payment": (lambda d: revenue_stream.start_revenue_stream(spark, f"{d}/in", categories, f"{d}/out",
                                                                   f"{d}/checkpoint", 1),
-                    lambda d: VersionedTable(spark, f"{d}/out").read(), revenue.sales_by_film_category(t)),
-        "routed": (lambda d: payment_stream.start_payment_routing(spark, f"{d}/in", f"{d}/out", f"{d}/no",
+                    lambda d: StoredTable(spark, f"{d}/out").read(), revenue.sales_by_film_category(t)),
+        "routed": (lambda d: payment_stream.start_payment_routing(spark, f"{d}/in", f"{d}/out",
                                                                   f"{d}/checkpoint", 1),
-                   lambda d: payments.payment_table(spark, f"{d}/out").read(),
+                   lambda d: payments.stored_payments(spark, f"{d}/out"),
                    payments.route_by_month(t["payment"])[0]),
         "students": (lambda d: student_stream.start_student_ingest(spark, f"{d}/in", d, 1),
-                     lambda d: VersionedTable(spark, f"{d}/seen").read().drop("unreadable").distinct(),
+                     lambda d: StoredTable(spark, f"{d}/seen").read().drop("unreadable").distinct(),
                      t["students"].distinct()),
     }
     for name, (start, result, expected) in streams.items():
@@ -117,8 +117,8 @@ def test_a_second_payment_stream_adds_to_the_same_table(spark, sf_small, scratch
     for i, half in enumerate(payment.randomSplit([0.5, 0.5], seed=1)):
         half.write.parquet(f"{scratch}/in{i}")
         run_to_end(payment_stream.start_payment_routing(
-            spark, f"{scratch}/in{i}", f"{scratch}/table", f"{scratch}/rejected", f"{scratch}/checkpoint{i}"))
-    stored = payments.payment_table(spark, f"{scratch}/table").read()
+            spark, f"{scratch}/in{i}", f"{scratch}/table", f"{scratch}/checkpoint{i}"))
+    stored = payments.stored_payments(spark, f"{scratch}/table")
     assert _rows(stored) == _rows(payments.route_by_month(payment)[0])
 
 
@@ -143,7 +143,7 @@ def test_each_rejected_student_is_quarantined_once_with_reasons(spark, scratch):
          .withColumn("sex", F.lit("F")).write.mode("append").json(f"{scratch}/in"))
         admitted = student_stream.student_stream_ingest(spark, f"{scratch}/in", rooms, f"{scratch}/work")
     assert [r.id for r in admitted.collect()] == [3]
-    rejected = VersionedTable(spark, f"{scratch}/work/quarantine").read()
+    rejected = StoredTable(spark, f"{scratch}/work/quarantine").read()
     assert sorted((r.id, r.name, tuple(r.reasons)) for r in rejected.collect()) == [
         (1, "a", ("duplicate id",)), (1, "b", ("duplicate id",)), (1, "c", ("duplicate id",)),
         (2, "d", ("unreadable room: seven",))]
@@ -151,9 +151,9 @@ def test_each_rejected_student_is_quarantined_once_with_reasons(spark, scratch):
 
 def test_a_batch_reads_only_the_stored_months_it_touches(spark, sf_small, scratch):
     payment = load_tables(spark, sf_small)["payment"]
-    payments.partition_payments_by_month(spark, payment, f"{scratch}/t", f"{scratch}/r")
+    payments.partition_payments_by_month(spark, payment, f"{scratch}/t")
     batch = payments.route_by_month(payment.where("month(payment_date) = 3"))[0]
-    near = payments._stored_around(payments.payment_table(spark, f"{scratch}/t").read(), batch)
+    near = payments._stored_around(payments.stored_payments(spark, f"{scratch}/t"), batch)
     plan = near._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "month" in plan.split("PartitionFilters")[1].split("]")[0]
     assert {r.month.month for r in near.select("month").distinct().collect()} == {3}
