@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 
 from rentlens.llm.rows import map_texts
 
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*'|["'])*)>?)""",
+#: A quote opens a value only after an equals sign; elsewhere it is a character like any other.
+TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?)""",
                  re.DOTALL)
 #: Elements without content, elements whose content is no markup, and elements that are not shown.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,6 +30,8 @@ IN_HEAD = set("base link meta noscript script style template title".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | set("address article aside body caption center dd details dialog div dt fieldset figcaption footer "
                       "form header hgroup hr html legend li main nav section summary tr".split())
+#: Elements on lines of their own that may stand in a paragraph.
+LINES = BLOCKS | {"option", "optgroup"}
 #: For a start tag, the open elements that it ends, looked for up to the nearest of the limits.
 CELLS, ROW_GROUPS = {"td", "th"}, {"thead", "tbody", "tfoot"}
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -36,14 +39,13 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 ENDS |= {tag: (CELLS | {"caption"}, {"table"}) for tag in CELLS}
 ENDS |= {tag: (CELLS | ROW_GROUPS | {"tr", "caption"}, {"table"}) for tag in ROW_GROUPS}
 P_LIMITS = {"table", "td", "th", "caption", "button"}
-NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(?:(hidden|collapse)|visible|initial)", re.IGNORECASE)
 STYLE = re.compile(r"""(?:^|\s)style\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*')""")
 HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.IGNORECASE)
-SPAN = re.compile(r"colspan\s*=\s*[\"']?(\d{1,3})", re.IGNORECASE)
+SPANS = [re.compile(rf"{kind}span\s*=\s*[\"']?(\d{{1,4}})", re.IGNORECASE) for kind in ("col", "row")]
 SPACES = re.compile(r"[ \t\n\f\r]+")
-#: Elements nested deeper than this are treated as siblings, as browsers do.
-DEEPEST = 512
 
 
 class _Flow:
@@ -83,7 +85,8 @@ class _Page:
     """The open elements, and the text so far."""
 
     def __init__(self):
-        self.open: list[tuple[str, bool]] = []
+        #: Each with whether it hides all it holds, and whether its own text is visible.
+        self.open: list[tuple[str, bool, bool]] = []
         self.count, self.hidden = Counter(), 0
         self.flows, self.tables, self.lists = [_Flow()], [], []
         self.new_pre = False
@@ -91,7 +94,7 @@ class _Page:
     def text(self, text: str) -> None:
         if self.open and self.open[-1][0] == "head" and text.strip():
             self.end("head")
-        if self.hidden:
+        if self.hidden or self.open and not self.open[-1][2]:
             return
         flow = self.flows[-1]
         if not self.count["pre"]:
@@ -117,12 +120,15 @@ class _Page:
         flow = self.flows[-1]
         if tag == "br" and not self.hidden:
             flow.end_line(keep_empty=bool(self.count["pre"]))
-        if tag in BLOCKS and not self.hidden:
+        if tag in LINES and not self.hidden:
             flow.end_line(tag in SPACED and not (tag in ("ul", "ol") and self.lists))
-        if tag in VOID or len(self.open) >= DEEPEST:
+        if tag in VOID:
             return
-        hidden = _is_hidden(tag, attributes)
-        self.open.append((tag, hidden))
+        hidden, visible = _is_hidden(tag, attributes), not self.open or self.open[-1][2]
+        style = STYLE.search(attributes)
+        if style and (own := VISIBILITY.search(style[1])):
+            visible = not own[1]
+        self.open.append((tag, hidden, visible))
         self.count[tag] += 1
         self.hidden += hidden
         if tag == "pre":
@@ -140,16 +146,18 @@ class _Page:
             self.tables[-1].append([])
         elif self.tables and tag in CELLS:
             self.tables[-1] = self.tables[-1] or [[]]
-            span = SPAN.search(attributes)
-            self.tables[-1][-1].append([int(span[1]) if span else 1])
+            spans = [min(int(found[1]), 1000) if (found := span.search(attributes)) else 1 for span in SPANS]
+            self.tables[-1][-1].append(spans)
             self.flows.append(_Flow())
 
     def end(self, tag: str) -> None:
         """End the innermost open element of this name; without one, the tag is ignored."""
         if not self.count[tag]:
             return
-        place = max(i for i, (name, _) in enumerate(self.open) if name == tag)
-        above = {name for name, _ in self.open[place + 1:]}
+        place, above = len(self.open) - 1, set()
+        while self.open[place][0] != tag:
+            above.add(self.open[place][0])
+            place -= 1
         if tag not in BLOCKS | CELLS and above & (BLOCKS | CELLS) and tag != "head":
             # An inline element that ends inside a later block leaves the block open.
             self.hidden -= self.open.pop(place)[1]
@@ -173,12 +181,12 @@ class _Page:
             self._close()
 
     def _close(self) -> None:
-        tag, hidden = self.open.pop()
+        tag, hidden, _ = self.open.pop()
         self.count[tag] -= 1
         flow = self.flows[-1]
         if tag == "pre" and flow.line:
             flow.end_line(keep_empty=flow.line != [""])
-        if tag in BLOCKS or tag in CELLS:
+        if tag in LINES or tag in CELLS:
             flow.end_line(tag in SPACED and not (tag in ("ul", "ol") and len(self.lists) > 1))
         if tag in ("ul", "ol"):
             self.lists.pop()
@@ -204,7 +212,18 @@ class _Page:
 
 def _aligned(rows: list[list[list]]) -> list[str]:
     """A table's lines: each column as wide as its widest cell, with two spaces between columns."""
-    grid = [[lines for span, lines in row for lines in [lines] + [[]] * (max(span, 1) - 1)] for row in rows]
+    grid, taken = [], [set() for _ in rows]
+    for place, row in enumerate(rows):
+        cells, column = {}, 0
+        for wide, high, lines in row:
+            while column in taken[place]:
+                column += 1
+            cells[column] = lines
+            # A cell that spans no rows spans all that are left.
+            for below in taken[place + 1:place + high] if high else taken[place + 1:]:
+                below.update(range(column, column + max(wide, 1)))
+            column += max(wide, 1)
+        grid.append([cells.get(i, []) for i in range(column)])
     widths = [max((len(line) for cell in column for line in cell or ()), default=0) for column in zip_longest(*grid)]
     lines = []
     for row in grid:
@@ -238,8 +257,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
                  keep: tuple[str, ...] = ()) -> DataFrame:
     """The visible text of every page: its id, the columns in keep, and text.
 
-    Pages without visible text, NULL ones included, give an empty text. Broken markup gives the
-    text that a browser would show. Row by row, without a shuffle.
+    Pages without visible text, NULL ones included, give an empty text. Of broken markup, all text
+    outside of tags and hidden elements is shown. Row by row, without a shuffle.
     """
     def run(batch: Iterable[str]) -> Iterator[tuple]:
         for html in batch:

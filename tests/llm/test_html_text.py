@@ -18,6 +18,12 @@ LAYOUTS = [
     ("a<div>b</div>c < d <script>if (a</b>) '<p>'</script>e<!-- no > no -->f", "a\nb\nc < d ef"),
     ("<b><div>x</b>y</div>z", "xy\nz"),
     ("<table><tr><td>out<table><tr><td>in<td>ner</table><td>side</table>", "out      side\n\nin  ner"),
+    ('<p class="x"">Hello "world"</p><p>next</p>', 'Hello "world"\n\nnext'),
+    ("<a title='it's here'>Don't go</a> end", "Don't go end"), ("<a title = 'a > b' b=c\"d>x", "x"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td>a<td rowspan=0 colspan=2>b<td>c<tr><td>d<td>e</table>", "a  b    c\nd       e"),
+    ("<p>Pick <select><option>one<option>two</select> now", "Pick\none\ntwo\nnow"),
+    ("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no</div>end", "yes\nend"),
     ("", ""), ("<p></p><br><td>", ""), ("just text", "just text"),
 ]
 
@@ -27,6 +33,12 @@ def test_layout(html, text):
     assert visible_text(html) == text
 
 
+def test_depth_changes_nothing():
+    page = "<p>Shown</p><script>no()</script><style>p {}</style><div hidden>no<p>no</div><ul><li>item</ul>"
+    shallow, deep = (visible_text("<div>" * depth + page + "</div>" * depth + "end") for depth in (6, 600))
+    assert shallow == deep == "Shown\n\n- item\n\nend"
+
+
 class PlainText(HTMLParser):
     """All words outside hidden elements, for well-formed pages."""
 
