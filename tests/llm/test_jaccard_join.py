@@ -54,7 +54,10 @@ def corpus(seed):
 @pytest.mark.parametrize("block", [1024, 7])
 def test_links_and_classes_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(jaccard_join, "CROWDED", block - 2)
     rows = corpus(block)
+    # A text that only a row without an id has is linked, too.
+    rows += [(None, rows[40][1] + " more")]
     rows += [(rows[20][0], rows[20][1]), (None, rows[21][1]), (None, "nothing like the other texts here")]
     docs = spark.createDataFrame([(*row, "x", 5) for row in rows], "doc_id long, text string, band string, n_links int")
     found = jaccard_join.near_duplicates(docs)
@@ -69,6 +72,25 @@ def test_links_do_not_depend_on_the_number_of_blocks(spark, monkeypatch):
     assert sorted(map(tuple, jaccard_join.near_duplicates(docs).collect())) == [(i, i - i % 2, 1) for i in range(24)]
 
 
+def test_pages_with_a_common_template_are_not_grouped(spark, monkeypatch):
+    """Half of each page's words are shared: similar enough to meet in bands, but no near duplicates."""
+    monkeypatch.setattr(jaccard_join, "CROWDED", 8)
+    grouped = []
+
+    def record(edges, *names):
+        grouped.append(edges.count())
+        return connected_components(edges, *names)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", record)
+    template = " ".join(f"t{i}" for i in range(200))
+    pages = [(page, f"{template} " + " ".join(f"p{page}x{i}" for i in range(200))) for page in range(600)]
+    pages.append((600, pages[0][1] + " end"))
+    found = jaccard_join.near_duplicates(spark.createDataFrame(pages, "doc_id long, text string")).where("n_links > 0")
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 1), (600, 0, 1)]
+    # Only the pair of near duplicates goes on to be verified, once for each band that it shares.
+    assert 0 < grouped[0] <= 40 * 33 and grouped[1] == 2
+
+
 def test_empty_table(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
