@@ -17,7 +17,7 @@ import json
 import os
 import re
 import struct
-from itertools import accumulate
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -212,50 +212,62 @@ class SentencePieceBpe:
         # Where no token spans the start of a word, words are counted one by one.
         self.words = re.compile(r"(?s).+" if spanning else f"{SPACE}+[^{SPACE}]*")
         self.cut_at_spaces = not spanning
-        self.by_word = _Pieces(lambda word: self._prefixes(SPACE + word)[-1])
+        #: For each word, without the space before it, the number of tokens of each of its prefixes.
+        self.by_word = _Pieces(lambda word: self._prefixes(SPACE + word))
 
-    def _prefixes(self, word: str) -> list[int]:
-        """The number of tokens of each prefix of a word, from length 0."""
+    def _prefixes(self, word: str) -> bytes | list[int]:
+        """The number of tokens of each prefix of a word, from length 0; in one byte each if they fit."""
         counts = [0]
         for end, match in enumerate(self.table.last_tokens(word)):
             if match is None:
                 counts.append(counts[-1] + len(word[end].encode()))
             else:
                 counts.append(counts[end + 1 - match[1]] + 1)
-        return counts
+        return bytes(counts) if max(counts) < 256 else counts
 
-    def count(self, text: str) -> int:
-        """The number of tokens of a text; 0 for an empty one."""
+    def _by_word(self, text: str) -> list[bytes | list[int]]:
+        """The prefix counts of every word of a text."""
         if not text:
-            return 0
+            return []
         if self.cut_at_spaces and "  " not in text and text[0] != " " and text[-1] != " " and SPACE not in text:
-            return sum(map(self.by_word.__getitem__, text.split(" ")))
+            return list(map(self.by_word.__getitem__, text.split(" ")))
         marked = SPACE + text.replace(" ", SPACE)
-        return sum(self.by_word[word[1:]] for word in self.words.findall(marked))
+        return [self.by_word[word[1:]] for word in self.words.findall(marked)]
+
+    def size(self, text: str, budget: int) -> tuple[int, int]:
+        """The number of tokens of a text, and the length of its longest prefix of at most `budget` tokens."""
+        words = self._by_word(text)
+        total = sum(map(itemgetter(-1), words))
+        if total <= budget:
+            return total, len(text)
+        # The space that the format puts before a text is no character of it.
+        end, before = len(text) + 1, total
+        for counts in reversed(words):
+            before -= counts[-1]
+            end -= len(counts) - 1
+            if before < budget:
+                fitting = next((size for size in range(len(counts) - 1, 0, -1) if before + counts[size] <= budget), 0)
+                if fitting:
+                    return total, end + fitting - 1
+        return total, 0
+
+    def count(self, text: str) -> int:
+        """The number of tokens of a text; 0 for an empty one."""
+        return sum(map(itemgetter(-1), self._by_word(text)))
+
+    def longest_prefix(self, text: str, budget: int) -> int:
+        """The length in characters of the longest prefix of at most `budget` tokens."""
+        return self.size(text, budget)[1]
 
     def prefix_counts(self, text: str) -> list[int]:
         """The number of tokens of every prefix of a text, from length 0 to the whole."""
         counts = [0]
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []:
+        for word in self._by_word(text):
             before = counts[-1]
-            counts.extend(before + n for n in self._prefixes(word)[1:])
+            counts.extend(before + n for n in word[1:])
         # The space that the format puts before a text is no character of it.
         return [0, *counts[2:]]
 
-    def longest_prefix(self, text: str, budget: int) -> int:
-        """The length in characters of the longest prefix of at most `budget` tokens."""
-        words = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        before = [0, *accumulate(self.by_word[word[1:]] for word in words)]
-        end = len(text) + 1
-        for word, spent in zip(reversed(words), reversed(before[:-1])):
-            if spent < budget:
-                counts = self._prefixes(word)
-                for size in range(len(word), 0, -1):
-                    if spent + counts[size] <= budget:
-                        return end - len(word) + size - 1
-            end -= len(word)
-        return 0
-
 
 def read_definition(name: str, folder: str | None = None) -> bytes:
     """A vocabulary file's content, from folder or else from the one that TOKENIZER_DIR names."""

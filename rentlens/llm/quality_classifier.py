@@ -140,7 +140,8 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, id_col:
     """Fit a model to at most fit_rows labelled documents, chosen by a hash of their ids.
 
     Only the sample's ids are sent to the tasks that read the texts, and only its indicators
-    come back. Rows without a label or id are left out. Raises ValueError when no row is left.
+    come back. Rows without a label or id are left out. Without any documents, the model knows
+    nothing and gives every text 0.5; if there are some but none is labelled, ValueError is raised.
     """
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("__label"))
@@ -153,6 +154,8 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, id_col:
             yield (indicators(text).astype("<i4").tobytes(),)
 
     found = sorted(map(tuple, map_texts(texts, run, "present binary", "__id", "__text", ("__label",)).collect()))
+    if not found and docs.isEmpty():
+        return QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0)
     if not found:
         raise ValueError("no labelled documents to learn from")
     return fit([np.frombuffer(row[2], "<i4") for row in found], np.array([row[1] for row in found]))

@@ -75,8 +75,6 @@ def count_tokens(docs: DataFrame, model: bytes, budget: int, id_col: str = "doc_
     def run(texts: Iterable[str]) -> Iterator[tuple]:
         counter = _counter(model)
         for text in texts:
-            tokens = counter.count(text)
-            fitting = len(text) if tokens <= budget else counter.longest_prefix(text, budget)
-            yield len(text.encode()), tokens, fitting
+            yield len(text.encode()), *counter.size(text, budget)
 
     return map_texts(docs, run, "n_bytes long, n_tokens long, chars_in_budget long", id_col, text_col)

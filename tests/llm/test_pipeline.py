@@ -72,5 +72,5 @@ def test_run_applies_all_stages(spark):
 
 def test_stages_accept_an_empty_table(spark, stages):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    for _, stage in corpus_pipeline.STAGES[1:]:
+    for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, stages[0].limit(0), folder).count() == 0
