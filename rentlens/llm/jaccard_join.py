@@ -169,23 +169,26 @@ def _by_pair_of_blocks(rows: Iterator[tuple]) -> Iterator[tuple[list, list, list
 def _likely_pairs(sets: DataFrame) -> DataFrame:
     """Links that join likely near duplicates among sets that share a band: (set_key, first)."""
     def shared(members: DataFrame) -> DataFrame:
+        """The rows of bands that bring sets together. Of bands with the same sets, one is enough."""
+        bands = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), *(
+            F.bit_xor(F.xxhash64(F.lit(seed), "set_key")).alias(f"mark{seed}") for seed in (0, 1))).where("n > 1")
         # Written out, so that the join may split bands of many rows.
-        counts = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-        return members.join(counts, "band")
+        return members.join(bands.groupBy("n", "mark0", "mark1").agg(F.min("band").alias("band")).select(
+            "band", "n").checkpoint(), "band")
 
-    members = shared(sets.select("set_key", "signature", F.explode("bands").alias("band")))
-    ready = []
+    signatures = sets.select("set_key", "signature")
+    members, ready = shared(sets.select("set_key", F.explode("bands").alias("band"))).checkpoint(), []
     for spread in (1, COMPARED // FURTHER):
         ready.append(members.where(F.col("n") <= CROWDED))
-        crowded = members.where(F.col("n") > CROWDED).drop("n")
         # Values that lie next to each other the first time, and far apart the second.
         start = FURTHER if spread == 1 else 1
         further = F.transform(F.sequence(F.lit(0), F.lit(COMPARED // FURTHER - 1)), lambda i: F.xxhash64(
             "band", i, *(F.substring("signature", i * start + place * spread + 1, F.lit(1)) for place in range(FURTHER))))
-        members = shared(crowded.withColumn("band", F.explode(further)))
+        crowded = members.where(F.col("n") > CROWDED).join(signatures, "set_key")
+        members = shared(crowded.select("set_key", F.explode(further).alias("band"))).checkpoint()
     blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
     placed = reduce(DataFrame.unionByName, [*ready, members]).withColumn("blocks", blocks).select(
-        "*", _block(), F.lit(1).alias("copies"))
+        "*", _block(), F.lit(1).alias("copies")).join(signatures, "set_key")
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:
         for keys, sides, _, signatures in _by_pair_of_blocks(rows):
