@@ -6,15 +6,25 @@ ids only, so that its cost follows its size. All tables of a delivery become cur
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.operators.validation import CheckedRows, check_housing_rooms, check_housing_students
+from rentlens.operators.validation import (CheckedRows, check_housing_rooms, check_housing_students, check_payments,
+                                            check_rentals)
+from rentlens.sources.payments import PAYMENT_SCHEMA
 from rentlens.sources.stored import Change, StoredTables, bucket, in_buckets_of, unlike
 
 ROOMS = "id bigint, name string"
 STUDENTS = "id bigint, birthday string, name string, room bigint, sex string"
 STORED = "delivery int, bucket int"
+RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
+#: A rental's newest version holds. added and changed are the months whose deliveries did so.
+RENTALS = ("rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, return_date timestamp_ntz, "
+           "staff_id bigint, last_update timestamp_ntz, added date, changed date, version int, bucket int")
+PAYMENTS = f"{PAYMENT_SCHEMA}, added date, bucket int"
 
 
 def _stored(tables: StoredTables, table: str, columns: str) -> DataFrame:
@@ -62,3 +72,66 @@ def rejected_housing(spark: SparkSession, store_dir: str) -> dict[str, DataFrame
     tables = StoredTables(spark, store_dir)
     return {name: tables.read(f"{name}_rejected", f"{columns}, reasons array<string>, delivery int")
             for name, columns in (("rooms", ROOMS), ("students", STUDENTS))}
+
+
+def _near(tables: StoredTables, table: str, columns: str, rows: DataFrame, id_col: str) -> DataFrame:
+    """What is stored of a table in the folders of these rows' ids."""
+    return in_buckets_of(tables.read(table, columns), rows, id_col)
+
+
+def _put(change: Change, table: str, rows: DataFrame, id_col: str) -> DataFrame:
+    return change.add(table, rows.withColumn("bucket", bucket(id_col)).repartition("bucket"), ("bucket",))
+
+
+def _newest(rows: DataFrame, id_col: str) -> DataFrame:
+    """The last version of each row."""
+    others = [c for c in rows.columns if c not in (id_col, "version", "bucket")]
+    return rows.groupBy(id_col).agg(F.max_by(F.struct(*others), "version").alias("row")).select(id_col, "row.*")
+
+
+def add_rental_delivery(spark: SparkSession, rental: DataFrame, payment: DataFrame, t: Mapping[str, DataFrame],
+                        month: dt.date, store_dir: str) -> None:
+    """Add a month's new rentals, the returns of earlier ones, and payments to the stored tables.
+
+    ``t`` has the copies, customers and staff that rows may name. A row that equals the stored one
+    changes nothing. A later row of a rental takes the place of its stored row, or is rejected if the
+    first one was. A payment waits until its rental is stored. Rows that break a rule go to a quarantine
+    with their reasons.
+    """
+    tables = StoredTables(spark, store_dir)
+    change, this_month = tables.begin(), F.lit(month)
+    sent = rental.select(RENTAL_COLUMNS).distinct().checkpoint()
+    stored = _newest(_near(tables, "rental", RENTALS, sent, "rental_id"), "rental_id").checkpoint()
+    new = unlike(sent, stored.select(RENTAL_COLUMNS)).checkpoint()
+    refused = _near(tables, "rental_rejected", f"{RENTALS}, reasons array<string>", new, "rental_id").select(
+        "rental_id").distinct().withColumn("refused", F.lit(True))
+    judged = (check_rentals(new, t).rows.join(stored.select("rental_id", F.col("added").alias("first")), "rental_id", "left")
+              .join(refused, "rental_id", "left").withColumns({
+                  "reasons": F.when(F.expr("refused AND first IS NULL"), F.array_append("reasons", F.lit("earlier row was rejected")))
+                  .otherwise(F.col("reasons")),
+                  "added": F.coalesce("first", this_month), "changed": F.when(F.col("first").isNotNull(), this_month),
+                  "version": F.lit(change.place)}).drop("first", "refused").checkpoint())
+    added = _put(change, "rental", judged.where("size(reasons) = 0").drop("reasons"), "rental_id")
+    _put(change, "rental_rejected", judged.where("size(reasons) > 0"), "rental_id")
+
+    waiting = tables.read("payment_waiting", PAYMENT_SCHEMA)
+    sent = payment.select(waiting.columns).union(waiting).distinct().checkpoint()
+    paid = _near(tables, "payment", PAYMENTS, sent, "payment_id").checkpoint()
+    new = unlike(sent, paid.select(waiting.columns)).checkpoint()
+    rentals = _near(tables, "rental", RENTALS, new, "rental_id").select("rental_id").union(added.select("rental_id")).distinct()
+    taken = paid.select("payment_id").withColumn("taken", F.lit(True))
+    judged = check_payments(new, {**t, "rental": rentals}).rows.join(taken, "payment_id", "left").withColumns({
+        "reasons": F.when(F.col("taken"), F.array_append("reasons", F.lit("id is stored"))).otherwise(F.col("reasons")),
+        "added": this_month}).drop("taken").checkpoint()
+    waits = F.col("reasons") == F.array(F.lit("unknown rental_id"))
+    _put(change, "payment", judged.where("size(reasons) = 0").drop("reasons"), "payment_id")
+    change.replace("payment_waiting", judged.where(waits).select(waiting.columns))
+    _put(change, "payment_rejected", judged.where((F.size("reasons") > 0) & ~waits), "payment_id")
+    change.publish()
+
+
+def stored_rentals(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
+    """The stored rentals, with the months that added and changed each row, and the stored payments."""
+    tables = StoredTables(spark, store_dir)
+    return {"rental": _newest(tables.read("rental", RENTALS), "rental_id"),
+            "payment": tables.read("payment", PAYMENTS).drop("bucket")}

@@ -1,5 +1,8 @@
 """Deliveries add to what is stored; stopped ones leave no trace."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from rentlens.plans import deliveries
@@ -64,3 +67,24 @@ def test_a_delivery_reads_only_its_own_folders(spark, scratch):
     near = in_buckets_of(spark.read.parquet(f"{scratch}/t"), spark.range(5, 6), "id")
     assert near.where("id = 5").count() == 1 and near.select("bucket").distinct().count() == 1
     assert "PartitionFilters: [isnotnull(bucket" in near._jdf.queryExecution().toString()
+
+
+def test_returns_replace_rentals_and_payments_wait(spark, scratch):
+    from rentlens.schemas import DDL
+    from rentlens.sources.payments import PAYMENT_SCHEMA
+    start, end, paid = dt.datetime(2022, 1, 5), dt.datetime(2022, 2, 3), dt.datetime(2022, 1, 6)
+    ids = lambda column, *values: spark.createDataFrame([(value,) for value in values], f"{column} bigint")
+    t = {"inventory": ids("inventory_id", 1, 2), "patron": ids("customer_id", 5), "staff": ids("staff_id", 9)}
+    # Made-up rentals; the second names a copy that does not exist, the third comes a month late.
+    rental = lambda key, copy, back=None: (key, start, copy, 5, back, 9, start)
+    months = [(dt.date(2022, 1, 1), [rental(1, 1), rental(2, 77)], [(1, 5, 9, 1, 100, paid), (2, 5, 9, 3, 100, paid), (3, 5, 8, 1, 100, paid)]),
+              (dt.date(2022, 2, 1), [rental(1, 1, end), rental(2, 77, end), rental(3, 2, end)], [(4, 5, 9, 2, 100, end)])]
+    for month, rentals, payments in [*months, months[1]]:
+        deliveries.add_rental_delivery(
+            spark, spark.createDataFrame(rentals, DDL["rental"]),
+            spark.createDataFrame([(*row[:4], Decimal(row[4]), row[5]) for row in payments], PAYMENT_SCHEMA), t, month, scratch)
+        stored = deliveries.stored_rentals(spark, scratch)
+        found = (sorted((r.rental_id, r.return_date, r.added.month, r.changed and r.changed.month) for r in stored["rental"].collect()),
+                 sorted((r.payment_id, r.added.month) for r in stored["payment"].collect()))
+        assert found == (([(1, None, 1, None)], [(1, 1)]) if month.month == 1 else
+                         ([(1, end, 1, 2), (3, end, 2, None)], [(1, 1), (2, 2)]))
