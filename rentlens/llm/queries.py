@@ -71,7 +71,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     found = pii.find_personal_data(_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", *_span_report(("email", "ip", "card", "phone")), "findings")
+    return found.select("doc_id", *_span_report(("email", "ip", "card", "phone")), F.col("findings.score").alias("scores"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ HEX_STRING = r"[0-9a-f]{16,}+"
 PRIVATE_KEY = r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----"
 WEB_TOKEN = r"\beyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"
 LEAST_VALUE = 12
+#: Up to this many new blobs, about 10 MB of names, their texts are picked before any shuffle.
+FEW_BLOBS = 100_000
 LEDGER = "blob_id string, rules_version int, findings array<struct<kind:string,start:int,end:int>>"
 
 
@@ -58,9 +60,17 @@ def scan_new_blobs(spark: SparkSession, versions: DataFrame, ledger_dir: str,
     """
     known = read_ledger(spark, ledger_dir).where(F.col("rules_version") == rules_version)
     texts = with_blob_id(versions.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+    unseen = texts.select("blob_id").distinct().join(known.select("blob_id"), "blob_id", "left_anti").checkpoint()
+    n_unseen = unseen.count()
+    if not n_unseen:
+        return
+    if n_unseen <= FEW_BLOBS:
+        texts = texts.join(F.broadcast(unseen), "blob_id", "left_semi")
     # Copies collapse in each task first, so that no shuffle gathers those of a frequent text.
-    unseen = texts.dropDuplicates(["blob_id"]).join(known.select("blob_id"), "blob_id", "left_anti")
-    found = unseen.select("blob_id", _secrets(F.col("text")).alias("found"))
+    new = texts.dropDuplicates(["blob_id"])
+    if n_unseen > FEW_BLOBS:
+        new = new.join(unseen, "blob_id", "left_semi")
+    found = new.select("blob_id", _secrets(F.col("text")).alias("found"))
     (found.select("blob_id", F.lit(rules_version).alias("rules_version"),
                   F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
                                                           s["end"].alias("end"))).alias("findings"))
