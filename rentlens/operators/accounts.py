@@ -33,22 +33,28 @@ def account_entries(t: Mapping[str, DataFrame]) -> DataFrame:
     return charges.unionByName(paid).join(t["patron"].select("customer_id"), "customer_id", "left_semi")
 
 
-def _running_balance(entries: DataFrame, time: str, *order: str) -> DataFrame:
+def _running_balance(entries: DataFrame, time: str, *order: str, customers: DataFrame | None = None) -> DataFrame:
     """entries with balance: the customer's amounts up to and including each, by time and the columns of order.
 
-    Amounts are summed per day first. A day's entries then start from the
-    balance of the days before, so no task orders all entries of a customer.
+    Without order, entries of the same time count together. With customers, only theirs are returned.
+    Amounts are summed within each day. The last entry of a day has its total, and the totals of the days
+    before open the next one, so no task orders all entries of a customer or holds a sum for each of its own.
     """
     entries = entries.withColumn("day", F.to_date(time))
+    by_time = Window.partitionBy("customer_id", "day").orderBy(time, *order)
+    frame = by_time.rowsBetween if order else by_time.rangeBetween
+    entries = entries.withColumns({
+        "within_day": F.sum("amount").over(frame(Window.unboundedPreceding, Window.currentRow)),
+        "ends_day": F.lead(F.lit(True)).over(by_time).isNull()})
+    totals = entries.where("ends_day").select("customer_id", "day", "within_day")
+    if customers is not None:
+        totals = totals.join(customers, "customer_id", "left_semi")
     days_before = (Window.partitionBy("customer_id").orderBy("day")
                    .rowsBetween(Window.unboundedPreceding, -1))
-    opening = entries.groupBy("customer_id", "day").agg(F.sum("amount").alias("total")).select(
-        "customer_id", "day", F.coalesce(F.sum("total").over(days_before), F.lit(0)).alias("opening"))
-    so_far = (Window.partitionBy("customer_id", "day").orderBy(time, *order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (entries.withColumn("within_day", F.sum("amount").over(so_far)).join(opening, ["customer_id", "day"])
+    opening = totals.select("customer_id", "day", F.coalesce(F.sum("within_day").over(days_before), F.lit(0)).alias("opening"))
+    return (entries.join(opening, ["customer_id", "day"])
             .withColumn("balance", (F.col("opening") + F.col("within_day")).cast(MONEY))
-            .drop("day", "within_day", "opening"))
+            .drop("day", "within_day", "ends_day", "opening"))
 
 
 def customer_account_statement(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,14 +77,12 @@ def balances_at(t: Mapping[str, DataFrame], requests: DataFrame, time: str) -> D
         "customer_id", F.col("rental_date").alias("time"), (F.col("fee") + F.col("late_days")).cast(MONEY).alias("amount"))
     paid = distinct_payments(t["payment"]).select(
         "customer_id", F.col("payment_date").alias("time"), (-F.col("amount")).cast(MONEY).alias("amount"))
-    asked = requests.select("customer_id", F.col(time).alias("time")).where("time IS NOT NULL").distinct().join(
-        t["patron"].select("customer_id"), "customer_id", "left_semi").select("*", F.lit(0).cast(MONEY).alias("amount"))
-    entries = (charges.unionByName(paid).withColumn("asked", F.lit(False))
-               .unionByName(asked.withColumn("asked", F.lit(True)))
-               .groupBy("customer_id", "time").agg(F.sum("amount").alias("amount"), F.max("asked").alias("asked")))
-    answers = _running_balance(entries, "time").where("asked").select(
-        "customer_id", F.col("time").alias(time), "balance")
-    return requests.join(answers, ["customer_id", time])
+    asked = requests.where(F.col(time).isNotNull()).select(
+        "customer_id", F.col(time).alias("time"), F.lit(0).cast(MONEY).alias("amount"), F.struct("*").alias("request"))
+    entries = charges.unionByName(paid).unionByName(asked, allowMissingColumns=True)
+    others = [c for c in requests.columns if c not in ("customer_id", time)]
+    return _running_balance(entries, "time", customers=t["patron"].select("customer_id")).where("request IS NOT NULL").select(
+        *[F.col("request")[c].alias(c) for c in ("customer_id", time, *others)], "balance")
 
 
 def balance_at_each_rental(t: Mapping[str, DataFrame]) -> DataFrame:

@@ -37,6 +37,12 @@ def test_balances_of_any_customers_and_times(spark, sf_small):
         assert all(expected[r.customer_id] == r.balance for r in found if r.at == at)
 
 
+def test_balances_hold_no_sum_for_every_moment_of_a_customer(spark, sf_small):
+    plan = accounts.balance_at_each_rental(load_tables(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("customer_id" in keys for keys in grouped)
+
+
 def test_open_charges_match_sql_and_the_balance(spark, sf_mid):
     t, as_of = load_tables(spark, sf_mid), dt.datetime(2022, 7, 31)
     found = accounts.open_charges(t, as_of)
