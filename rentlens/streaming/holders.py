@@ -17,6 +17,8 @@ from rentlens.streaming.common import batch_key, consume, file_stream, run_to_en
 #: kind is 'rented', with the copy, the customer and the start, or 'returned', with the rental's id alone.
 EVENTS = "kind string, rental_id bigint, inventory_id bigint, customer_id bigint, at timestamp_ntz"
 RENTALS = "rental_id bigint, inventory_id bigint, customer_id bigint, since timestamp_ntz, returned boolean, bucket int"
+#: So many tasks share the writing of a bucket.
+WRITERS = 4
 HOLDERS = "inventory_id bigint, customer_id bigint, since timestamp_ntz, version int"
 
 
@@ -24,7 +26,8 @@ def _store_batch(tables: StoredTables, batch: DataFrame, label: str) -> None:
     """Store the rentals of a batch and the holders of their copies."""
     change = tables.begin()
     known = batch.where("inventory_id IS NOT NULL").withColumn("bucket", bucket("inventory_id"))
-    added = change.add("rentals", known.repartition("bucket"), ("bucket",))
+    # Several tasks write each bucket, which may hold a copy with very many rentals.
+    added = change.add("rentals", known.repartition("bucket", F.col("rental_id") % WRITERS), ("bucket",))
     copies = added.select("inventory_id").distinct()
     earlier = in_buckets_of(tables.read("rentals", RENTALS), copies, "inventory_id")
     rentals = earlier.unionByName(added).join(copies, "inventory_id", "left_semi").groupBy("inventory_id", "rental_id").agg(
