@@ -68,10 +68,12 @@ class PrefixTable:
                     reachable.add(token)
                     break
         self.matches = ahocorasick.Automaton()
+        #: For each token, which tokens fit after it, as far as known.
+        self.fits: dict[int, dict[int, bool]] = {token: {} for token in reachable}
+        self.known_fits = 0
         for token in reachable:
-            self.matches.add_word(tokens[token], (token, len(tokens[token])))
+            self.matches.add_word(tokens[token], (token, len(tokens[token]), self.fits[token]))
         self.matches.make_automaton()
-        self.fits: dict[int, bool] = {}
 
     def _fit(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge of a rank below `before` joins the two tokens across their border.
@@ -85,26 +87,33 @@ class PrefixTable:
                     return False
         return True
 
-    def last_tokens(self, piece: str) -> list[tuple[int, int] | None]:
-        """For each prefix from length 1, its last token and that token's length.
+    def _learn_fit(self, left: int, right: int) -> bool:
+        """Whether the tokens fit, kept for the next time."""
+        if self.known_fits >= CACHED_PIECES:
+            for known in self.fits.values():
+                known.clear()
+            self.known_fits = 0
+        self.known_fits += 1
+        good = self.fits[left][right] = self._fit(left, right)
+        return good
+
+    def last_tokens(self, piece: str) -> list[tuple[int, int, dict[int, bool]] | None]:
+        """For each prefix from length 1, its last token, that token's length, and what is known to fit after it.
 
         None where the last character is in no token."""
-        last: list[tuple[int, int] | None] = [None] * len(piece)
-        fits = self.fits
+        last: list[tuple[int, int, dict[int, bool]] | None] = [None] * len(piece)
+        found = -1
         for end, match in self.matches.iter(piece):
-            if last[end] is None:
-                token, size = match
-                before = last[end - size] if size <= end else None
-                if before is not None:
-                    pair = before[0] << 32 | token
-                    good = fits.get(pair)
+            if end != found:
+                token, size, _ = match
+                if size <= end and (before := last[end - size]) is not None:
+                    good = before[2].get(token)
                     if good is None:
-                        if len(fits) >= CACHED_PIECES:
-                            fits.clear()
-                        good = fits[pair] = self._fit(before[0], token)
+                        good = self._learn_fit(before[0], token)
                     if not good:
                         continue
                 last[end] = match
+                found = end
         return last
 
 
@@ -171,7 +180,7 @@ class ByteLevelBpe:
                 piece = piece.encode().decode("latin-1")
             last, at, found = self.table.last_tokens(piece), len(piece) - 1, []
             while at >= 0:
-                token, size = last[at]
+                token, size, _ = last[at]
                 found.append(token)
                 at -= size
             ids.extend(reversed(found))

@@ -33,6 +33,14 @@ def test_ids_and_text_match_the_library():
         assert vocabulary.decode(ids) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_known_fits_are_kept_by_token_and_bounded(monkeypatch):
+    monkeypatch.setattr("rentlens.llm.bpe.CACHED_PIECES", 50)
+    encoder, library = ByteLevelBpe(ByteLevelVocabulary(BYTE_LEVEL)), Tokenizer.from_str(BYTE_LEVEL.decode())
+    for text in random_texts(200)[:200]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert sum(len(known) for known in encoder.table.fits.values()) <= 50
+
+
 def test_counts_of_all_prefixes_match_the_library():
     counter, library = SentencePieceBpe(PIECES), SentencePieceProcessor(model_proto=PIECES)
     for text in random_texts(4000):
