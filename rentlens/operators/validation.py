@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,52 +160,78 @@ def conflicting_key_versions(t: Mapping[str, DataFrame],
     return _union_all(parts)
 
 
-def _held_more_than_once(rows: DataFrame, columns: list[str], flag: str) -> DataFrame:
+#: Up to so many values are sent to all tasks.
+FEW = 100_000
+
+
+def find_first(parts: list[DataFrame]) -> list[DataFrame]:
+    """The rows of each part, found in one job. A part of few rows is sent to what it is joined with,
+    which then needs no shuffle."""
+    found = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), [
+        part.select(F.lit(i).alias("part"), *(F.col(c).alias(f"{c}_{i}") for c in part.columns))
+        for i, part in enumerate(parts)]).checkpoint()
+    counts = {row["part"]: row["count"] for row in found.groupBy("part").count().collect()}
+    own = [found.where(F.col("part") == i).select(*(F.col(f"{c}_{i}").alias(c) for c in part.columns))
+           for i, part in enumerate(parts)]
+    return [F.broadcast(part) if counts.get(i, 0) <= FEW else part for i, part in enumerate(own)]
+
+
+def _has_null(columns: list[str]) -> Column:
+    return F.greatest(*[F.col(c).isNull() for c in columns], F.lit(False))
+
+
+def _repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The values, none of them NULL, that several rows hold."""
+    return rows.where(~_has_null(columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") > 1).select(*columns)
+
+
+def _held_more_than_once(rows: DataFrame, repeated: DataFrame, flag: str) -> DataFrame:
     """``rows`` with ``flag``: whether another row holds the same values; NULL when any is NULL.
 
     Only the values held more than once are joined back, so rows are not
     gathered by key. Rows with a NULL match nothing and are spread by their
     content.
     """
-    has_null = F.greatest(*[F.col(c).isNull() for c in columns], F.lit(False))
-    repeated = (rows.where(~has_null).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select(*columns, F.lit(0).cast("bigint").alias("_spread"),
-                                               F.lit(True).alias(flag)))
-    spread = F.when(has_null, F.xxhash64(*rows.columns)).otherwise(F.lit(0))
+    columns = repeated.columns
+    repeated = repeated.select(*columns, F.lit(0).cast("bigint").alias("_spread"), F.lit(True).alias(flag))
+    spread = F.when(_has_null(columns), F.xxhash64(*rows.columns)).otherwise(F.lit(0))
     return rows.withColumn("_spread", spread).join(repeated, [*columns, "_spread"], "left").select(
         *rows.columns, flag)
 
 
 def check_rows(rows: DataFrame, table: str, keys: Iterable[Key], rules: Iterable[Rule],
                references: Iterable[Reference], parents: Mapping[str, DataFrame],
-               unreadable: str | None = None, distinct: bool = False) -> DataFrame:
+               unreadable: str | None = None, distinct: bool = False, ahead: bool = False) -> DataFrame:
     """Distinct rows of ``table`` (``distinct``: they are already) with a ``reasons`` array of broken rules.
 
     A key is broken when another distinct row holds the same values; a
     reference when its non-NULL value names no row of the given parent.
     ``unreadable`` names a column listing the row's values that failed to
-    convert; each becomes a reason, and the column is dropped.
+    convert; each becomes a reason, and the column is dropped. With ``ahead``, the
+    values that break a key or reference are found first, so that rows are not shuffled for a few.
     """
     # Copies collapse map-side before any shuffle, so a row repeated a
     # billion times costs one row per task.
     d = rows if distinct else rows.dropDuplicates()
     checks: list[Column] = []
-    for key in keys:
+    keys, references = list(keys), [ref for ref in references if ref.parent in parents]
+    broken = [_repeated(d, list(key.columns)) for key in keys] + [
+        unknown_values(rows, ref.column, parents[ref.parent], ref.parent_column) for ref in references]
+    if ahead:
+        broken = find_first(broken)
+    for key, repeated in zip(keys, broken):
         cols = list(key.columns)
         flag = f"_k_{len(checks)}"
-        d = _held_more_than_once(d, cols, flag)
+        d = _held_more_than_once(d, repeated, flag)
         checks.append(F.when(F.col(flag), F.lit(f"duplicate {','.join(cols)}")))
         if key.primary:
-            has_null = F.greatest(*[F.col(c).isNull() for c in cols], F.lit(False))
-            checks.append(F.when(has_null, F.lit(f"null {','.join(cols)}")))
+            checks.append(F.when(_has_null(cols), F.lit(f"null {','.join(cols)}")))
     for rule in rules:
         checks.append(F.when(rule_broken(rule), F.lit(f"{rule.kind} {rule.column}")))
-    for i, ref in enumerate(references):
-        if ref.parent not in parents:
-            continue
+    for i, (ref, values) in enumerate(zip(references, broken[len(keys):])):
         marker = f"_p_{i}"
-        unknown = (unknown_values(rows, ref.column, parents[ref.parent], ref.parent_column)
-                   .select(F.col("value").alias(marker)))
+        unknown = values.select(F.col("value").alias(marker))
         d = d.join(unknown, d[ref.column].cast("bigint") == unknown[marker], "left")
         checks.append(F.when(F.col(marker).isNotNull(), F.lit(f"unknown {ref.column}")))
     extra = [c for c in d.columns if c.startswith("_k_") or c.startswith("_p_")]
@@ -281,15 +308,15 @@ RENTAL_LOAD_KEYS = (Key("rental", ("rental_id",)),
 RENTAL_LOAD_RULES = (Rule("payment", "payment_date", "time_range", PAYMENT_RANGE),)
 
 
-def check_rentals(rental: DataFrame, parents: Mapping[str, DataFrame]) -> CheckedRows:
+def check_rentals(rental: DataFrame, parents: Mapping[str, DataFrame], **how: bool) -> CheckedRows:
     return CheckedRows("rental", check_rows(rental, "rental", table_keys("rental", RENTAL_LOAD_KEYS), [],
-                                  table_references("rental"), parents))
+                                  table_references("rental"), parents, **how))
 
 
-def check_payments(payment: DataFrame, parents: Mapping[str, DataFrame]) -> CheckedRows:
+def check_payments(payment: DataFrame, parents: Mapping[str, DataFrame], **how: bool) -> CheckedRows:
     return CheckedRows("payment", check_rows(payment, "payment", table_keys("payment", RENTAL_LOAD_KEYS),
                                               table_rules("payment", RENTAL_LOAD_RULES),
-                                              table_references("payment"), parents))
+                                              table_references("payment"), parents, **how))
 
 
 _KEYS_SQL = [

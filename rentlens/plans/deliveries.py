@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.validation import (CheckedRows, check_housing_rooms, check_housing_students, check_payments,
-                                            check_rentals)
+                                            check_rentals, find_first)
 from rentlens.sources.payments import PAYMENT_SCHEMA
 from rentlens.sources.stored import Change, StoredTables, bucket, in_buckets_of, unlike
 
@@ -89,6 +90,19 @@ def _newest(rows: DataFrame, id_col: str) -> DataFrame:
     return rows.groupBy(id_col).agg(F.max_by(F.struct(*others), "version").alias("row")).select(id_col, "row.*")
 
 
+def _sent_again(sent: DataFrame, id_col: str, *tables: DataFrame) -> list[DataFrame]:
+    """For each table, those of its ids that are sent. Stored rows are many, and few of them are sent again."""
+    return find_first([table.select(id_col).join(sent.select(id_col), id_col, "left_semi").distinct() for table in tables])
+
+
+def _unlike_stored(sent: DataFrame, stored: DataFrame, id_col: str) -> DataFrame:
+    """The sent rows that do not equal the stored row of their id, with first: when that was added, or NULL."""
+    others = [c for c in sent.columns if c != id_col]
+    held = stored.select(id_col, *(F.col(c).alias(f"stored_{c}") for c in others), F.col("added").alias("first"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in others], F.col("first").isNotNull())
+    return sent.join(held, id_col, "left").where(~same).select(*sent.columns, "first")
+
+
 def add_rental_delivery(spark: SparkSession, rental: DataFrame, payment: DataFrame, t: Mapping[str, DataFrame],
                         month: dt.date, store_dir: str) -> None:
     """Add a month's new rentals, the returns of earlier ones, and payments to the stored tables.
@@ -101,12 +115,12 @@ def add_rental_delivery(spark: SparkSession, rental: DataFrame, payment: DataFra
     tables = StoredTables(spark, store_dir)
     change, this_month = tables.begin(), F.lit(month)
     sent = rental.select(RENTAL_COLUMNS).distinct().checkpoint()
-    stored = _newest(_near(tables, "rental", RENTALS, sent, "rental_id"), "rental_id").checkpoint()
-    new = unlike(sent, stored.select(RENTAL_COLUMNS)).checkpoint()
-    refused = _near(tables, "rental_rejected", f"{RENTALS}, reasons array<string>", new, "rental_id").select(
-        "rental_id").distinct().withColumn("refused", F.lit(True))
-    judged = (check_rentals(new, t).rows.join(stored.select("rental_id", F.col("added").alias("first")), "rental_id", "left")
-              .join(refused, "rental_id", "left").withColumns({
+    stored = _near(tables, "rental", RENTALS, sent, "rental_id")
+    rejected = _near(tables, "rental_rejected", f"{RENTALS}, reasons array<string>", sent, "rental_id")
+    again, refused = _sent_again(sent, "rental_id", stored, rejected)
+    new = _unlike_stored(sent, _newest(stored.join(again, "rental_id", "left_semi"), "rental_id"), "rental_id").checkpoint()
+    judged = (check_rentals(new, t, distinct=True, ahead=True).rows
+              .join(refused.withColumn("refused", F.lit(True)), "rental_id", "left").withColumns({
                   "reasons": F.when(F.expr("refused AND first IS NULL"), F.array_append("reasons", F.lit("earlier row was rejected")))
                   .otherwise(F.col("reasons")),
                   "added": F.coalesce("first", this_month), "changed": F.when(F.col("first").isNotNull(), this_month),
@@ -116,13 +130,13 @@ def add_rental_delivery(spark: SparkSession, rental: DataFrame, payment: DataFra
 
     waiting = tables.read("payment_waiting", PAYMENT_SCHEMA)
     sent = payment.select(waiting.columns).union(waiting).distinct().checkpoint()
-    paid = _near(tables, "payment", PAYMENTS, sent, "payment_id").checkpoint()
-    new = unlike(sent, paid.select(waiting.columns)).checkpoint()
-    rentals = _near(tables, "rental", RENTALS, new, "rental_id").select("rental_id").union(added.select("rental_id")).distinct()
-    taken = paid.select("payment_id").withColumn("taken", F.lit(True))
-    judged = check_payments(new, {**t, "rental": rentals}).rows.join(taken, "payment_id", "left").withColumns({
-        "reasons": F.when(F.col("taken"), F.array_append("reasons", F.lit("id is stored"))).otherwise(F.col("reasons")),
-        "added": this_month}).drop("taken").checkpoint()
+    stored = _near(tables, "payment", PAYMENTS, sent, "payment_id")
+    again, = _sent_again(sent, "payment_id", stored)
+    new = _unlike_stored(sent, stored.join(again, "payment_id", "left_semi"), "payment_id").checkpoint()
+    rentals = _near(tables, "rental", RENTALS, new, "rental_id").select("rental_id").union(added.select("rental_id"))
+    judged = check_payments(new, {**t, "rental": rentals}, distinct=True, ahead=True).rows.withColumns({
+        "reasons": F.when(F.col("first").isNotNull(), F.array_append("reasons", F.lit("id is stored"))).otherwise(F.col("reasons")),
+        "added": this_month}).drop("first").checkpoint()
     waits = F.col("reasons") == F.array(F.lit("unknown rental_id"))
     _put(change, "payment", judged.where("size(reasons) = 0").drop("reasons"), "payment_id")
     change.replace("payment_waiting", judged.where(waits).select(waiting.columns))

@@ -88,3 +88,24 @@ def test_returns_replace_rentals_and_payments_wait(spark, scratch):
                  sorted((r.payment_id, r.added.month) for r in stored["payment"].collect()))
         assert found == (([(1, None, 1, None)], [(1, 1)]) if month.month == 1 else
                          ([(1, end, 1, 2), (3, end, 2, None)], [(1, 1), (2, 2)]))
+
+
+def test_rows_are_not_shuffled_for_a_few_broken_references(spark):
+    from rentlens.operators.validation import check_rentals
+    from rentlens.schemas import DDL
+    start = dt.datetime(2022, 1, 5)
+    ids = lambda column, value: spark.createDataFrame([(value,)], f"{column} bigint")
+    t = {"inventory": ids("inventory_id", 1), "patron": ids("customer_id", 5), "staff": ids("staff_id", 9)}
+    # Made-up rentals: two share an id, and one names an unknown copy.
+    rows = spark.createDataFrame([(key, start, copy, 5, back, 9, start) for key, copy, back in (
+        (1, 1, None), (2, 77, None), (3, 1, start), (3, 77, start), (None, 1, start))], DDL["rental"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = check_rentals(rows, t, distinct=True, ahead=True).rows
+        assert "hashpartitioning" not in checked._jdf.queryExecution().toString()
+        found, expected = (sorted((str(r.rental_id), r.inventory_id, list(r.reasons)) for r in some.collect())
+                           for some in (checked, check_rentals(rows, t).rows))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == expected and len(found) == 5 and any("unknown inventory_id" in reasons for *_, reasons in found)
