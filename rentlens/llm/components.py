@@ -14,9 +14,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     no harm; a node with only loops is not returned.
     """
     links = _directed(edges.select(F.col(left).alias("high"), F.col(right).alias("low"))).checkpoint()
-    before = None
-    while (state := _state(links)) != before:
-        before = state
+    while not _settled(links):
         links = _hang_on_least(_hang_on_least(links, through_larger=True), through_larger=False).checkpoint()
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
         links.select("low", "low")).distinct()
@@ -27,11 +25,12 @@ def _directed(links: DataFrame) -> DataFrame:
         F.col("high") > F.col("low")).distinct()
 
 
-def _state(links: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
-    mixed = F.xxhash64("high", "low")
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(mixed.bitwiseAND(0xFFFFFFFF)),
-                           F.sum(F.shiftrightunsigned(mixed, 32))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one other, on which nothing but such nodes hang: another round changes nothing."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        links.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where(
+        F.col("hangs") + F.col("holds") > 1).isEmpty()
 
 
 def _hang_on_least(links: DataFrame, through_larger: bool) -> DataFrame:

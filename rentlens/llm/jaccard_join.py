@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from rentlens.llm.components import connected_components
-from rentlens.llm.rows import map_rows, map_texts
+from rentlens.llm.rows import empty_caches, map_rows, map_texts
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -208,6 +208,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     their own; so is a document without a link. Rows that repeat an id, or have none, count one by one.
     """
     def summarized(texts: Iterable[str]) -> Iterator[tuple]:
+        empty_caches()
         for text in texts:
             runs = shingles(text)
             bands = minhashes(runs, BANDS * BAND_VALUES, seed=1).reshape(BANDS, BAND_VALUES)
@@ -257,6 +258,7 @@ def _compare_groups(keyed: DataFrame, sets: DataFrame, groups: DataFrame, id_col
         F.col("sample_id")) & F.col("__hash").eqNullSafe(F.col("sample_hash")))
 
     def runs_of(rows: Iterable[str]) -> Iterator[tuple]:
+        empty_caches()
         for text in rows:
             runs = shingles(text)
             yield _set_key(runs), runs.tobytes()

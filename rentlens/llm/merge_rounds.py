@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from rentlens.llm.rows import map_texts
+from rentlens.llm.rows import map_texts, register_cache
 
 #: Results kept by each worker, of about 150 bytes each.
 CACHED_WORDS = 1 << 19
@@ -174,6 +174,7 @@ class PieceEncoder:
 @lru_cache(maxsize=2)
 def _encoder(model: bytes) -> PieceEncoder:
     """Built once per worker process."""
+    register_cache(_encoder.cache_clear)
     return PieceEncoder(model)
 
 

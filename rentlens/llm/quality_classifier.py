@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh32_intdigest
 
-from rentlens.llm.rows import map_texts
+from rentlens.llm.rows import map_texts, register_cache
 
 BUCKETS = 1 << 18
 #: The most labelled rows that a model is fitted to, and every how many of them set the curve.
@@ -33,6 +33,8 @@ class _Words(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
+        elif not self:
+            register_cache(self.clear)
         shape = _RUNS.sub(r"\1\1", _DIGITS.sub("0", _LETTERS.sub("a", word)))
         value = self[word] = xxh32_intdigest(word) << 32 | xxh32_intdigest(shape)
         return value

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +17,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 ROWS_AT_ONCE = 500
 
 _shared_with: set[str] = set()
+_caches: list[Callable[[], None]] = []
+
+
+def register_cache(empty: Callable[[], None]) -> None:
+    """Name what empties a cache that this worker process begins to keep from task to task."""
+    _caches.append(empty)
+
+
+def empty_caches() -> None:
+    """Free what earlier operators keep in this worker process, for one that needs the memory and not their results."""
+    if _caches:
+        while _caches:
+            _caches.pop()()
+        gc.collect()
 
 
 def share_package(spark: SparkSession) -> None:

@@ -12,24 +12,27 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 
 from rentlens.llm.bpe import ByteLevelBpe, ByteLevelVocabulary, SentencePieceBpe
-from rentlens.llm.rows import map_texts
+from rentlens.llm.rows import map_texts, register_cache
 
 
 @lru_cache(maxsize=2)
 def _encoder(definition: bytes) -> ByteLevelBpe:
     """Built once per worker process."""
+    register_cache(_encoder.cache_clear)
     return ByteLevelBpe(ByteLevelVocabulary(definition))
 
 
 @lru_cache(maxsize=2)
 def _vocabulary(definition: bytes) -> ByteLevelVocabulary:
     """Built once per worker process."""
+    register_cache(_vocabulary.cache_clear)
     return ByteLevelVocabulary(definition)
 
 
 @lru_cache(maxsize=2)
 def _counter(model: bytes) -> SentencePieceBpe:
     """Built once per worker process."""
+    register_cache(_counter.cache_clear)
     return SentencePieceBpe(model)
 
 

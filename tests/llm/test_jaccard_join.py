@@ -111,3 +111,23 @@ def test_components_of_long_paths_and_stars(spark):
     random.Random(1).shuffle(edges)
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
     assert sorted(map(tuple, found)) == [(i, 0) for i in range(41)] + [(i, 100) for i in range(100, 180)]
+
+
+def test_components_that_hang_on_one_node_need_no_round(spark, monkeypatch):
+    from rentlens.llm import components
+    edges = spark.createDataFrame([(5, 1), (1, 7), (7, 1), (4, 3), (2, 2), (None, 1)], "a int, b int")
+    chain = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (9, 8), (7, 9)], "a int, b int")
+    found = lambda links: sorted(map(tuple, components.connected_components(links, "a", "b").collect()))
+    assert found(chain) == [(1, 1), (2, 1), (3, 1), (4, 1), (7, 7), (8, 7), (9, 7)]
+    monkeypatch.setattr(components, "_hang_on_least", None)
+    assert found(edges) == [(1, 1), (3, 3), (4, 3), (5, 1), (7, 1)]
+
+
+def test_what_earlier_operators_keep_is_freed():
+    from rentlens.llm import quality_classifier, rows, tokens
+    from rentlens.llm.bpe import read_definition
+    tokens._encoder(read_definition("byte_bpe_50k.json")).encode("some words")
+    quality_classifier.indicators("some words")
+    assert tokens._encoder.cache_info().currsize and quality_classifier._words
+    rows.empty_caches()
+    assert not tokens._encoder.cache_info().currsize and not quality_classifier._words
