@@ -114,11 +114,17 @@ def add_rental_delivery(spark: SparkSession, rental: DataFrame, payment: DataFra
     """
     tables = StoredTables(spark, store_dir)
     change, this_month = tables.begin(), F.lit(month)
+    waiting = tables.read("payment_waiting", PAYMENT_SCHEMA)
     sent = rental.select(RENTAL_COLUMNS).distinct().checkpoint()
-    stored = _near(tables, "rental", RENTALS, sent, "rental_id")
+    paid = payment.select(waiting.columns).union(waiting).distinct().checkpoint()
+    # Stored rentals grow with every delivery, so their ids are read once for both its rentals and its payments.
+    named = sent.select("rental_id").union(paid.select("rental_id"))
+    stored = _near(tables, "rental", RENTALS, named, "rental_id")
+    held = stored.select("rental_id").join(named, "rental_id", "left_semi").distinct().checkpoint()
     rejected = _near(tables, "rental_rejected", f"{RENTALS}, reasons array<string>", sent, "rental_id")
-    again, refused = _sent_again(sent, "rental_id", stored, rejected)
-    new = _unlike_stored(sent, _newest(stored.join(again, "rental_id", "left_semi"), "rental_id"), "rental_id").checkpoint()
+    again, refused = _sent_again(sent, "rental_id", held, rejected)
+    earlier = in_buckets_of(stored, again, "rental_id").join(again, "rental_id", "left_semi")
+    new = _unlike_stored(sent, _newest(earlier, "rental_id"), "rental_id").checkpoint()
     judged = (check_rentals(new, t, distinct=True, ahead=True).rows
               .join(refused.withColumn("refused", F.lit(True)), "rental_id", "left").withColumns({
                   "reasons": F.when(F.expr("refused AND first IS NULL"), F.array_append("reasons", F.lit("earlier row was rejected")))
@@ -128,12 +134,10 @@ def add_rental_delivery(spark: SparkSession, rental: DataFrame, payment: DataFra
     added = _put(change, "rental", judged.where("size(reasons) = 0").drop("reasons"), "rental_id")
     _put(change, "rental_rejected", judged.where("size(reasons) > 0"), "rental_id")
 
-    waiting = tables.read("payment_waiting", PAYMENT_SCHEMA)
-    sent = payment.select(waiting.columns).union(waiting).distinct().checkpoint()
-    stored = _near(tables, "payment", PAYMENTS, sent, "payment_id")
-    again, = _sent_again(sent, "payment_id", stored)
-    new = _unlike_stored(sent, stored.join(again, "payment_id", "left_semi"), "payment_id").checkpoint()
-    rentals = _near(tables, "rental", RENTALS, new, "rental_id").select("rental_id").union(added.select("rental_id"))
+    stored = _near(tables, "payment", PAYMENTS, paid, "payment_id")
+    again, = _sent_again(paid, "payment_id", stored)
+    new = _unlike_stored(paid, stored.join(again, "payment_id", "left_semi"), "payment_id").checkpoint()
+    rentals = held.union(added.select("rental_id"))
     judged = check_payments(new, {**t, "rental": rentals}, distinct=True, ahead=True).rows.withColumns({
         "reasons": F.when(F.col("first").isNotNull(), F.array_append("reasons", F.lit("id is stored"))).otherwise(F.col("reasons")),
         "added": this_month}).drop("first").checkpoint()

@@ -90,6 +90,28 @@ def test_returns_replace_rentals_and_payments_wait(spark, scratch):
                          ([(1, end, 1, 2), (3, end, 2, None)], [(1, 1), (2, 2)]))
 
 
+def test_rentals_and_payments_share_one_reading_of_stored_rentals(spark, scratch, monkeypatch):
+    from rentlens.schemas import DDL
+    from rentlens.sources.payments import PAYMENT_SCHEMA
+    start, paid = dt.datetime(2022, 1, 5), dt.datetime(2022, 2, 6)
+    ids = lambda column, value: spark.createDataFrame([(value,)], f"{column} bigint")
+    t = {"inventory": ids("inventory_id", 1), "patron": ids("customer_id", 5), "staff": ids("staff_id", 9)}
+    # Made-up rows: the payments name a stored rental twice, none, and one that never comes.
+    rentals = [(1, start, 1, 5, None, 9, start)]
+    payments = [(key, 5, 9, rental, Decimal(100), paid) for key, rental in ((1, 1), (1, 1), (2, None), (3, 77))]
+    read, opened = StoredTables.read, []
+    monkeypatch.setattr(StoredTables, "read", lambda tables, name, schema=None: opened.append(name) or read(tables, name, schema))
+    for month, some, paying in ((1, rentals, []), (2, [], payments), (3, rentals, payments)):
+        opened.clear()
+        deliveries.add_rental_delivery(spark, spark.createDataFrame(some, DDL["rental"]),
+                                       spark.createDataFrame(paying, PAYMENT_SCHEMA), t, dt.date(2022, month, 1), scratch)
+        assert sorted(opened) == ["payment", "payment_waiting", "rental", "rental_rejected"]
+    stored = deliveries.stored_rentals(spark, scratch)
+    assert [(r.rental_id, r.added.month, r.changed) for r in stored["rental"].collect()] == [(1, 1, None)]
+    assert sorted((r.payment_id, r.added.month) for r in stored["payment"].collect()) == [(1, 2), (2, 2)]
+    assert [r.payment_id for r in read(StoredTables(spark, scratch), "payment_waiting").collect()] == [3]
+
+
 def test_rows_are_not_shuffled_for_a_few_broken_references(spark):
     from rentlens.operators.validation import check_rentals
     from rentlens.schemas import DDL
