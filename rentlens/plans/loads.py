rental_catalog_load: leave rows in place when keys and references are checked

Symptom: rentals and payments were shuffled again for most of their keys and references, even if few or no values broke a rule.
Evidence: 41.6 MB were shuffled for 9 MB of input, with 5 sort-merge joins of whole rows against the few broken values.
Fix: the values that break a key or reference are found first, in one job per table. Up to 100,000 of them are sent to the rows; more are joined by a shuffle as before.
Effect: at 1 GB of input CPU 955 -> 753 s, shuffle 4.92 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 436 -> 638 MB; at 6 GB of input CPU 4323 -> 3489 s, shuffle 38.27 -> 12.26 GB, spill 0.47 -> 1.10 GB, read 4.93 -> 4.89 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1009 -> 1275 MB; with hot keys, at 1 GB of input CPU 960 -> 900 s, shuffle 4.83 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.81 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 436 -> 638 MB.

@@ -115,7 +115,7 @@ def load_rental_catalog(spark: SparkSession, sources: Mapping[str, str], out_dir
         rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).checkpoint()
         checked = CheckedRows(table, validation.check_rows(
             rows.drop("copies"), table, validation.table_keys(table), validation.table_rules(table),
-            validation.table_references(table), stored, distinct=True))
+            validation.table_references(table), stored, distinct=True, ahead=True))
         partition = ("month",) if table == "payment" else ()
         stored[table] = load.store(checked, partition, _with_month if table == "payment" else None)
         whole = rows.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +50,32 @@ def test_catalog_load_counts_match_sql(spark, sf_mid, scratch):
     from tests.oracle import assert_same
     sources = {n: table_path(sf_mid, n) for n in LOAD_ORDER}
     assert_same(loads.load_rental_catalog(spark, sources, scratch), sf_mid, loads.RENTAL_CATALOG_LOAD_SQL)
+
+
+def test_catalog_load_leaves_rows_in_place_for_the_checks(spark, scratch, monkeypatch):
+    from rentlens.schemas import LOAD_ORDER, schema_of
+    start = dt.datetime(2022, 1, 5)
+    # Made-up rows: a rental sent twice, one that shares its id with another, and one of an unknown copy; no other
+    # table has rows, so the remaining rentals name nothing.
+    rental = lambda key, copy=None, back=None: (key, start, copy, None, back, None, start)
+    rows = {"rental": [rental(1), rental(1), rental(2), rental(2, back=start), rental(3, copy=77), rental(None)]}
+    sources = {name: f"{scratch}/in/{name}" for name in LOAD_ORDER}
+    for name, path in sources.items():
+        spark.createDataFrame(rows.get(name, []), schema_of(name)).write.parquet(path)
+    plans, store = {}, loads.Load.store
+
+    def seen(load, checked, *args):
+        plans[checked.table] = checked.rows._jdf.queryExecution().toString()
+        return store(load, checked, *args)
+
+    monkeypatch.setattr(loads.Load, "store", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = {row.tbl: tuple(row)[1:] for row in loads.load_rental_catalog(spark, sources, f"{scratch}/out").collect()}
+        reasons = {(r.rental_id, *r.reasons) for r in loads.quarantined_rows(spark, f"{scratch}/out", "rental").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(plans) == sorted(LOAD_ORDER) and not any("hashpartitioning" in plan for plan in plans.values())
+    assert counts == {name: (6, 1, 4) if name == "rental" else (0, 0, 0) for name in LOAD_ORDER}
+    assert reasons == {(2, "duplicate rental_id"), (3, "unknown inventory_id"), (None, "null rental_id")}
