@@ -28,7 +28,8 @@ def _store_batch(tables: StoredTables, batch: DataFrame, label: str) -> None:
     known = batch.where("inventory_id IS NOT NULL").withColumn("bucket", bucket("inventory_id"))
     # Several tasks write each bucket, which may hold a copy with very many rentals.
     added = change.add("rentals", known.repartition("bucket", F.col("rental_id") % WRITERS), ("bucket",))
-    copies = added.select("inventory_id").distinct()
+    # Found once: they choose the folders to read as well as the rows.
+    copies = added.select("inventory_id").distinct().checkpoint()
     earlier = in_buckets_of(tables.read("rentals", RENTALS), copies, "inventory_id")
     rentals = earlier.unionByName(added).join(copies, "inventory_id", "left_semi").groupBy("inventory_id", "rental_id").agg(
         F.max_by(F.struct("since", "rental_id", "customer_id"), "returned").alias("rental"), F.max("returned").alias("returned"))

@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from rentlens.sources.stored import Change
+from rentlens.sources.stored import Change, StoredTables
+from rentlens.streaming import holders
 from rentlens.streaming.common import run_to_end
 from rentlens.streaming.holders import EVENTS, copy_holders, start_holder_stream
 
@@ -39,3 +40,22 @@ def test_order_repeats_and_restarts_change_nothing(spark, scratch, monkeypatch):
                 run_to_end(start_holder_stream(*args))
         run_to_end(start_holder_stream(*args))
     assert sorted(map(tuple, copy_holders(spark, inventory, args[2]).collect())) == HELD
+
+
+def test_the_copies_of_a_batch_are_found_once(spark, scratch, monkeypatch):
+    plans, choose = [], holders.in_buckets_of
+
+    def seen(stored, copies, id_col):
+        plans.append(copies._jdf.queryExecution().toString())
+        return choose(stored, copies, id_col)
+
+    monkeypatch.setattr(holders, "in_buckets_of", seen)
+    tables = StoredTables(spark, scratch)
+    # The last batch, made up like the others, has a return without its rental.
+    for label, rows in (("a", [(1, 1, 10, DAY(1), False), (2, 2, 11, DAY(2), False)]), ("b", [(1, 1, 10, DAY(1), True)]),
+                        ("c", [(3, None, None, None, True)])):
+        holders._store_batch(tables, spark.createDataFrame(
+            rows, "rental_id bigint, inventory_id bigint, customer_id bigint, since timestamp_ntz, returned boolean"), label)
+    assert len(plans) == 3 and not any("FileScan" in plan for plan in plans)
+    inventory = spark.createDataFrame([(1,), (2,)], "inventory_id bigint")
+    assert sorted(map(tuple, copy_holders(spark, inventory, scratch).collect())) == [(1, None, None), (2, 11, DAY(2))]
